@@ -44,8 +44,13 @@ REJECT_REASONS = ["malformed", "missing_field", "bad_date", "bad_number", "bad_c
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (partition, offset); copies of a record are identical."""
-    return df.dropDuplicates(MESSAGE_ID)
+    """One row per (partition, offset).
+
+    Copies of a record are identical rows, so a whole-row ``distinct`` keeps
+    exactly one row per message position. Unlike a dedup on the id alone it
+    plans as a hash aggregate with map-side combining.
+    """
+    return df.distinct()
 
 
 def with_payload(topic: DataFrame, keep: list[str]) -> DataFrame:
@@ -53,16 +58,16 @@ def with_payload(topic: DataFrame, keep: list[str]) -> DataFrame:
 
     Adds ``malformed``: the value is NULL or its text is not exactly one JSON
     object (truncated, an array, a scalar, empty). The twelve fields are NULL
-    for a malformed message. Only one JSON parse runs per message: the parsed
-    struct feeds every later column.
+    for a malformed message.
+
+    The parsed struct is produced by a one-element ``explode``. Later filters
+    on the fields (such as the key filter) cannot be pushed below a Generate,
+    so the optimizer does not copy ``from_json`` into them: every message is
+    parsed exactly once, which is the dominant cost of all topic jobs.
     """
     text = payload_text("value")
-    parsed = topic.select(
-        *keep,
-        F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}).alias(
-            _PAYLOAD
-        ),
-    )
+    parsed_struct = F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    parsed = topic.select(*keep, F.explode(F.array(parsed_struct)).alias(_PAYLOAD))
     p = F.col(_PAYLOAD)
     malformed = p.isNull() | p[_CORRUPT].isNotNull()
     return parsed.select(

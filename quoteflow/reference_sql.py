@@ -68,11 +68,17 @@ decoded_text AS (
          CASE WHEN value IS NOT NULL THEN decode(value) END AS t
   FROM topic_messages
 ),
+decoded_valid AS (
+  SELECT *, CASE WHEN json_valid(t) THEN t END AS vt FROM decoded_text
+),
+decoded_object AS (
+  SELECT *, CASE WHEN json_type(vt) = 'OBJECT' THEN vt END AS j FROM decoded_valid
+),
 decoded AS (
   SELECT "partition", "offset", "timestamp", value, key, t,
-         NOT coalesce(json_valid(t) AND json_type(t) = 'OBJECT', false) AS malformed,
-         {", ".join(f"CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN {field('t', n)} END AS {n}" for n in MESSAGE_FIELDS)}
-  FROM decoded_text
+         j IS NULL AS malformed,
+         {", ".join(f"{field('j', n)} AS {n}" for n in MESSAGE_FIELDS)}
+  FROM decoded_object
 )"""
 
 
