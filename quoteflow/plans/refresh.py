@@ -39,6 +39,8 @@ from quoteflow.operators.pages import (
     stopped_by_failure,
 )
 from quoteflow.schema import DEFAULT_PAGE_LIMIT, MAX_ATTEMPTS, MESSAGE_FIELDS, RAW_FIELDS
+from quoteflow.sinks.history_files import write_history
+from quoteflow.sources.history_files import read_history
 from quoteflow.sources.tables import read_table
 
 HISTORY_COLUMNS = ["code", "line_no", *RAW_FIELDS]
@@ -107,13 +109,37 @@ class RefreshRun:
         """Stored rows then fetched rows, for every symbol."""
         return union_history(stored_rows(self.history), self.fetched)
 
-    def refreshed(self) -> DataFrame:
-        """The new history: (code, line_no, raw fields) for every symbol stored or fetched."""
+    def touched_history(self) -> DataFrame:
+        """The new history of symbols with kept pages: merged, deduplicated, renumbered."""
         touched_stored = stored_rows(self.history.join(self.touched, "code", "left_semi"))
         survivors = dedup_keep_first(union_history(touched_stored, self.fetched))
-        renumbered = number_within(survivors, "code", ["src", "ord"], "line_no").select(*HISTORY_COLUMNS)
+        return number_within(survivors, "code", ["src", "ord"], "line_no").select(*HISTORY_COLUMNS)
+
+    def refreshed(self) -> DataFrame:
+        """The new history: (code, line_no, raw fields) for every symbol stored or fetched."""
         untouched = self.history.join(self.touched, "code", "left_anti").select(*HISTORY_COLUMNS)
-        return renumbered.unionByName(untouched)
+        return self.touched_history().unionByName(untouched)
+
+    def write(self, history_root: str) -> list[str]:
+        """Replace the history files of touched symbols; untouched symbols keep their files."""
+        return write_history(self.touched_history(), history_root)
+
+    def failures(self) -> DataFrame:
+        """Symbols whose run was cut short by a page that failed all its attempts."""
+        return stopped_by_failure(self.runs)
+
+
+def refresh_history_files(
+    spark: SparkSession, tickers: DataFrame, attempts: DataFrame, history_root: str
+) -> tuple[list[str], DataFrame]:
+    """The refresh job over stored files: read all history, merge kept pages, rewrite touched symbols.
+
+    Returns the replaced symbol folders and the symbols stopped by exhausted
+    retries. If writing fails, the stored history stays as it was.
+    """
+    run = RefreshRun(tickers, attempts, read_history(spark, history_root))
+    failures = run.failures()
+    return run.write(history_root), failures
 
 
 # --- jobs ----------------------------------------------------------------------
@@ -177,7 +203,7 @@ def run_refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stopped_by_failure(RefreshRun.from_tables(spark, tables_dir).runs)
+    return RefreshRun.from_tables(spark, tables_dir).failures()
 
 
 def history_revisions(history: DataFrame, kept_rows: DataFrame) -> DataFrame:
