@@ -265,3 +265,8 @@ seen AS (
 SELECT code, ngay, "partition", "offset", CAST(date_diff('day', ngay, latest_before) AS INTEGER) AS lag_days
 FROM seen WHERE latest_before > ngay
 """
+
+# Reference SQL for topic_stream_source: every message once, unchanged.
+TOPIC_MESSAGES_SQL = """
+SELECT DISTINCT "partition", "offset", key, value, topic, "timestamp" FROM topic_messages
+"""

@@ -74,12 +74,25 @@ def read_header_csv(
     if not path_exists(spark, root):
         return spark.createDataFrame([], out_schema)
 
-    width = len(fields) + extra_columns
-    cells = [f"c{i}" for i in range(width)]
-    positional = T.StructType(
-        [T.StructField(c, T.StringType()) for c in cells] + [T.StructField("code", T.StringType())]
+    raw = spark.read.schema(positional_schema(len(fields) + extra_columns)).options(**CSV_READ_OPTIONS).csv(root)
+    return bind_by_header(raw, fields)
+
+
+def positional_schema(width: int) -> T.StructType:
+    """``c0 .. c<width-1>`` text cells plus the ``code`` folder column."""
+    return T.StructType(
+        [T.StructField(f"c{i}", T.StringType()) for i in range(width)] + [T.StructField("code", T.StringType())]
     )
-    raw = spark.read.schema(positional).options(**CSV_READ_OPTIONS).csv(root)
+
+
+def bind_by_header(raw: DataFrame, fields: Sequence[str] = tuple(RAW_FIELDS)) -> DataFrame:
+    """Bind positional CSV rows (header rows included) to ``fields`` by each file's header.
+
+    ``raw`` is a bounded read with ``positional_schema`` and ``CSV_READ_OPTIONS``
+    (for a stream, one micro-batch). Output: code, line_no, ``fields``.
+    """
+    fields = list(fields)
+    cells = [c for c in raw.columns if c.startswith("c") and c[1:].isdigit()]
     lines = raw.select(
         "code",
         F.array(*cells).alias("__cells"),
