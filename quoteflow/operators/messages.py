@@ -43,6 +43,18 @@ _PAYLOAD = "__payload"
 REJECT_REASONS = ["malformed", "missing_field", "bad_date", "bad_number", "bad_change"]
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows, with every column evaluated once before any later filter.
+
+    Catalyst pushes a filter on a computed column below the projection that
+    computes it and substitutes the expression, so a regex or date parse
+    would run once in the filter and again in the projection. Passing the
+    row through a one-element ``inline`` (a Generate) stops that pushdown:
+    later filters read the computed values instead of recomputing them.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (partition, offset).
 
@@ -115,43 +127,6 @@ def key_filter(wide: DataFrame) -> DataFrame:
     return wide.where(F.col("code").isNotNull() & F.col("ngay").isNotNull())
 
 
-def strict_reason(fields_prefix: str = "", malformed: Column | None = None) -> Column:
-    """First reason the strict path refuses a row of raw fields, NULL when accepted.
-
-    Checks, in order: ``malformed`` (when a malformed flag is given),
-    ``missing_field`` (any raw field or code absent or JSON null),
-    ``bad_date`` (not day/month/four-digit year naming a real day),
-    ``bad_number`` (a price, value or volume that is not a numeric literal;
-    an empty text fails), ``bad_change`` (the change has the
-    ``amount(percent %)`` form but a part is not a number).
-    """
-
-    def f(name: str) -> Column:
-        return F.col(f"{fields_prefix}{name}")
-
-    missing = None
-    for name in MESSAGE_FIELDS:
-        cond = f(name).isNull()
-        missing = cond if missing is None else (missing | cond)
-    bad_number = None
-    for src in RELATIONAL_NUMBER_SOURCES.values():
-        cond = numeric_double(f(src)).isNull()
-        bad_number = cond if bad_number is None else (bad_number | cond)
-    change = f("ThayDoi")
-    bad_change = change_matches(change) & (change_amount(change).isNull() | change_percent(change).isNull())
-    reason = F.when(F.lit(False), F.lit(None).cast("string"))
-    if malformed is not None:
-        reason = F.when(malformed, F.lit("malformed"))
-        reason = reason.when(missing, F.lit("missing_field"))
-    else:
-        reason = F.when(missing, F.lit("missing_field"))
-    return (
-        reason.when(flexible_date(f("Ngay")).isNull(), F.lit("bad_date"))
-        .when(bad_number, F.lit("bad_number"))
-        .when(bad_change, F.lit("bad_change"))
-    )
-
-
 def relational_columns(fields_prefix: str = "") -> list[Column]:
     """The thirteen strict relational columns from raw field columns."""
 
@@ -169,19 +144,46 @@ def relational_columns(fields_prefix: str = "") -> list[Column]:
 
 
 def validated(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decoded messages with ``reason`` (NULL when accepted) and the raw fields."""
+    """Decoded messages typed strictly, with ``reason`` (NULL when accepted).
+
+    Output: ``partition, offset``, ``keep``, the relational columns and
+    ``reason``. Each field is read once: the reason is derived from the typed
+    values (a NULL number means the text was not a numeric literal), not by
+    reading the texts a second time.
+    """
     decoded = with_payload(topic, [*MESSAGE_ID, *keep])
-    return decoded.select(
-        *MESSAGE_ID,
-        *keep,
-        *MESSAGE_FIELDS,
-        strict_reason(malformed=F.col("malformed")).alias("reason"),
+    missing = None
+    for name in MESSAGE_FIELDS:
+        cond = F.col(name).isNull()
+        missing = cond if missing is None else (missing | cond)
+    typed = computed_once(
+        decoded.select(
+            *MESSAGE_ID,
+            *keep,
+            "malformed",
+            missing.alias("__missing"),
+            change_matches("ThayDoi").alias("__change_form"),
+            *relational_columns(),
+        )
+    )
+    bad_number = None
+    for c in RELATIONAL_NUMBER_SOURCES:
+        cond = F.col(c).isNull()
+        bad_number = cond if bad_number is None else (bad_number | cond)
+    bad_change = F.col("__change_form") & (F.col("thay_doi_gia").isNull() | F.col("thay_doi_phan_tram").isNull())
+    reason = (
+        F.when(F.col("malformed"), F.lit("malformed"))
+        .when(F.col("__missing"), F.lit("missing_field"))
+        .when(F.col("ngay").isNull(), F.lit("bad_date"))
+        .when(bad_number, F.lit("bad_number"))
+        .when(bad_change, F.lit("bad_change"))
     )
+    return typed.select(*MESSAGE_ID, *keep, *RELATIONAL_COLUMNS, reason.alias("reason"))
 
 
 def typed_relational(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Accepted rows of ``validated`` output typed into the relational columns."""
-    return checked.where(F.col("reason").isNull()).select(*MESSAGE_ID, *keep, *relational_columns())
+    """Accepted rows of ``validated`` output: the relational columns."""
+    return checked.where(F.col("reason").isNull()).select(*MESSAGE_ID, *keep, *RELATIONAL_COLUMNS)
 
 
 __all__ = [
@@ -190,7 +192,7 @@ __all__ = [
     "distinct_messages",
     "key_filter",
     "relational_columns",
-    "strict_reason",
+    "computed_once",
     "typed_relational",
     "typed_wide",
     "validated",
