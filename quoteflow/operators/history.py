@@ -30,14 +30,13 @@ def stored_rows(history: DataFrame) -> DataFrame:
     )
 
 
-def fetched_rows(kept_rows: DataFrame, offsets: DataFrame) -> DataFrame:
+def fetched_rows(kept_rows: DataFrame) -> DataFrame:
     """Kept page rows in merge form: ``src`` 1 and ``ord`` = rank by page then position.
 
-    ``offsets`` gives, per kept page, how many rows earlier kept pages of the
-    symbol list, so the rank is that count plus the position in the page.
+    ``rows_before`` is how many rows the symbol's earlier kept pages list, so
+    the rank is that count plus the position in the page.
     """
-    ranked = kept_rows.join(offsets, ["code", "page"])
-    return ranked.select(
+    return kept_rows.select(
         "code",
         F.lit(1).alias("src"),
         (F.col("rows_before") + F.col("pos")).cast("long").alias("ord"),

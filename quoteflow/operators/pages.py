@@ -55,36 +55,47 @@ def fetch_pages(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
     )
 
 
-def _rows_array(body: Column) -> Column:
-    return F.from_json(body, ENVELOPE_SCHEMA)["Data"]["Data"]
-
-
-def page_filter(pages: DataFrame) -> DataFrame:
-    """For each successfully fetched page: is it usable, and how many rows it lists.
-
-    Usable means the body is a JSON object whose ``Success`` is JSON true and
-    whose ``Data.Data`` is a non-empty list. ``n_rows`` is the list's length
-    when it is a list, else 0.
+def checked_pages(pages: DataFrame) -> DataFrame:
+    """Each requested page with its envelope read once: ``usable``, ``n_rows`` and ``rows``.
+
+    Usable means the page was fetched (``ok``) and its body is a JSON object
+    whose ``Success`` is JSON true and whose ``Data.Data`` is a non-empty
+    list; a missing ``Success`` counts as false. ``n_rows`` is the list's
+    length when it is a list, else 0. ``rows`` keeps the list's elements as
+    JSON text for later flattening, so no body is parsed twice.
     """
-    ok = pages.where(F.col("ok"))
     env = F.from_json("body", ENVELOPE_SCHEMA)
-    parsed = ok.select(*PAGE_KEY, "body", env.alias("env"))
-    rows = F.col("env")["Data"]["Data"]
-    n_rows = F.when(rows.isNotNull(), F.size(rows)).otherwise(F.lit(0))
-    usable = F.coalesce(F.col("env")["Success"], F.lit(False)) & (n_rows > 0)
-    return parsed.select(*PAGE_KEY, usable.alias("usable"), n_rows.cast("int").alias("n_rows"), "body")
+    parsed = pages.select(*PAGE_KEY, "attempts", "ok", "last_error", env.alias("__env"))
+    rows = F.col("__env")["Data"]["Data"]
+    n_rows = F.when(F.col("ok") & rows.isNotNull(), F.size(rows)).otherwise(F.lit(0))
+    usable = F.col("ok") & F.coalesce(F.col("__env")["Success"], F.lit(False)) & (n_rows > 0)
+    return parsed.select(
+        *PAGE_KEY,
+        "attempts",
+        "ok",
+        "last_error",
+        F.coalesce(usable, F.lit(False)).alias("usable"),
+        n_rows.cast("int").alias("n_rows"),
+        F.when(F.col("ok"), rows).alias("rows"),
+    )
+
 
+def page_filter(checked: DataFrame) -> DataFrame:
+    """For each successfully fetched page: is it usable, and how many rows it lists."""
+    return checked.where(F.col("ok")).select(*PAGE_KEY, "usable", "n_rows")
 
-def page_elements(usable_pages: DataFrame) -> DataFrame:
-    """One row per element of each usable page's row list, with its 1-based ``pos``.
+
+def page_elements(pages_with_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per element of each page's row list, with its 1-based ``pos``.
 
     ``element`` is the element as JSON text. A page lists at most a page size
     of rows, so the explode is bounded.
     """
-    return usable_pages.select(
+    return pages_with_rows.select(
         *PAGE_KEY,
-        F.posexplode(_rows_array(F.col("body"))).alias("pos0", "element"),
-    ).select(*PAGE_KEY, (F.col("pos0") + 1).cast("int").alias("pos"), "element")
+        *keep,
+        F.posexplode("rows").alias("__pos0", "element"),
+    ).select(*PAGE_KEY, *keep, (F.col("__pos0") + 1).cast("int").alias("pos"), "element")
 
 
 def element_fields(elements: DataFrame, keep: list[str]) -> DataFrame:
@@ -127,21 +138,16 @@ def page_limits(tickers: DataFrame) -> DataFrame:
     )
 
 
-def page_runs(pages: DataFrame, filtered: DataFrame, tickers: DataFrame) -> DataFrame:
+def page_runs(checked: DataFrame, tickers: DataFrame) -> DataFrame:
     """Each recorded page within its symbol's limit, with where it stands in the run.
 
-    ``good`` means fetched and usable; ``in_run`` means pages 1..page were all
-    recorded and good, so the page is kept. The per-symbol window sees at most
-    one row per page up to the page limit, so a symbol's size does not matter.
+    ``no_gap`` means pages 1..page were all recorded; ``in_run`` means they
+    were also all usable, so the page is kept; ``run_before`` says the same of
+    the pages before it; ``rows_before`` counts the rows listed by the pages
+    before it. The per-symbol window sees at most one row per page up to the
+    page limit, so a symbol's size does not matter.
     """
-    good = pages.join(filtered.select(*PAGE_KEY, "usable", "n_rows"), PAGE_KEY, "left").select(
-        *PAGE_KEY,
-        "ok",
-        "last_error",
-        F.coalesce(F.col("ok") & F.col("usable"), F.lit(False)).alias("good"),
-        F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"),
-    )
-    limited = good.join(page_limits(tickers), "code", "left").withColumn(
+    limited = checked.join(page_limits(tickers), "code", "left").withColumn(
         "page_limit", F.coalesce(F.col("page_limit"), F.lit(DEFAULT_PAGE_LIMIT))
     )
     limited = limited.where((F.col("page") >= 1) & (F.col("page") <= F.col("page_limit")))
@@ -149,22 +155,24 @@ def page_runs(pages: DataFrame, filtered: DataFrame, tickers: DataFrame) -> Data
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     ranked = limited.withColumn("no_gap", F.col("page") == F.row_number().over(order))
-    step_ok = F.col("no_gap") & F.col("good")
+    step_ok = F.col("no_gap") & F.col("usable")
     return ranked.select(
         *PAGE_KEY,
         "ok",
         "last_error",
-        "good",
+        "usable",
         "n_rows",
+        "rows",
         "no_gap",
         F.coalesce(F.min(step_ok).over(upto), F.lit(False)).alias("in_run"),
         F.coalesce(F.min(step_ok).over(before), F.lit(True)).alias("run_before"),
+        F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("rows_before"),
     )
 
 
 def kept_pages(runs: DataFrame) -> DataFrame:
     """Pages 1..k-1 of each symbol, where page k is the first unrecorded, failed or unusable one."""
-    return runs.where(F.col("in_run")).select(*PAGE_KEY, "n_rows")
+    return runs.where(F.col("in_run")).select(*PAGE_KEY, "n_rows", "rows_before", "rows")
 
 
 def stopped_by_failure(runs: DataFrame) -> DataFrame:
@@ -173,9 +181,3 @@ def stopped_by_failure(runs: DataFrame) -> DataFrame:
     return stop.select(
         "code", "page", "last_error", (F.col("page") - 1).cast("int").alias("kept_pages")
     )
-
-
-def page_offsets(kept: DataFrame) -> DataFrame:
-    """Rows listed by a symbol's kept pages before each page (bounded by the page limit)."""
-    order = Window.partitionBy("code").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
-    return kept.select(*PAGE_KEY, F.coalesce(F.sum("n_rows").over(order), F.lit(0)).alias("rows_before"))

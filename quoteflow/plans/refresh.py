@@ -27,14 +27,13 @@ from quoteflow.operators.history import (
 )
 from quoteflow.operators.ordering import keep_first
 from quoteflow.operators.pages import (
-    PAGE_KEY,
+    checked_pages,
     element_extra,
     element_fields,
     fetch_pages,
     kept_pages,
     page_elements,
     page_filter,
-    page_offsets,
     page_runs,
     stopped_by_failure,
 )
@@ -67,37 +66,42 @@ class RefreshRun:
         """Outcome of each requested page."""
         return fetch_pages(self.attempts)
 
+    @cached_property
+    def checked(self) -> DataFrame:
+        """Each requested page with its envelope read: usable, n_rows, rows."""
+        return checked_pages(self.pages)
+
     @cached_property
     def filtered(self) -> DataFrame:
         """Usability of each successfully fetched page."""
-        return page_filter(self.pages)
+        return page_filter(self.checked)
 
     @cached_property
     def elements(self) -> DataFrame:
         """Every element of every usable page."""
-        return page_elements(self.filtered.where(F.col("usable")))
+        return page_elements(self.checked.where(F.col("usable")))
 
     @cached_property
     def runs(self) -> DataFrame:
-        return page_runs(self.pages, self.filtered, self.tickers)
+        return page_runs(self.checked, self.tickers)
 
     @cached_property
     def kept(self) -> DataFrame:
-        """Kept pages: (code, page, n_rows)."""
+        """Kept pages: (code, page, n_rows, rows_before, rows)."""
         return kept_pages(self.runs)
 
     @cached_property
     def kept_elements(self) -> DataFrame:
-        return self.elements.join(self.kept.select(*PAGE_KEY), PAGE_KEY, "left_semi")
+        return page_elements(self.kept, keep=("rows_before",))
 
     @cached_property
     def kept_rows(self) -> DataFrame:
         """Raw fields of every row of every kept page, tagged with the requested symbol."""
-        return element_fields(self.kept_elements, ["code", "page", "pos"])
+        return element_fields(self.kept_elements, ["code", "page", "pos", "rows_before"])
 
     @cached_property
     def fetched(self) -> DataFrame:
-        return fetched_rows(self.kept_rows, page_offsets(self.kept))
+        return fetched_rows(self.kept_rows)
 
     @cached_property
     def touched(self) -> DataFrame:
@@ -150,7 +154,7 @@ def run_fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_page_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RefreshRun.from_tables(spark, tables_dir).filtered.drop("body")
+    return RefreshRun.from_tables(spark, tables_dir).filtered
 
 
 def run_page_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,7 +170,7 @@ def run_tag_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_page_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RefreshRun.from_tables(spark, tables_dir).kept
+    return RefreshRun.from_tables(spark, tables_dir).kept.select("code", "page", "n_rows")
 
 
 def run_union_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -229,7 +233,7 @@ def history_revisions(history: DataFrame, kept_rows: DataFrame) -> DataFrame:
 
 def run_history_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = RefreshRun.from_tables(spark, tables_dir)
-    return history_revisions(run.history, run.kept_rows)
+    return history_revisions(run.history, run.kept_rows.drop("rows_before"))
 
 
 def date_text_variants(merged: DataFrame) -> DataFrame:
