@@ -2,9 +2,9 @@
 
 ``CassandraWideStore`` writes through the Spark Cassandra connector, where an
 insert on an existing primary key replaces the row. ``ParquetWideStore``
-gives the same semantics on a folder: each write produces a new complete
-version of the table (the previous version is read, never overwritten), so a
-failed write leaves the last good version readable.
+gives the same semantics on a folder: each write appends a version holding
+only the written rows, and a read keeps the newest row per key; nothing is
+overwritten, so a failed write leaves the last good state readable.
 """
 
 from __future__ import annotations
@@ -60,40 +60,48 @@ class CassandraWideStore:
 
 @dataclass
 class ParquetWideStore:
-    """A folder of table versions ``v-000001``, ``v-000002``, ...; the highest complete one is current."""
+    """Upsert semantics on a folder: each write adds a version, reads keep the newest row per key.
+
+    A write stores only the written rows, as ``<root>/version=<n>/``, so its
+    cost grows with the batch, not with the table. A read takes, per
+    (code, ngay), the row of the highest completed version (one shuffle on the
+    key, pre-limited per map task). Versions without a ``_SUCCESS`` marker
+    (an interrupted write) are ignored. Each write should hold one row per key.
+    """
 
     root: str
 
-    def _versions(self, spark: SparkSession) -> list[str]:
+    def _completed_versions(self, spark: SparkSession) -> list[tuple[int, str]]:
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        Path = jvm.org.apache.hadoop.fs.Path
+        path = Path(self.root)
         fs = path.getFileSystem(conf)
         if not fs.exists(path):
             return []
-        names = []
+        out = []
         for status in fs.listStatus(path):
             name = status.getPath().getName()
-            if name.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                names.append(name)
-        return sorted(names)
+            if name.startswith("version=") and fs.exists(Path(status.getPath(), "_SUCCESS")):
+                out.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+        return sorted(out)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        versions = self._versions(spark)
+        versions = self._completed_versions(spark)
         if not versions:
             from quoteflow.schema import WIDE_SCHEMA
 
             return spark.createDataFrame([], WIDE_SCHEMA)
-        return spark.read.parquet(f"{self.root}/{versions[-1]}").select(*WIDE_COLUMNS)
+        stacked = spark.read.option("basePath", self.root).parquet(*[p for _, p in versions])
+        return keep_first(stacked, WIDE_KEY, [F.col("version").desc()]).select(*WIDE_COLUMNS)
 
     def write(self, rows: DataFrame) -> None:
-        spark = rows.sparkSession
-        versions = self._versions(spark)
-        number = int(versions[-1][2:]) + 1 if versions else 1
-        upsert(self.read(spark), rows).write.parquet(f"{self.root}/v-{number:06d}")
+        versions = self._completed_versions(rows.sparkSession)
+        number = versions[-1][0] + 1 if versions else 1
+        rows.select(*WIDE_COLUMNS).write.parquet(f"{self.root}/version={number:09d}")
 
     def append_new_keys(self, rows: DataFrame) -> None:
         """Write only rows whose key the store does not hold yet."""
         spark = rows.sparkSession
-        fresh = rows.join(self.read(spark).select(*WIDE_KEY), WIDE_KEY, "left_anti")
-        self.write(fresh)
+        held = self.read(spark).select(*WIDE_KEY)
+        self.write(rows.join(held, WIDE_KEY, "left_anti"))
