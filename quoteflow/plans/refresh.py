@@ -38,6 +38,7 @@ from quoteflow.operators.pages import (
     stopped_by_failure,
 )
 from quoteflow.schema import DEFAULT_PAGE_LIMIT, MAX_ATTEMPTS, MESSAGE_FIELDS, RAW_FIELDS
+from quoteflow.session import materialize
 from quoteflow.sinks.history_files import write_history
 from quoteflow.sources.history_files import read_history
 from quoteflow.sources.tables import read_table
@@ -116,7 +117,8 @@ class RefreshRun:
     def touched_history(self) -> DataFrame:
         """The new history of symbols with kept pages: merged, deduplicated, renumbered."""
         touched_stored = stored_rows(self.history.join(self.touched, "code", "left_semi"))
-        survivors = dedup_keep_first(union_history(touched_stored, self.fetched))
+        # Numbering reads its input twice (bucket sizes, then rows): store the survivors once.
+        survivors = materialize(dedup_keep_first(union_history(touched_stored, self.fetched)))
         return number_within(survivors, "code", ["src", "ord"], "line_no").select(*HISTORY_COLUMNS)
 
     def refreshed(self) -> DataFrame:
