@@ -1,6 +1,6 @@
 """Field names and column layouts of the quote data.
 
-Raw field names are the wire contract of the feed, the history files and the
+Raw field names are the wire format of the feed, the history files and the
 topic, so they stay exactly as the feed spells them (Vietnamese):
 Ngay trading date (day first), GiaDieuChinh adjusted price, GiaDongCua close,
 ThayDoi change as ``amount(percent %)``, KhoiLuongKhopLenh matched volume,
