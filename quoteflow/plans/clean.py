@@ -95,7 +95,8 @@ def incremental_clean_quotes(
     for partition, offset in sorted((start_offsets or {}).items()):
         start = F.when(F.col("partition") == F.lit(partition), F.lit(offset)).otherwise(start)
     recent = topic.where(F.col("offset") >= start)
-    return clean_quotes(recent).join(store.select(*WIDE_KEY), WIDE_KEY, "left_anti")
+    held = store.select(*WIDE_KEY).distinct()
+    return clean_quotes(recent).join(held, WIDE_KEY, "left_anti")
 
 
 def run_incremental_clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from quoteflow.sources.topic import topic_stream
 from quoteflow.streaming import relational as rel_stream
 from quoteflow.streaming import topic as topic_streaming
 from quoteflow.streaming import wide
-from quoteflow.streaming.targets import StreamTarget
+from quoteflow.streaming.targets import StreamTarget, read_batches
 
 
 def recorded_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ def run_stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFram
 def run_topic_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "topic-landing")
     _drain(topic_streaming.start_topic_landing(recorded_topic_stream(spark, tables_dir), f"{run}/landed", f"{run}/checkpoint", True))
-    return spark.read.parquet(f"{run}/landed").select("partition", "offset", "key", "value", "topic", "timestamp")
+    return read_batches(spark, f"{run}/landed").select("partition", "offset", "key", "value", "topic", "timestamp")
 
 
 def run_load_relational_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ New ``code=<symbol>/*.csv`` files are picked up by Spark's file stream
 source, which records processed files in the checkpoint, so each file is
 read once, also across restarts. Each micro-batch is bound by header names
 (``bind_by_header``) and published as keyed JSON messages. Messages of a
-batch land in that batch's own folder, so a replayed batch replaces its
-earlier partial output instead of adding to it.
+batch land in a fresh attempt folder of that batch, and ``read_batches``
+takes one completed attempt per batch, so a replayed batch counts once.
 """
 
 from __future__ import annotations

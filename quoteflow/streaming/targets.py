@@ -5,7 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass
@@ -26,9 +29,35 @@ class StreamTarget:
 
 
 def write_batch_once(batch: DataFrame, root: str, batch_id: int, format: str = "parquet") -> None:
-    """Write one micro-batch to its own folder, replacing a partial earlier attempt.
+    """Write one micro-batch into a fresh attempt folder of that batch.
 
-    A replayed batch overwrites ``<root>/batch=<id>`` instead of adding to it,
-    so the folder holds every batch exactly once.
+    A replayed batch writes a new attempt beside the earlier one instead of
+    adding rows to it; ``read_batches`` reads one completed attempt per batch,
+    so every batch counts exactly once. Nothing written earlier is removed.
     """
-    batch.write.mode("overwrite").format(format).save(f"{root.rstrip('/')}/batch={batch_id}")
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+    path = f"{root.rstrip('/')}/batch={batch_id}/attempt={stamp}-{uuid.uuid4().hex[:8]}"
+    batch.write.format(format).save(path)
+
+
+def read_batches(spark: SparkSession, root: str, format: str = "parquet") -> DataFrame:
+    """Rows of every batch under ``root``, taking each batch's latest completed attempt."""
+    jvm = spark.sparkContext._jvm
+    Path = jvm.org.apache.hadoop.fs.Path
+    base = Path(root)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    chosen = []
+    if fs.exists(base):
+        for batch in fs.listStatus(base):
+            if not batch.getPath().getName().startswith("batch="):
+                continue
+            attempts = sorted(
+                a.getPath().toString()
+                for a in fs.listStatus(batch.getPath())
+                if a.getPath().getName().startswith("attempt=") and fs.exists(Path(a.getPath(), "_SUCCESS"))
+            )
+            if attempts:
+                chosen.append(attempts[-1])
+    if not chosen:
+        raise FileNotFoundError(f"no completed batch under {root}")
+    return spark.read.format(format).load(chosen).drop("batch", "attempt")

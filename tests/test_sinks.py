@@ -81,3 +81,13 @@ def test_store_reconcile_sees_revised_prices(spark, small_tables):
     statuses = {r["status"] for r in out.collect()}
     assert statuses <= {"same", "differs", "store_only", "topic_only"}
     assert clean_quotes(read_table(spark, small_tables, "topic_messages")).count() == out.where("status <> 'store_only'").count()
+
+
+def test_replayed_batch_counts_once(spark, scratch_dir):
+    from quoteflow.streaming.targets import read_batches, write_batch_once
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, s string")
+    write_batch_once(rows, f"{scratch_dir}/out", 0)
+    write_batch_once(rows, f"{scratch_dir}/out", 0)  # the same batch replayed after a failure
+    write_batch_once(rows.limit(1), f"{scratch_dir}/out", 1)
+    assert sorted(r["n"] for r in read_batches(spark, f"{scratch_dir}/out").collect()) == [1, 1, 2]
