@@ -106,6 +106,17 @@ def run_incremental_clean_quotes(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def clean_quotes_job(topic: DataFrame, store) -> None:
+    """Clean the topic and upsert the rows into the wide store (keyed by code and ngay)."""
+    store.write(clean_quotes(topic))
+
+
+def incremental_clean_job(topic: DataFrame, store, start_offsets: Mapping[int, int] | None = None) -> None:
+    """Clean messages after the loaded positions and append the keys the store lacks."""
+    spark = topic.sparkSession
+    store.write(incremental_clean_quotes(topic, store.read(spark), start_offsets))
+
+
 def _clean_quotes_sql() -> str:
     from quoteflow import reference_sql as r
 

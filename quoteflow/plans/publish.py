@@ -19,6 +19,7 @@ from quoteflow.plans.refresh import REFRESH_HISTORY_SQL, RefreshRun
 from quoteflow.schema import MESSAGE_FIELDS, RAW_FIELDS, WIDE_COLUMNS, WIDE_KEY
 from quoteflow.session import new_run_dir
 from quoteflow.sinks.topic import RecordedTopic
+from quoteflow.sources.history_files import read_history
 from quoteflow.sources.tables import read_table
 
 # Offset order of a publish: file by file, line by line.
@@ -64,6 +65,26 @@ def run_refresh_publish_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_wide_rows(RefreshRun.from_tables(spark, tables_dir).refreshed())
 
 
+def publish_history_job(spark: SparkSession, history_root: str, topic) -> None:
+    """Publish every stored history line of every symbol to the topic (a full resend)."""
+    topic.append(publish_messages(read_history(spark, history_root)), PUBLISH_SEQUENCE)
+
+
+def daily_run(spark: SparkSession, run: RefreshRun, history_root: str, topic, wide_store) -> DataFrame:
+    """The daily chain: rewrite refreshed history files, publish all history, clean it into the store.
+
+    ``run`` carries the symbol list and the attempt log (live or recorded) and
+    reads the stored history from ``history_root``. Returns the symbols cut
+    short by exhausted retries.
+    """
+    failures = run.failures()
+    run.write(history_root)
+    published = publish_messages(read_history(spark, history_root))
+    topic.append(published, PUBLISH_SEQUENCE)
+    wide_store.write(published_wide_rows(read_history(spark, history_root)))
+    return failures
+
+
 # Reference SQL (DuckDB) for publish_history and topic_sink.
 PUBLISH_HISTORY_SQL = (
     "SELECT encode(coalesce(Ngay, '')) AS key, encode(CAST(json_object("

@@ -79,6 +79,28 @@ def load_relational(topic: DataFrame, on_error: str = "fail"):
     return accepted, rejected
 
 
+def load_relational_job(
+    topic: DataFrame, table: RelationalTable, quarantine: RelationalTable | None = None, on_error: str = "fail"
+) -> None:
+    """Validate every message strictly and append accepted rows to the relational table.
+
+    With ``on_error="fail"`` a refused message fails the job before anything
+    is appended. With ``"reject"`` refused messages go to ``quarantine``.
+    """
+    if on_error == "fail":
+        table.append(load_relational(topic, on_error="fail"))
+        return
+    if quarantine is None:
+        raise ValueError("reject mode needs a quarantine table")
+    checked = topic.persist()
+    try:
+        accepted, rejected = load_relational(checked, on_error="reject")
+        table.append(accepted)
+        quarantine.append(rejected)
+    finally:
+        checked.unpersist()
+
+
 def run_load_relational(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted relational rows of the whole topic (rejected messages go to quarantine)."""
     accepted, _ = load_relational(_topic(spark, tables_dir), on_error="reject")
