@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quoteflow.plans import clean, history_fields, publish, refresh, relational, topic
+from quoteflow.plans import clean, history_fields, monitoring, publish, refresh, relational, topic
 from quoteflow.plans.streams import run_load_relational_stream, run_topic_stream_source
 from tests.compare import assert_same_rows
 
@@ -55,6 +55,7 @@ CASES = [
     (publish.run_topic_sink, publish.PUBLISH_HISTORY_SQL),
     (publish.run_refresh_publish_load, publish.REFRESH_PUBLISH_LOAD_SQL),
     (run_topic_stream_source, topic.TOPIC_MESSAGES_SQL),
+    (monitoring.run_symbol_freshness, monitoring.SYMBOL_FRESHNESS_SQL),
     (run_load_relational_stream, relational.LOAD_RELATIONAL_SQL),
 ]
 
@@ -78,6 +79,7 @@ ODD = [c for c in CASES if c[0] in {
     refresh.run_union_pages,
     refresh.run_history_revisions,
     publish.run_refresh_publish_load,
+    monitoring.run_symbol_freshness,
 }]
 
 
