@@ -50,3 +50,25 @@ def materialize(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
+
+
+class Storage:
+    """The Hadoop file system behind a path (local, HDFS, object stores), for listing and renames."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        self.Path = jvm.org.apache.hadoop.fs.Path
+        self.fs = self.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, path) -> bool:
+        return self.fs.exists(self.Path(path) if isinstance(path, str) else path)
+
+    def children(self, path: str) -> list:
+        """Status of each entry directly under ``path`` (empty when it does not exist)."""
+        p = self.Path(path)
+        return list(self.fs.listStatus(p)) if self.fs.exists(p) else []
+
+    def completed(self, path) -> bool:
+        """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+        p = self.Path(path) if isinstance(path, str) else path
+        return self.fs.exists(self.Path(p, "_SUCCESS"))

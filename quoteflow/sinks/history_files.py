@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import DataFrame
 
 from quoteflow.schema import RAW_FIELDS
+from quoteflow.session import Storage
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -32,12 +33,6 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def _fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-
 def write_history(
     rows: DataFrame,
     root: str,
@@ -59,7 +54,7 @@ def write_history(
         else ordered.repartitionByRange("code", "line_no")
     )
     ordered = ordered.sortWithinPartitions("code", "line_no").drop("line_no")
-    fs, jvm = _fs(spark, staging)
+    storage = Storage(spark, staging)
     try:
         (
             ordered.write.partitionBy("code")
@@ -68,14 +63,14 @@ def write_history(
             .csv(staging)
         )
     except Exception:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(staging)):
-            fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+        if storage.exists(staging):
+            storage.fs.delete(storage.Path(staging), True)
         raise
-    return _swap_in(fs, jvm, root.rstrip("/"), staging, run)
+    return _swap_in(storage, root.rstrip("/"), staging, run)
 
 
-def _swap_in(fs, jvm, root: str, staging: str, run: str) -> list[str]:
-    Path = jvm.org.apache.hadoop.fs.Path
+def _swap_in(storage: Storage, root: str, staging: str, run: str) -> list[str]:
+    fs, Path = storage.fs, storage.Path
     replaced_root = Path(f"{root}/_replaced-{run}")
     swapped = []
     for status in fs.listStatus(Path(staging)):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.operators.history import number_within
+from quoteflow.session import Storage
 from quoteflow.sources.topic import TOPIC_COLUMNS
 
 # Producer settings for publishing quotes.
@@ -62,10 +63,7 @@ class RecordedTopic:
     partitions: int = 3
 
     def _next_offsets(self, spark: SparkSession) -> DataFrame:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
+        if not Storage(spark, self.folder).exists(self.folder):
             return spark.createDataFrame([], "partition int, next_offset long")
         return (
             spark.read.parquet(self.folder)

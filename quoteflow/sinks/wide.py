@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow.operators.ordering import keep_first
+from quoteflow.session import Storage
 from quoteflow.schema import WIDE_COLUMNS, WIDE_KEY
 
 
@@ -72,17 +73,11 @@ class ParquetWideStore:
     root: str
 
     def _completed_versions(self, spark: SparkSession) -> list[tuple[int, str]]:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        Path = jvm.org.apache.hadoop.fs.Path
-        path = Path(self.root)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return []
+        storage = Storage(spark, self.root)
         out = []
-        for status in fs.listStatus(path):
+        for status in storage.children(self.root):
             name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(Path(status.getPath(), "_SUCCESS")):
+            if name.startswith("version=") and storage.completed(status.getPath()):
                 out.append((int(name.split("=", 1)[1]), status.getPath().toString()))
         return sorted(out)
 

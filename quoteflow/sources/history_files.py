@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteflow.schema import RAW_FIELDS
+from quoteflow.session import Storage
 
 # Text read as NULL: a value no history cell holds, so that only unquoted empty
 # cells and missing trailing cells become NULL while "" stays the empty string.
@@ -46,12 +47,6 @@ CSV_READ_OPTIONS = {
 }
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_header_csv(
     spark: SparkSession,
     root: str,
@@ -71,7 +66,7 @@ def read_header_csv(
         [T.StructField("code", T.StringType()), T.StructField("line_no", T.LongType())]
         + [T.StructField(f, T.StringType()) for f in fields]
     )
-    if not path_exists(spark, root):
+    if not Storage(spark, root).exists(root):
         return spark.createDataFrame([], out_schema)
 
     raw = spark.read.schema(positional_schema(len(fields) + extra_columns)).options(**CSV_READ_OPTIONS).csv(root)

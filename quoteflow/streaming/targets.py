@@ -10,6 +10,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteflow.session import Storage
+
 
 @dataclass
 class StreamTarget:
@@ -42,22 +44,18 @@ def write_batch_once(batch: DataFrame, root: str, batch_id: int, format: str = "
 
 def read_batches(spark: SparkSession, root: str, format: str = "parquet") -> DataFrame:
     """Rows of every batch under ``root``, taking each batch's latest completed attempt."""
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    base = Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    storage = Storage(spark, root)
     chosen = []
-    if fs.exists(base):
-        for batch in fs.listStatus(base):
-            if not batch.getPath().getName().startswith("batch="):
-                continue
-            attempts = sorted(
-                a.getPath().toString()
-                for a in fs.listStatus(batch.getPath())
-                if a.getPath().getName().startswith("attempt=") and fs.exists(Path(a.getPath(), "_SUCCESS"))
-            )
-            if attempts:
-                chosen.append(attempts[-1])
+    for batch in storage.children(root):
+        if not batch.getPath().getName().startswith("batch="):
+            continue
+        attempts = sorted(
+            a.getPath().toString()
+            for a in storage.children(batch.getPath().toString())
+            if a.getPath().getName().startswith("attempt=") and storage.completed(a.getPath())
+        )
+        if attempts:
+            chosen.append(attempts[-1])
     if not chosen:
         raise FileNotFoundError(f"no completed batch under {root}")
     return spark.read.format(format).load(chosen).drop("batch", "attempt")
