@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteflow.plans.publish import publish_messages
+from quoteflow.plans.publish import PUBLISH_SEQUENCE, publish_messages
 from quoteflow.schema import RAW_FIELDS
 from quoteflow.sources.history_files import CSV_READ_OPTIONS, bind_by_header, positional_schema
 from quoteflow.streaming.targets import write_batch_once
@@ -26,13 +26,27 @@ def history_file_stream(spark: SparkSession, folder: str, extra_columns: int = 8
 
 
 def start_history_publisher(
-    files: DataFrame, messages_root: str, checkpoint: str, available_now: bool = False
+    files: DataFrame,
+    checkpoint: str,
+    messages_root: str | None = None,
+    topic=None,
+    available_now: bool = False,
 ) -> StreamingQuery:
-    """Publish every line of every arriving file as a (key, value) message."""
+    """Publish every line of every arriving file as a (key, value) message.
+
+    Messages go to ``topic`` (a ``KafkaTopic`` or ``RecordedTopic``; at least
+    once if a batch is replayed) or, exactly once per batch, to attempt
+    folders under ``messages_root`` (read back with ``read_batches``).
+    """
+    if (messages_root is None) == (topic is None):
+        raise ValueError("give either messages_root or topic")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        lines = bind_by_header(batch, RAW_FIELDS)
-        write_batch_once(publish_messages(lines), messages_root, batch_id)
+        messages = publish_messages(bind_by_header(batch, RAW_FIELDS))
+        if topic is not None:
+            topic.append(messages, PUBLISH_SEQUENCE)
+        else:
+            write_batch_once(messages, messages_root, batch_id)
 
     writer = files.select("*", "_metadata").writeStream.foreachBatch(publish)
     writer = writer.option("checkpointLocation", checkpoint)

@@ -78,3 +78,29 @@ def test_fanout_feeds_both_stores_once(spark, scratch_dir):
     wide_rows = sorted((r["code"], r["giadongcua"]) for r in store.read(spark).collect())
     assert wide_rows == [("A", 1.0), ("B", 4.0)]
     assert table.read(spark).count() == 4
+
+
+def test_history_files_published_once_across_restarts(spark, small_tables, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from quoteflow.plans.publish import publish_messages
+    from quoteflow.sinks.history_files import write_history
+    from quoteflow.sinks.topic import RecordedTopic
+    from quoteflow.sources.tables import read_table
+    from quoteflow.streaming.history_files import history_file_stream, start_history_publisher
+
+    rows = read_table(spark, small_tables, "history_rows")
+    early = F.col("code") < "M"
+    incoming, topic = f"{scratch_dir}/incoming", RecordedTopic(f"{scratch_dir}/topic")
+
+    def run():
+        drain(start_history_publisher(history_file_stream(spark, incoming), f"{scratch_dir}/ck", topic=topic, available_now=True))
+
+    write_history(rows.where(early), incoming)
+    run()
+    write_history(rows.where(~early), incoming)
+    run()
+    run()
+    got = sorted((r["key"], r["value"]) for r in topic.read(spark).collect())
+    want = sorted((r["key"], r["value"]) for r in publish_messages(rows).collect())
+    assert got == want
