@@ -24,7 +24,6 @@ from quoteflow.functions import (
 from quoteflow.schema import (
     MESSAGE_FIELDS,
     MESSAGE_ID,
-    RAW_FIELDS,
     RELATIONAL_COLUMNS,
     RELATIONAL_NUMBER_SOURCES,
     WIDE_COLUMNS,
@@ -184,18 +183,3 @@ def validated(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def typed_relational(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted rows of ``validated`` output: the relational columns."""
     return checked.where(F.col("reason").isNull()).select(*MESSAGE_ID, *keep, *RELATIONAL_COLUMNS)
-
-
-__all__ = [
-    "REJECT_REASONS",
-    "RAW_FIELDS",
-    "distinct_messages",
-    "key_filter",
-    "relational_columns",
-    "computed_once",
-    "typed_relational",
-    "typed_wide",
-    "validated",
-    "wide_columns",
-    "with_payload",
-]

@@ -26,7 +26,6 @@ from quoteflow.functions import (
 )
 from quoteflow.schema import (
     MESSAGE_FIELDS,
-    RAW_FIELDS,
     RELATIONAL_NUMBER_SOURCES,
     WIDE_DOUBLE_SOURCES,
     WIDE_LONG_SOURCES,
@@ -184,5 +183,3 @@ ENCODE_JSON_SQL = (
 
 # Reference SQL for keyed_message.
 KEYED_MESSAGE_SQL = "SELECT code, line_no, coalesce(Ngay, '') AS key FROM history_rows"
-
-__all__ = ["RAW_FIELDS"]

@@ -16,7 +16,7 @@ from quoteflow.operators.messages import key_filter, wide_columns
 from quoteflow.operators.ordering import keep_first
 from quoteflow.plans.history_fields import message_key, message_value
 from quoteflow.plans.refresh import REFRESH_HISTORY_SQL, RefreshRun
-from quoteflow.schema import MESSAGE_FIELDS, RAW_FIELDS, WIDE_COLUMNS, WIDE_KEY
+from quoteflow.schema import MESSAGE_FIELDS, WIDE_COLUMNS, WIDE_KEY
 from quoteflow.session import new_run_dir
 from quoteflow.sinks.topic import RecordedTopic
 from quoteflow.sources.history_files import read_history
@@ -103,5 +103,3 @@ SELECT {", ".join(WIDE_COLUMNS)} FROM typed
 WHERE code IS NOT NULL AND ngay IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY code, ngay ORDER BY line_no) = 1
 """
-
-__all__ = ["RAW_FIELDS"]

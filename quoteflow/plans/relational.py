@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quoteflow import reference_sql as r
 from quoteflow.functions import payload_text
 from quoteflow.operators.messages import distinct_messages, typed_relational, validated
-from quoteflow.schema import MESSAGE_ID, RELATIONAL_COLUMNS, RELATIONAL_VALUE_COLUMNS
+from quoteflow.schema import MESSAGE_ID, RELATIONAL_VALUE_COLUMNS
 from quoteflow.session import new_run_dir
 from quoteflow.sinks.relational import RelationalTable
 from quoteflow.sources.tables import read_table
@@ -175,5 +175,3 @@ SELECT code, ngay, count(*) AS n_rows,
        count(DISTINCT struct_pack({", ".join(f"{c} := {c}" for c in RELATIONAL_VALUE_COLUMNS)})) AS n_versions
 FROM rel GROUP BY code, ngay HAVING count(*) >= 2
 """
-
-__all__ = ["RELATIONAL_COLUMNS"]

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteflow.operators.messages import distinct_messages
+from quoteflow.operators.messages import distinct_messages, key_filter, typed_wide
 from quoteflow.operators.ordering import keep_first
 from quoteflow.plans.clean import PUBLISH_ORDER
 from quoteflow.plans.relational import load_relational
 from quoteflow.schema import WIDE_COLUMNS, WIDE_KEY
-from quoteflow.operators.messages import key_filter, typed_wide
 from quoteflow.sinks.relational import RelationalTable
 
 

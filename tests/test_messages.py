@@ -6,7 +6,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from quoteflow.plans.clean import clean_quotes
 from quoteflow.plans.relational import load_relational, validate_strict
