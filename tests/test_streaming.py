@@ -104,3 +104,25 @@ def test_history_files_published_once_across_restarts(spark, small_tables, scrat
     got = sorted((r["key"], r["value"]) for r in topic.read(spark).collect())
     want = sorted((r["key"], r["value"]) for r in publish_messages(rows).collect())
     assert got == want
+
+
+def test_watermark_dedup_forgets_old_keys(spark, scratch_dir):
+    topic, target, ckpt = f"{scratch_dir}/topic", StreamTarget.folder(f"{scratch_dir}/wide"), f"{scratch_dir}/ck"
+
+    def land_at(offset, when, value):
+        spark.createDataFrame([(0, offset, b"k", value, "quotes", when)], TOPIC_SCHEMA).write.mode("append").parquet(topic)
+
+    def run():
+        drain(wide.start(wide.dedup_within_watermark(topic_stream(spark, folder=topic), "1 day"), target, ckpt, True))
+
+    t0 = dt.datetime(2024, 3, 1)
+    land_at(0, t0, quote("A", "01/03/2024", "1"))
+    run()
+    land_at(1, t0 + dt.timedelta(hours=1), quote("A", "01/03/2024", "2"))  # within the delay: dropped
+    run()
+    land_at(2, t0 + dt.timedelta(days=10), quote("B", "01/03/2024", "3"))  # moves the watermark on
+    run()
+    land_at(3, t0 + dt.timedelta(days=10, hours=1), quote("A", "01/03/2024", "4"))  # state expired: emitted again
+    run()
+    values = sorted(r["giadongcua"] for r in spark.read.parquet(target.path).collect())
+    assert values == [1.0, 3.0, 4.0]
