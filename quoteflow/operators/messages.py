@@ -21,6 +21,7 @@ from quoteflow.functions import (
     padded_date,
     payload_text,
 )
+from quoteflow.operators.spread import spread_small_input
 from quoteflow.schema import (
     MESSAGE_FIELDS,
     MESSAGE_ID,
@@ -78,7 +79,8 @@ def with_payload(topic: DataFrame, keep: list[str]) -> DataFrame:
     """
     text = payload_text("value")
     parsed_struct = F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    parsed = topic.select(*keep, F.explode(F.array(parsed_struct)).alias(_PAYLOAD))
+    source = spread_small_input(topic.select(*dict.fromkeys([*keep, "value"])), MESSAGE_ID)
+    parsed = source.select(*keep, F.explode(F.array(parsed_struct)).alias(_PAYLOAD))
     p = F.col(_PAYLOAD)
     malformed = p.isNull() | p[_CORRUPT].isNotNull()
     return parsed.select(

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quoteflow.operators.spread import spread_small_input
 from quoteflow.schema import DEFAULT_PAGE_LIMIT, MAX_ATTEMPTS, MESSAGE_FIELDS, RAW_FIELDS
 
 PAGE_KEY = ["code", "page"]
@@ -40,9 +41,9 @@ def fetch_pages(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
     whose envelope says ``Success: false`` is still a success: it is final and
     not retried. Pages that failed every try are reported with ``ok`` false.
     """
-    tries = attempts.where(F.col("attempt") <= max_attempts).select(
-        *PAGE_KEY, "attempt", "error", "body"
-    )
+    tries = attempts.where(F.col("attempt") <= max_attempts).select(*PAGE_KEY, "attempt", "error", "body")
+    # Hashing on the page key also gives the window below its partitioning.
+    tries = spread_small_input(tries, PAGE_KEY)
     page = Window.partitionBy(*PAGE_KEY)
     succeeded = F.col("error").isNull()
     tries = tries.withColumn("first_ok", F.min(F.when(succeeded, F.col("attempt"))).over(page))

@@ -1,0 +1,23 @@
+"""Using all cores on small batch inputs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Spread a batch input over all cores when its scan gives few tasks.
+
+    Parsing payloads is CPU-bound and runs in the scan's tasks. A small input
+    (a file with one or two row groups, a day's increment) would be parsed by
+    one or two tasks while the other cores idle; hashing its rows on ``keys``
+    over the session's parallelism spreads that work. Large inputs already
+    give many more tasks than cores and are left as they are, so this never
+    adds a shuffle of a big table. Streams are left as they are too.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 > cores:
+        return df
+    return df.repartition(cores, *keys)

@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteflow.session import new_run_dir
+from quoteflow.session import Storage, new_run_dir
 from quoteflow.sinks.relational import RelationalTable
 from quoteflow.sinks.wide import ParquetWideStore
+from quoteflow.sources.tables import table_path
 from quoteflow.sources.topic import topic_stream
 from quoteflow.streaming import relational as rel_stream
 from quoteflow.streaming import topic as topic_streaming
@@ -20,7 +21,15 @@ from quoteflow.streaming.targets import StreamTarget, read_batches
 
 
 def recorded_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored topic table as a stream: its folder, restricted to the topic's file name."""
+    """The stored topic table as a stream.
+
+    A table stored as a folder of Parquet files is streamed as that folder; a
+    table stored as one file is streamed from its parent folder, restricted
+    to the file's name.
+    """
+    path = table_path(tables_dir, "topic_messages")
+    if Storage(spark, path).is_folder(path):
+        return topic_stream(spark, folder=path)
     return topic_stream(spark, folder=tables_dir, file_glob="topic_messages.parquet")
 
 

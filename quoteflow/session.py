@@ -63,6 +63,10 @@ class Storage:
     def exists(self, path) -> bool:
         return self.fs.exists(self.Path(path) if isinstance(path, str) else path)
 
+    def is_folder(self, path: str) -> bool:
+        p = self.Path(path)
+        return self.fs.exists(p) and self.fs.getFileStatus(p).isDirectory()
+
     def children(self, path: str) -> list:
         """Status of each entry directly under ``path`` (empty when it does not exist)."""
         p = self.Path(path)
