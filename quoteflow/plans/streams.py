@@ -42,7 +42,10 @@ def _drain(query) -> None:
 def run_clean_quotes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "clean-quotes-stream")
     target = StreamTarget.folder(f"{run}/wide")
-    _drain(wide.start(wide.clean_quotes_stream(recorded_topic_stream(spark, tables_dir)), target, f"{run}/checkpoint", True))
+    rows = wide.clean_quotes_stream(
+        recorded_topic_stream(spark, tables_dir), parse_partitions=spark.sparkContext.defaultParallelism
+    )
+    _drain(wide.start(rows, target, f"{run}/checkpoint", True))
     return spark.read.parquet(target.path)
 
 

@@ -18,21 +18,30 @@ from quoteflow.schema import TOPIC_SCHEMA
 TOPIC_COLUMNS = ["partition", "offset", "key", "value", "topic", "timestamp"]
 
 
+def _min_partitions(spark: SparkSession, min_partitions: int | None) -> str:
+    return str(min_partitions or spark.sparkContext.defaultParallelism)
+
+
 def read_topic(
     spark: SparkSession,
     *,
     path: str | None = None,
     kafka_options: Mapping[str, str] | None = None,
     topic: str | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Every message from the earliest to the latest offset of each partition.
 
     Saved consumer positions are ignored, so each run replays the whole topic.
+    From Kafka, offset ranges are split into at least ``min_partitions`` Spark
+    partitions (default: the session's parallelism): a topic with a few
+    partitions would otherwise be parsed by that few tasks.
     """
     if kafka_options is not None:
         reader = spark.read.format("kafka").options(**kafka_options)
         return (
             reader.option("subscribe", topic)
+            .option("minPartitions", _min_partitions(spark, min_partitions))
             .option("startingOffsets", "earliest")
             .option("endingOffsets", "latest")
             .load()
@@ -51,18 +60,22 @@ def topic_stream(
     kafka_options: Mapping[str, str] | None = None,
     topic: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The topic as an unbounded stream, from the earliest offset on first start.
 
     After a restart the position comes from the query's checkpoint. With a
     recorded topic, each Parquet file arriving in ``folder`` (optionally only
-    names matching ``file_glob``) is read exactly once.
+    names matching ``file_glob``) is read exactly once. From Kafka, each
+    micro-batch is split into at least ``min_partitions`` Spark partitions
+    (default: the session's parallelism).
     """
     if kafka_options is not None:
         return (
             spark.readStream.format("kafka")
             .options(**kafka_options)
             .option("subscribe", topic)
+            .option("minPartitions", _min_partitions(spark, min_partitions))
             .option("startingOffsets", "earliest")
             .load()
             .select(*TOPIC_COLUMNS)

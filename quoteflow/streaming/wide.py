@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.operators.messages import key_filter, typed_wide
-from quoteflow.schema import WIDE_COLUMNS, WIDE_KEY
+from quoteflow.schema import MESSAGE_ID, WIDE_COLUMNS, WIDE_KEY
 from quoteflow.streaming.targets import StreamTarget
 
 
@@ -27,8 +27,15 @@ def stream_dedup(keyed_rows: DataFrame) -> DataFrame:
     return keyed_rows.dropDuplicates(WIDE_KEY)
 
 
-def clean_quotes_stream(messages: DataFrame) -> DataFrame:
-    """Typed, keyed, first-seen wide rows from a stream of topic messages (append mode)."""
+def clean_quotes_stream(messages: DataFrame, parse_partitions: int | None = None) -> DataFrame:
+    """Typed, keyed, first-seen wide rows from a stream of topic messages (append mode).
+
+    ``parse_partitions`` spreads each micro-batch over that many tasks before
+    parsing, for sources whose batches arrive in few partitions (a few large
+    files). Kafka sources split batches themselves (``min_partitions``).
+    """
+    if parse_partitions:
+        messages = messages.repartition(parse_partitions, *MESSAGE_ID)
     return stream_dedup(key_filter(typed_wide(messages))).select(*WIDE_COLUMNS)
 
 
