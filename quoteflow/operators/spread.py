@@ -17,7 +17,11 @@ def spread_small_input(df: DataFrame, keys: list[str]) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without the RDD API: leave the plan to the server
+    if tasks * 2 > cores:
         return df
     return df.repartition(cores, *keys)
