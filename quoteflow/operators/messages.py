@@ -40,7 +40,7 @@ _PAYLOAD_SCHEMA = T.StructType(
 _PAYLOAD = "__payload"
 
 # Reasons the strict path refuses a message, in the order they are checked.
-REJECT_REASONS = ["malformed", "missing_field", "bad_date", "bad_number", "bad_change"]
+REJECT_REASONS = ("malformed", "missing_field", "bad_date", "bad_number", "bad_change")
 
 
 def computed_once(df: DataFrame) -> DataFrame:
@@ -90,19 +90,15 @@ def with_payload(topic: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
-def wide_columns(fields_prefix: str = "") -> list[Column]:
-    """The twelve lenient wide columns from raw field columns."""
-
-    def f(name: str) -> Column:
-        return F.col(f"{fields_prefix}{name}")
-
+def wide_columns() -> list[Column]:
+    """The twelve lenient wide columns, read from the raw field columns."""
     cols = {
-        "code": f("code"),
-        "ngay": padded_date(f("Ngay")),
-        "thaydoi": change_magnitude(f("ThayDoi")),
+        "code": F.col("code"),
+        "ngay": padded_date("Ngay"),
+        "thaydoi": change_magnitude("ThayDoi"),
     }
-    cols.update({c: numeric_double(f(src)) for c, src in WIDE_DOUBLE_SOURCES.items()})
-    cols.update({c: lenient_long(f(src)) for c, src in WIDE_LONG_SOURCES.items()})
+    cols.update({c: numeric_double(src) for c, src in WIDE_DOUBLE_SOURCES.items()})
+    cols.update({c: lenient_long(src) for c, src in WIDE_LONG_SOURCES.items()})
     return [cols[c].alias(c) for c in WIDE_COLUMNS]
 
 
@@ -128,19 +124,15 @@ def key_filter(wide: DataFrame) -> DataFrame:
     return wide.where(F.col("code").isNotNull() & F.col("ngay").isNotNull())
 
 
-def relational_columns(fields_prefix: str = "") -> list[Column]:
-    """The thirteen strict relational columns from raw field columns."""
-
-    def f(name: str) -> Column:
-        return F.col(f"{fields_prefix}{name}")
-
+def relational_columns() -> list[Column]:
+    """The thirteen strict relational columns, read from the raw field columns."""
     cols = {
-        "ngay": flexible_date(f("Ngay")),
-        "code": f("code"),
-        "thay_doi_gia": change_amount(f("ThayDoi")),
-        "thay_doi_phan_tram": change_percent(f("ThayDoi")),
+        "ngay": flexible_date("Ngay"),
+        "code": F.col("code"),
+        "thay_doi_gia": change_amount("ThayDoi"),
+        "thay_doi_phan_tram": change_percent("ThayDoi"),
     }
-    cols.update({c: numeric_double(f(src)) for c, src in RELATIONAL_NUMBER_SOURCES.items()})
+    cols.update({c: numeric_double(src) for c, src in RELATIONAL_NUMBER_SOURCES.items()})
     return [cols[c].alias(c) for c in RELATIONAL_COLUMNS]
 
 
@@ -172,13 +164,10 @@ def validated(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         cond = F.col(c).isNull()
         bad_number = cond if bad_number is None else (bad_number | cond)
     bad_change = F.col("__change_form") & (F.col("thay_doi_gia").isNull() | F.col("thay_doi_phan_tram").isNull())
-    reason = (
-        F.when(F.col("malformed"), F.lit("malformed"))
-        .when(F.col("__missing"), F.lit("missing_field"))
-        .when(F.col("ngay").isNull(), F.lit("bad_date"))
-        .when(bad_number, F.lit("bad_number"))
-        .when(bad_change, F.lit("bad_change"))
-    )
+    checks = [F.col("malformed"), F.col("__missing"), F.col("ngay").isNull(), bad_number, bad_change]
+    reason = F.when(checks[0], F.lit(REJECT_REASONS[0]))
+    for check, name in zip(checks[1:], REJECT_REASONS[1:]):
+        reason = reason.when(check, F.lit(name))
     return typed.select(*MESSAGE_ID, *keep, *RELATIONAL_COLUMNS, reason.alias("reason"))
 
 
