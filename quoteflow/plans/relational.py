@@ -17,12 +17,11 @@ from quoteflow import reference_sql as r
 from quoteflow.functions import payload_text
 from quoteflow.operators.messages import distinct_messages, typed_relational, validated
 from quoteflow.schema import MESSAGE_ID, RELATIONAL_VALUE_COLUMNS
-from quoteflow.session import new_run_dir
+from quoteflow.session import materialize, new_run_dir
 from quoteflow.sinks.relational import RelationalTable
 from quoteflow.sources.tables import read_table
 
 ON_ERROR_MODES = ("fail", "reject")
-QUARANTINE_COLUMNS = [*MESSAGE_ID, "key_text", "payload", "reason"]
 
 
 def _topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,13 +91,16 @@ def load_relational_job(
         return
     if quarantine is None:
         raise ValueError("reject mode needs a quarantine table")
-    checked = topic.persist()
-    try:
-        accepted, rejected = load_relational(checked, on_error="reject")
-        table.append(accepted)
-        quarantine.append(rejected)
-    finally:
-        checked.unpersist()
+    # Validate once and store the slim result (key and payload only for refused
+    # messages), so the two appends do not parse the topic twice.
+    checked = validated(topic, keep=("key", "value"))
+    refused = F.col("reason").isNotNull()
+    slim = checked.select(
+        *[F.when(refused, F.col(c)).alias(c) if c in ("key", "value") else F.col(c) for c in checked.columns]
+    )
+    stored = materialize(slim)
+    table.append(distinct_messages(typed_relational(stored)))
+    quarantine.append(distinct_messages(_quarantine(stored)))
 
 
 def run_load_relational(spark: SparkSession, tables_dir: str) -> DataFrame:
