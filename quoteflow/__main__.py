@@ -1,7 +1,8 @@
 """Run a job from the command line.
 
-    spark-submit --py-files quoteflow.zip -m quoteflow list
-    spark-submit ... -m quoteflow run clean_quotes --tables s3a://bucket/tables --out s3a://bucket/out/clean
+    python -m quoteflow list
+    spark-submit --py-files quoteflow.zip quoteflow/__main__.py run clean_quotes \\
+        --tables s3a://bucket/tables --out s3a://bucket/out/clean
 
 ``run`` executes ``run_<job>(spark, tables)`` over a folder of the stored
 tables and writes the result to ``--out`` (Parquet unless ``--format`` says
