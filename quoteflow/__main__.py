@@ -1,8 +1,7 @@
 """Run a job from the command line.
 
     python -m quoteflow list
-    spark-submit --py-files quoteflow.zip quoteflow/__main__.py run clean_quotes \
-        --tables s3a://bucket/tables --out s3a://bucket/out/clean
+    spark-submit --py-files quoteflow.zip quoteflow/__main__.py run clean_quotes --tables T --out O
 
 ``run`` executes ``run_<job>(spark, tables)`` over a folder of the stored
 tables and writes the result to ``--out`` (Parquet unless ``--format`` says
