@@ -27,13 +27,17 @@ class RelationalTable:
         if (self.url is None) == (self.path is None):
             raise ValueError("give either a JDBC url and table, or a path")
 
+    def jdbc_properties(self) -> dict[str, str]:
+        """Writer properties: rows per insert batch and, if set, the cap on parallel connections."""
+        props = {"batchsize": str(self.batch_size), **self.properties}
+        if self.max_connections:
+            props["numPartitions"] = str(self.max_connections)
+        return props
+
     def append(self, rows: DataFrame) -> None:
         """Insert every row; nothing is merged with what the table holds."""
         if self.url is not None:
-            props = {"batchsize": str(self.batch_size), **self.properties}
-            if self.max_connections:
-                props["numPartitions"] = str(self.max_connections)
-            rows.write.jdbc(self.url, self.table, mode="append", properties=props)
+            rows.write.jdbc(self.url, self.table, mode="append", properties=self.jdbc_properties())
         else:
             rows.write.mode("append").parquet(self.path)
 

@@ -91,3 +91,13 @@ def test_replayed_batch_counts_once(spark, scratch_dir):
     write_batch_once(rows, f"{scratch_dir}/out", 0)  # the same batch replayed after a failure
     write_batch_once(rows.limit(1), f"{scratch_dir}/out", 1)
     assert sorted(r["n"] for r in read_batches(spark, f"{scratch_dir}/out").collect()) == [1, 1, 2]
+
+
+def test_connector_settings():
+    from quoteflow.streaming.targets import StreamTarget
+
+    target = StreamTarget.cassandra("markets", "daily_quotes")
+    assert target.format == "org.apache.spark.sql.cassandra"
+    assert dict(target.options) == {"keyspace": "markets", "table": "daily_quotes"}
+    table = RelationalTable(url="jdbc:postgresql://db/quotes", table="stock_prices", max_connections=4)
+    assert table.jdbc_properties() == {"batchsize": "10000", "numPartitions": "4"}
