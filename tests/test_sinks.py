@@ -18,6 +18,7 @@ from quoteflow.sources.tables import read_table
 
 
 def wide_row(code, day, price):
+    """A made-up wide row for the tests."""
     return (code, day, price, price, 0.0, 1, 1.0, 0, 0.0, price, price, price)
 
 

@@ -15,6 +15,7 @@ from quoteflow.streaming.targets import StreamTarget
 
 
 def quote(code, day, price):
+    """A made-up quote message for the tests."""
     return json.dumps(
         {
             "Ngay": day, "GiaDieuChinh": price, "GiaDongCua": price, "ThayDoi": "0(0.00 %)",
