@@ -1,4 +1,4 @@
-"""Building blocks of reference SQL (DuckDB dialect) that restate each job's result.
+"""Building blocks of DuckDB SQL that states what each job returns.
 
 Tests run a job on Spark and the matching ``*_SQL`` constant on DuckDB over
 the same Parquet tables, registered as views under their table names, and

@@ -118,7 +118,7 @@ def incremental_clean_job(topic: DataFrame, store, start_offsets: Mapping[int, i
 
 
 def _clean_quotes_sql() -> str:
-    from quoteflow import reference_sql as r
+    from quoteflow import duckdb_rules as r
 
     return f"""
 WITH {r.DECODED_MESSAGES},
@@ -133,13 +133,13 @@ QUALIFY row_number() OVER (PARTITION BY code, ngay ORDER BY "timestamp", "partit
 """
 
 
-# Reference SQL (DuckDB) for clean_quotes over the topic_messages table.
+# DuckDB SQL stating what clean_quotes over the topic_messages table returns.
 CLEAN_QUOTES_SQL = _clean_quotes_sql()
 
 
 _WIDE_VALUES = ", ".join(WIDE_VALUE_COLUMNS)
 
-# Reference SQL (DuckDB) for upsert_wide_store and wide_column_sink.
+# DuckDB SQL stating what upsert_wide_store and wide_column_sink return.
 UPSERT_WIDE_STORE_SQL = f"""
 WITH clean AS ({CLEAN_QUOTES_SQL})
 SELECT {", ".join(WIDE_COLUMNS)} FROM clean
@@ -148,7 +148,7 @@ SELECT DISTINCT {", ".join("w." + c for c in WIDE_COLUMNS)} FROM wide_store w
 WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.code = w.code AND c.ngay = w.ngay)
 """
 
-# Reference SQL (DuckDB) for wide_store_reconcile.
+# DuckDB SQL stating what wide_store_reconcile returns.
 WIDE_STORE_RECONCILE_SQL = f"""
 WITH clean AS ({CLEAN_QUOTES_SQL}),
 store AS (SELECT DISTINCT {", ".join(WIDE_COLUMNS)} FROM wide_store),
@@ -165,7 +165,7 @@ SELECT code, ngay,
 FROM j
 """
 
-# Reference SQL (DuckDB) for incremental_clean_quotes with every start offset at 0.
+# DuckDB SQL stating what incremental_clean_quotes with every start offset at 0 returns.
 INCREMENTAL_CLEAN_QUOTES_SQL = f"""
 WITH clean AS ({CLEAN_QUOTES_SQL})
 SELECT * FROM clean c

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow import reference_sql as r
+from quoteflow import duckdb_rules as r
 from quoteflow.functions import (
     change_amount,
     change_magnitude,
@@ -130,42 +130,42 @@ def run_keyed_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed_message(_history(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- expected results as DuckDB SQL--------------------------------------------------
 
-# Reference SQL for date_padded.
+# DuckDB SQL stating what date_padded returns.
 DATE_PADDED_SQL = f"SELECT code, line_no, {r.padded_date('Ngay')} AS ngay FROM history_rows"
 
-# Reference SQL for date_flexible.
+# DuckDB SQL stating what date_flexible returns.
 DATE_FLEXIBLE_SQL = f"""
 SELECT code, line_no, ngay, ngay IS NULL AS reject
 FROM (SELECT code, line_no, {r.flexible_date('Ngay')} AS ngay FROM history_rows)
 """
 
-# Reference SQL for double_lenient.
+# DuckDB SQL stating what double_lenient returns.
 DOUBLE_LENIENT_SQL = (
     "SELECT code, line_no, "
     + ", ".join(f"{r.num(src)} AS {c}" for c, src in WIDE_DOUBLE_SOURCES.items())
     + " FROM history_rows"
 )
 
-# Reference SQL for long_lenient.
+# DuckDB SQL stating what long_lenient returns.
 LONG_LENIENT_SQL = (
     "SELECT code, line_no, "
     + ", ".join(f"{r.long(src)} AS {c}" for c, src in WIDE_LONG_SOURCES.items())
     + " FROM history_rows"
 )
 
-# Reference SQL for double_strict.
+# DuckDB SQL stating what double_strict returns.
 DOUBLE_STRICT_SQL = f"""
 SELECT *, {" OR ".join(f"{c} IS NULL" for c in RELATIONAL_NUMBER_SOURCES)} AS reject
 FROM (SELECT code, line_no, {", ".join(f"{r.num(src)} AS {c}" for c, src in RELATIONAL_NUMBER_SOURCES.items())}
       FROM history_rows)
 """
 
-# Reference SQL for change_magnitude.
+# DuckDB SQL stating what change_magnitude returns.
 CHANGE_MAGNITUDE_SQL = f"SELECT code, line_no, {r.magnitude('ThayDoi')} AS thaydoi FROM history_rows"
 
-# Reference SQL for change_parts.
+# DuckDB SQL stating what change_parts returns.
 CHANGE_PARTS_SQL = f"""
 SELECT code, line_no, thay_doi_gia, thay_doi_phan_tram,
        ThayDoi IS NULL OR (coalesce({r.change_matches('ThayDoi')}, false)
@@ -174,12 +174,12 @@ FROM (SELECT code, line_no, ThayDoi, {r.change_part('ThayDoi', 1)} AS thay_doi_g
              {r.change_part('ThayDoi', 2)} AS thay_doi_phan_tram FROM history_rows)
 """
 
-# Reference SQL for encode_json: the JSON object of the twelve fields as strings.
+# DuckDB SQL stating what encode_json: the JSON object of the twelve fields as strings returns.
 ENCODE_JSON_SQL = (
     "SELECT code, line_no, CAST(json_object("
     + ", ".join(f"'{n}', coalesce({n}, '')" for n in MESSAGE_FIELDS)
     + ") AS VARCHAR) AS value FROM history_rows"
 )
 
-# Reference SQL for keyed_message.
+# DuckDB SQL stating what keyed_message returns.
 KEYED_MESSAGE_SQL = "SELECT code, line_no, coalesce(Ngay, '') AS key FROM history_rows"

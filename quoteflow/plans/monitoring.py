@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow import reference_sql as r
+from quoteflow import duckdb_rules as r
 from quoteflow.functions import flexible_date
 from quoteflow.operators.messages import key_filter, typed_wide
 from quoteflow.sources.tables import read_table
@@ -47,7 +47,7 @@ def run_symbol_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for symbol_freshness.
+# DuckDB SQL stating what symbol_freshness returns.
 SYMBOL_FRESHNESS_SQL = f"""
 WITH {r.DECODED_MESSAGES},
 typed AS (SELECT {r.wide_select()} FROM decoded),

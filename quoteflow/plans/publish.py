@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow import reference_sql as r
+from quoteflow import duckdb_rules as r
 from quoteflow.operators.messages import key_filter, wide_columns
 from quoteflow.operators.ordering import keep_first
 from quoteflow.plans.history_fields import message_key, message_value
@@ -85,14 +85,14 @@ def daily_run(spark: SparkSession, run: RefreshRun, history_root: str, topic, wi
     return failures
 
 
-# Reference SQL (DuckDB) for publish_history and topic_sink.
+# DuckDB SQL stating what publish_history and topic_sink return.
 PUBLISH_HISTORY_SQL = (
     "SELECT encode(coalesce(Ngay, '')) AS key, encode(CAST(json_object("
     + ", ".join(f"'{n}', coalesce({n}, '')" for n in MESSAGE_FIELDS)
     + ") AS VARCHAR)) AS value FROM history_rows"
 )
 
-# Reference SQL (DuckDB) for refresh_publish_load.
+# DuckDB SQL stating what refresh_publish_load returns.
 REFRESH_PUBLISH_LOAD_SQL = f"""
 WITH refreshed AS ({REFRESH_HISTORY_SQL}),
 published AS (

@@ -16,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow import reference_sql as r
+from quoteflow import duckdb_rules as r
 from quoteflow.functions import flexible_date, numeric_double
 from quoteflow.operators.history import (
     dedup_keep_first,
@@ -255,7 +255,7 @@ def run_date_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return date_text_variants(RefreshRun.from_tables(spark, tables_dir).merged)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- expected results as DuckDB SQL--------------------------------------------------
 
 _FETCH_PAGES = f"""
 tries AS (
@@ -345,24 +345,24 @@ merged AS (
   FROM kept_rows k JOIN offsets o USING (code, page)
 )"""
 
-# Reference SQL for fetch_pages.
+# DuckDB SQL stating what fetch_pages returns.
 FETCH_PAGES_SQL = f"WITH {_FETCH_PAGES} SELECT * FROM fetched_pages"
 
-# Reference SQL for page_filter.
+# DuckDB SQL stating what page_filter returns.
 PAGE_FILTER_SQL = f"WITH {_PAGE_FILTER} SELECT code, page, usable, n_rows FROM filtered_pages"
 
-# Reference SQL for page_rows.
+# DuckDB SQL stating what page_rows returns.
 PAGE_ROWS_SQL = f"WITH {_ELEMENTS} SELECT code, page, pos, {r.RAW_LIST} FROM element_fields"
 
-# Reference SQL for tag_symbol.
+# DuckDB SQL stating what tag_symbol returns.
 TAG_SYMBOL_SQL = f"""WITH {_ELEMENTS}
 SELECT code, page, pos, feed_code, coalesce(feed_code <> code, false) AS replaced FROM element_fields
 """
 
-# Reference SQL for page_prefix.
+# DuckDB SQL stating what page_prefix returns.
 PAGE_PREFIX_SQL = f"WITH {_KEPT} SELECT code, page, n_rows FROM kept"
 
-# Reference SQL for union_pages.
+# DuckDB SQL stating what union_pages returns.
 UNION_PAGES_SQL = f"""WITH {_KEPT}
 SELECT code, page, pos, {r.RAW_LIST},
        CASE WHEN json_type(element) = 'OBJECT' THEN
@@ -373,7 +373,7 @@ SELECT code, page, pos, {r.RAW_LIST},
 FROM kept_rows
 """
 
-# Reference SQL for page_new_fields.
+# DuckDB SQL stating what page_new_fields returns.
 PAGE_NEW_FIELDS_SQL = f"""WITH {_ELEMENTS},
 names AS (
   SELECT DISTINCT code, page, pos, unnest(json_keys(element)) AS field
@@ -384,15 +384,15 @@ FROM names WHERE field NOT IN ({", ".join(f"'{n}'" for n in MESSAGE_FIELDS)})
 GROUP BY field
 """
 
-# Reference SQL for union_history.
+# DuckDB SQL stating what union_history returns.
 UNION_HISTORY_SQL = f"WITH {_KEPT} SELECT * FROM merged"
 
-# Reference SQL for dedup_keep_first.
+# DuckDB SQL stating what dedup_keep_first returns.
 DEDUP_KEEP_FIRST_SQL = f"""WITH {_KEPT}
 SELECT * FROM merged QUALIFY row_number() OVER (PARTITION BY code, Ngay ORDER BY src, ord) = 1
 """
 
-# Reference SQL for refresh_history.
+# DuckDB SQL stating what refresh_history returns.
 REFRESH_HISTORY_SQL = f"""WITH {_KEPT},
 touched AS (SELECT DISTINCT code FROM kept),
 survivors AS (
@@ -405,13 +405,13 @@ UNION ALL
 SELECT code, line_no, {r.RAW_LIST} FROM history_rows WHERE code NOT IN (SELECT code FROM touched)
 """
 
-# Reference SQL for fetch_failures.
+# DuckDB SQL stating what fetch_failures returns.
 FETCH_FAILURES_SQL = f"""WITH {_KEPT}
 SELECT code, page, last_error, CAST(page - 1 AS INTEGER) AS kept_pages
 FROM steps WHERE run_before AND no_gap AND NOT ok
 """
 
-# Reference SQL for history_revisions.
+# DuckDB SQL stating what history_revisions returns.
 HISTORY_REVISIONS_SQL = f"""WITH {_KEPT},
 s AS (
   SELECT code, Ngay AS ngay_text, GiaDieuChinh AS stored FROM history_rows WHERE Ngay IS NOT NULL
@@ -427,7 +427,7 @@ WHERE CASE WHEN {r.num('stored')} IS NOT NULL AND {r.num('fetched')} IS NOT NULL
            ELSE stored IS DISTINCT FROM fetched END
 """
 
-# Reference SQL for date_text_variants.
+# DuckDB SQL stating what date_text_variants returns.
 DATE_TEXT_VARIANTS_SQL = f"""WITH {_KEPT},
 dated AS (SELECT code, Ngay AS date_text, {r.flexible_date('Ngay')} AS trading_date FROM merged)
 SELECT code, trading_date AS ngay, count(DISTINCT date_text) AS n_texts, count(*) AS n_rows

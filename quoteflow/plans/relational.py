@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteflow import reference_sql as r
+from quoteflow import duckdb_rules as r
 from quoteflow.functions import payload_text
 from quoteflow.operators.messages import distinct_messages, typed_relational, validated
 from quoteflow.schema import MESSAGE_ID, RELATIONAL_VALUE_COLUMNS
@@ -143,7 +143,7 @@ def run_jdbc_append_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.read(spark)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- expected results as DuckDB SQL--------------------------------------------------
 
 _CHECKED = f"""
 WITH {r.DECODED_MESSAGES},
@@ -151,26 +151,26 @@ checked AS (
   SELECT *, {r.strict_reason()} AS reason FROM decoded
 )"""
 
-# Reference SQL for validate_strict.
+# DuckDB SQL stating what validate_strict returns.
 VALIDATE_STRICT_SQL = f"""{_CHECKED}
 SELECT "partition", "offset", reason IS NULL AS accepted, reason FROM checked
 """
 
-# Reference SQL for load_relational, typed_relational and jdbc_append_sink.
+# DuckDB SQL stating what load_relational, typed_relational and jdbc_append_sink return.
 LOAD_RELATIONAL_SQL = f"""{_CHECKED}
 SELECT "partition", "offset",
        {r.relational_select()}
 FROM checked WHERE reason IS NULL
 """
 
-# Reference SQL for quarantine_messages.
+# DuckDB SQL stating what quarantine_messages returns.
 QUARANTINE_MESSAGES_SQL = f"""{_CHECKED}
 SELECT "partition", "offset", CASE WHEN key IS NOT NULL THEN decode(key) END AS key_text,
        t AS payload, reason
 FROM checked WHERE reason IS NOT NULL
 """
 
-# Reference SQL for relational_replay_duplicates.
+# DuckDB SQL stating what relational_replay_duplicates returns.
 RELATIONAL_REPLAY_DUPLICATES_SQL = f"""
 WITH rel AS ({LOAD_RELATIONAL_SQL})
 SELECT code, ngay, count(*) AS n_rows,

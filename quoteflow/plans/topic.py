@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quoteflow import reference_sql as r
+from quoteflow import duckdb_rules as r
 from quoteflow.functions import padded_date, payload_text
 from quoteflow.operators.messages import distinct_messages, key_filter, typed_wide, with_payload
 from quoteflow.operators.ordering import keep_first
@@ -176,9 +176,9 @@ def run_dedup_state_size_estimate(spark: SparkSession, tables_dir: str) -> DataF
     return dedup_state_size_estimate(_topic(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------------
+# --- expected results as DuckDB SQL--------------------------------------------------
 
-# Reference SQL for payload_text and topic_replay.
+# DuckDB SQL stating what payload_text and topic_replay return.
 PAYLOAD_TEXT_SQL = """
 SELECT DISTINCT "partition", "offset",
        CASE WHEN key IS NOT NULL THEN decode(key) END AS key_text,
@@ -186,7 +186,7 @@ SELECT DISTINCT "partition", "offset",
 FROM topic_messages
 """
 
-# Reference SQL for decode_json.
+# DuckDB SQL stating what decode_json returns.
 DECODE_JSON_SQL = f"""
 WITH {r.DECODED_MESSAGES}
 SELECT DISTINCT "partition", "offset", {", ".join(MESSAGE_FIELDS)}, malformed FROM decoded
@@ -200,18 +200,18 @@ typed AS (
   FROM decoded
 )"""
 
-# Reference SQL for typed_wide.
+# DuckDB SQL stating what typed_wide returns.
 TYPED_WIDE_SQL = f"""{_TYPED}
 SELECT "partition", "offset", {", ".join(WIDE_COLUMNS)} FROM typed
 """
 
-# Reference SQL for key_filter.
+# DuckDB SQL stating what key_filter returns.
 KEY_FILTER_SQL = f"""{_TYPED}
 SELECT "partition", "offset", {", ".join(WIDE_COLUMNS)} FROM typed
 WHERE code IS NOT NULL AND ngay IS NOT NULL
 """
 
-# Reference SQL for message_field_drift.
+# DuckDB SQL stating what message_field_drift returns.
 MESSAGE_FIELD_DRIFT_SQL = f"""
 WITH d AS (
   SELECT DISTINCT "partition", "offset", decode(value) AS t FROM topic_messages WHERE value IS NOT NULL
@@ -233,7 +233,7 @@ SELECT field, n_messages, "partition" AS example_partition, "offset" AS example_
 ) WHERE rn = 1
 """
 
-# Reference SQL for replay_counts.
+# DuckDB SQL stating what replay_counts returns.
 REPLAY_COUNTS_SQL = f"""
 WITH {r.DECODED_MESSAGES}
 SELECT code, count(*) AS n_messages, count(DISTINCT value) AS n_payloads,
@@ -241,7 +241,7 @@ SELECT code, count(*) AS n_messages, count(DISTINCT value) AS n_payloads,
 FROM decoded WHERE NOT malformed GROUP BY code
 """
 
-# Reference SQL for conflicting_duplicates.
+# DuckDB SQL stating what conflicting_duplicates returns.
 CONFLICTING_DUPLICATES_SQL = f"""{_TYPED}
 SELECT code, ngay, count(*) AS n_messages,
        count(DISTINCT struct_pack({", ".join(f"{c} := {c}" for c in WIDE_VALUE_COLUMNS)})) AS n_versions
@@ -250,7 +250,7 @@ GROUP BY code, ngay
 HAVING count(DISTINCT struct_pack({", ".join(f"{c} := {c}" for c in WIDE_VALUE_COLUMNS)})) >= 2
 """
 
-# Reference SQL for late_arrivals.
+# DuckDB SQL stating what late_arrivals returns.
 LATE_ARRIVALS_SQL = f"""{_TYPED},
 firsts AS (
   SELECT * FROM typed WHERE code IS NOT NULL AND ngay IS NOT NULL
@@ -266,7 +266,7 @@ SELECT code, ngay, "partition", "offset", CAST(date_diff('day', ngay, latest_bef
 FROM seen WHERE latest_before > ngay
 """
 
-# Reference SQL for topic_stream_source: every message once, unchanged.
+# DuckDB SQL stating what topic_stream_source: every message once, unchanged returns.
 TOPIC_MESSAGES_SQL = """
 SELECT DISTINCT "partition", "offset", key, value, topic, "timestamp" FROM topic_messages
 """

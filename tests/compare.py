@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with reference SQL run on DuckDB."""
+"""Order-insensitive comparison of a Spark result with DuckDB SQL stating the expected rows."""
 
 from __future__ import annotations
 

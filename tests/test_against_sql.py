@@ -1,4 +1,4 @@
-"""Every job with reference SQL gives the same rows as that SQL on DuckDB."""
+"""Every job that has DuckDB SQL stating its result gives the same rows as that SQL."""
 
 from __future__ import annotations
 
