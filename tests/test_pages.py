@@ -119,3 +119,23 @@ def test_fetched_field_drift_is_kept_in_extra(spark):
 
     extra = run.kept_elements.select(element_extra(F.col("element")).alias("x")).collect()[0]["x"]
     assert extra == {"ThayDoiPhanTram": "0.1"}
+
+
+def test_date_text_variants_and_revisions(spark):
+    from quoteflow.plans.refresh import date_text_variants, history_revisions
+
+    log = Log().add("AAA", 1, [body([quote("5/1/2024", "11"), quote("06/01/2024", "12.0"), quote("07/01/2024", "x")])])
+    history = [
+        ("AAA", 1, "05/01/2024", "10", None, None, None, None, None, None, None, None, None),
+        ("AAA", 2, "06/01/2024", "12", None, None, None, None, None, None, None, None, None),
+        ("AAA", 3, "07/01/2024", "y", None, None, None, None, None, None, None, None, None),
+    ]
+    run = run_for(spark, log, history=history)
+    variants = [(r["code"], str(r["ngay"]), r["n_texts"], r["n_rows"]) for r in date_text_variants(run.merged).collect()]
+    assert variants == [("AAA", "2024-01-05", 2, 2)]
+    revisions = sorted(
+        (r["ngay_text"], r["stored"], r["fetched"])
+        for r in history_revisions(run.history, run.kept_rows.drop("rows_before")).collect()
+    )
+    # 12 and 12.0 are the same price; x and y are unreadable and differ as text.
+    assert revisions == [("07/01/2024", "y", "x")]
