@@ -41,7 +41,9 @@ def upsert_wide_store(store: DataFrame, topic: DataFrame) -> DataFrame:
 
 
 def run_upsert_wide_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return upsert_wide_store(read_table(spark, tables_dir, "wide_store"), read_table(spark, tables_dir, "topic_messages"))
+    """The wide store's state after upserting the clean rows."""
+    store = read_table(spark, tables_dir, "wide_store")
+    return upsert_wide_store(store, read_table(spark, tables_dir, "topic_messages"))
 
 
 def run_wide_column_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +81,9 @@ def wide_store_reconcile(store: DataFrame, topic: DataFrame) -> DataFrame:
 
 
 def run_wide_store_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return wide_store_reconcile(read_table(spark, tables_dir, "wide_store"), read_table(spark, tables_dir, "topic_messages"))
+    """Per key: only in store, only in topic, same or differs (and how many columns)."""
+    store = read_table(spark, tables_dir, "wide_store")
+    return wide_store_reconcile(store, read_table(spark, tables_dir, "topic_messages"))
 
 
 def incremental_clean_quotes(

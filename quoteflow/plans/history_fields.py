@@ -95,38 +95,47 @@ def keyed_message(history: DataFrame) -> DataFrame:
 
 
 def run_date_padded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zero-padded day-first trading date of each history line."""
     return date_padded(_history(spark, tables_dir))
 
 
 def run_date_flexible(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day-first trading date of each history line, padding optional, and whether strict loading refuses it."""
     return date_flexible(_history(spark, tables_dir))
 
 
 def run_double_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The seven prices and values of each history line as doubles."""
     return double_lenient(_history(spark, tables_dir))
 
 
 def run_long_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two volumes of each history line as 64-bit integers, fraction dropped."""
     return long_lenient(_history(spark, tables_dir))
 
 
 def run_double_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nine numbers of each history line as doubles, and whether strict loading refuses the line."""
     return double_strict(_history(spark, tables_dir))
 
 
 def run_change_magnitude(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unsigned size of the daily change of each history line."""
     return change_magnitude_rows(_history(spark, tables_dir))
 
 
 def run_change_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The signed amount and percent of the daily change of each history line."""
     return change_parts_rows(_history(spark, tables_dir))
 
 
 def run_encode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The JSON message value each history line is published with."""
     return encode_json(_history(spark, tables_dir))
 
 
 def run_keyed_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message key (the raw date text) each history line is published with."""
     return keyed_message(_history(spark, tables_dir))
 
 

@@ -39,6 +39,7 @@ def symbol_freshness(tickers: DataFrame, history: DataFrame, topic: DataFrame, s
 
 
 def run_symbol_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, the latest date in history, topic and store, and the store's lag."""
     return symbol_freshness(
         read_table(spark, tables_dir, "tickers"),
         read_table(spark, tables_dir, "history_rows"),

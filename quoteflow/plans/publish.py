@@ -37,11 +37,12 @@ def publish_messages(history: DataFrame) -> DataFrame:
 
 
 def run_publish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One keyed JSON message per history line."""
     return publish_messages(read_table(spark, tables_dir, "history_rows")).select("key", "value")
 
 
 def run_topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the stored history to a fresh recorded topic and read the topic back."""
+    """Publish the history to a fresh recorded topic and read it back."""
     topic = RecordedTopic(new_run_dir(spark, "topic"))
     topic.append(publish_messages(read_table(spark, tables_dir, "history_rows")), PUBLISH_SEQUENCE)
     return topic.read(spark).select("key", "value")

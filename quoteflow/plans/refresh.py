@@ -152,19 +152,23 @@ def refresh_history_files(
 
 
 def run_fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested page: attempts, success, body, last error."""
     return RefreshRun.from_tables(spark, tables_dir).pages
 
 
 def run_page_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fetched page: usable or not, and its row count."""
     return RefreshRun.from_tables(spark, tables_dir).filtered
 
 
 def run_page_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per feed row of every usable page, tagged with the requested symbol."""
     run = RefreshRun.from_tables(spark, tables_dir)
     return element_fields(run.elements, ["code", "page", "pos"]).drop("feed_code")
 
 
 def run_tag_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where a feed row's own symbol differs from the requested one."""
     run = RefreshRun.from_tables(spark, tables_dir)
     rows = element_fields(run.elements, ["code", "page", "pos"])
     replaced = F.col("feed_code").isNotNull() & (F.col("feed_code") != F.col("code"))
@@ -172,10 +176,12 @@ def run_tag_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_page_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages each symbol keeps."""
     return RefreshRun.from_tables(spark, tables_dir).kept.select("code", "page", "n_rows")
 
 
 def run_union_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of kept pages, unknown members kept aside in a map."""
     run = RefreshRun.from_tables(spark, tables_dir)
     with_extra = run.kept_elements.withColumn("extra", element_extra(F.col("element")))
     return element_fields(with_extra, ["code", "page", "pos", "extra"]).select(
@@ -193,22 +199,27 @@ def page_new_fields(elements: DataFrame) -> DataFrame:
 
 
 def run_page_new_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Member names in feed rows that the quote schema does not have."""
     return page_new_fields(RefreshRun.from_tables(spark, tables_dir).elements)
 
 
 def run_union_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rows then fetched rows of every symbol, in merge order."""
     return RefreshRun.from_tables(spark, tables_dir).merged
 
 
 def run_dedup_keep_first(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first merged row per symbol and raw date text."""
     return dedup_keep_first(RefreshRun.from_tables(spark, tables_dir).merged)
 
 
 def run_refresh_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The new history of every symbol."""
     return RefreshRun.from_tables(spark, tables_dir).refreshed()
 
 
 def run_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols cut short by a page that failed all attempts."""
     return RefreshRun.from_tables(spark, tables_dir).failures()
 
 
@@ -234,6 +245,7 @@ def history_revisions(history: DataFrame, kept_rows: DataFrame) -> DataFrame:
 
 
 def run_history_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates where the feed now serves another adjusted price than stored."""
     run = RefreshRun.from_tables(spark, tables_dir)
     return history_revisions(run.history, run.kept_rows.drop("rows_before"))
 
@@ -252,6 +264,7 @@ def date_text_variants(merged: DataFrame) -> DataFrame:
 
 
 def run_date_text_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates written in more than one text within a symbol's merged rows."""
     return date_text_variants(RefreshRun.from_tables(spark, tables_dir).merged)
 
 

@@ -37,6 +37,7 @@ def validate_strict(topic: DataFrame) -> DataFrame:
 
 
 def run_validate_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per message, accepted or the first reason it is refused."""
     return validate_strict(_topic(spark, tables_dir))
 
 
@@ -104,12 +105,13 @@ def load_relational_job(
 
 
 def run_load_relational(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted relational rows of the whole topic (rejected messages go to quarantine)."""
+    """Accepted relational rows of the whole topic (refused messages go to quarantine)."""
     accepted, _ = load_relational(_topic(spark, tables_dir), on_error="reject")
     return accepted
 
 
 def run_typed_relational(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict relational rows of the accepted messages."""
     return distinct_messages(typed_relational(validated(_topic(spark, tables_dir))))
 
 
@@ -120,6 +122,7 @@ def quarantine_messages(topic: DataFrame) -> DataFrame:
 
 
 def run_quarantine_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused messages with key, payload and reason."""
     return quarantine_messages(_topic(spark, tables_dir))
 
 
@@ -133,6 +136,7 @@ def relational_replay_duplicates(relational_rows: DataFrame) -> DataFrame:
 
 
 def run_relational_replay_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(symbol, date) groups the relational table holds more than once."""
     return relational_replay_duplicates(run_load_relational(spark, tables_dir))
 
 

@@ -40,6 +40,7 @@ def _drain(query) -> None:
 
 
 def run_clean_quotes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the wide cleaning as a checkpointed stream until the topic is drained."""
     run = new_run_dir(spark, "clean-quotes-stream")
     target = StreamTarget.folder(f"{run}/wide")
     rows = wide.clean_quotes_stream(
@@ -50,10 +51,12 @@ def run_clean_quotes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First row per symbol and date over the stream of keyed wide rows."""
     return run_clean_quotes_stream(spark, tables_dir)
 
 
 def run_stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same with a publish-time watermark so state can expire."""
     run = new_run_dir(spark, "dedup-watermark")
     target = StreamTarget.folder(f"{run}/wide")
     rows = wide.dedup_within_watermark(recorded_topic_stream(spark, tables_dir))
@@ -62,24 +65,30 @@ def run_stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_topic_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic message landed once by a stream."""
     run = new_run_dir(spark, "topic-landing")
-    _drain(topic_streaming.start_topic_landing(recorded_topic_stream(spark, tables_dir), f"{run}/landed", f"{run}/checkpoint", True))
+    messages = recorded_topic_stream(spark, tables_dir)
+    _drain(topic_streaming.start_topic_landing(messages, f"{run}/landed", f"{run}/checkpoint", True))
     return read_batches(spark, f"{run}/landed").select("partition", "offset", "key", "value", "topic", "timestamp")
 
 
 def run_load_relational_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The relational load as a stream, refusals to quarantine."""
     run = new_run_dir(spark, "relational-stream")
     table = RelationalTable(path=f"{run}/relational")
     quarantine = RelationalTable(path=f"{run}/quarantine")
-    _drain(rel_stream.start_load_relational_stream(recorded_topic_stream(spark, tables_dir), table, quarantine, f"{run}/checkpoint", True))
+    messages = recorded_topic_stream(spark, tables_dir)
+    _drain(rel_stream.start_load_relational_stream(messages, table, quarantine, f"{run}/checkpoint", True))
     return table.read(spark)
 
 
 def run_stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One read of the topic feeding both stores; rows per symbol in each."""
     run = new_run_dir(spark, "fanout")
     store = ParquetWideStore(f"{run}/wide")
     table = RelationalTable(path=f"{run}/relational")
     quarantine = RelationalTable(path=f"{run}/quarantine")
-    _drain(rel_stream.start_fanout_stream(recorded_topic_stream(spark, tables_dir), store, table, quarantine, f"{run}/checkpoint", True))
+    messages = recorded_topic_stream(spark, tables_dir)
+    _drain(rel_stream.start_fanout_stream(messages, store, table, quarantine, f"{run}/checkpoint", True))
     return rel_stream.fanout_summary(store.read(spark), table.read(spark))
 

@@ -36,11 +36,12 @@ def payload_texts(topic: DataFrame) -> DataFrame:
 
 
 def run_payload_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message's key and value bytes decoded as UTF-8 text."""
     return payload_texts(_topic(spark, tables_dir))
 
 
 def run_topic_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the whole recorded topic from its start, as text."""
+    """Replay the whole recorded topic from its start, key and value as text."""
     return payload_texts(read_topic(spark, path=table_path(tables_dir, "topic_messages")))
 
 
@@ -51,6 +52,7 @@ def decode_json(topic: DataFrame) -> DataFrame:
 
 
 def run_decode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twelve payload fields as text, and whether the payload is one JSON object."""
     return decode_json(_topic(spark, tables_dir))
 
 
@@ -60,6 +62,7 @@ def typed_wide_rows(topic: DataFrame) -> DataFrame:
 
 
 def run_typed_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lenient wide typing of every message; bad values become NULL."""
     return typed_wide_rows(_topic(spark, tables_dir))
 
 
@@ -69,6 +72,7 @@ def keyed_wide_rows(topic: DataFrame) -> DataFrame:
 
 
 def run_key_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed wide rows that have a symbol and a trading date."""
     return keyed_wide_rows(_topic(spark, tables_dir))
 
 
@@ -93,6 +97,7 @@ def message_field_drift(topic: DataFrame) -> DataFrame:
 
 
 def run_message_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload member names the schema does not expect, with counts and an example."""
     return message_field_drift(_topic(spark, tables_dir))
 
 
@@ -112,6 +117,7 @@ def replay_counts(topic: DataFrame) -> DataFrame:
 
 
 def run_replay_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: messages, distinct payloads, distinct dates (how much is resend)."""
     return replay_counts(_topic(spark, tables_dir))
 
 
@@ -126,6 +132,7 @@ def conflicting_duplicates(topic: DataFrame) -> DataFrame:
 
 
 def run_conflicting_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys whose messages disagree in value."""
     return conflicting_duplicates(_topic(spark, tables_dir))
 
 
@@ -156,6 +163,7 @@ def late_arrivals(topic: DataFrame) -> DataFrame:
 
 
 def run_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys first seen after a later date of their symbol, with the lag in days."""
     return late_arrivals(_topic(spark, tables_dir))
 
 
@@ -173,6 +181,7 @@ def dedup_state_size_estimate(topic: DataFrame, relative_error: float = 0.01) ->
 
 
 def run_dedup_state_size_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, an estimate of the keys the stream dedup keeps."""
     return dedup_state_size_estimate(_topic(spark, tables_dir))
 
 
