@@ -87,3 +87,19 @@ ODD = [c for c in CASES if c[0] in {
 def test_odd_tables(spark, odd_tables, odd_duck, job, sql):
     """Tables with nulls, repeated rows and repeated keys."""
     assert_same_rows(job(spark, odd_tables), odd_duck, sql)
+
+
+MEDIUM = [c for c in CASES if c[0] in {
+    clean.run_clean_quotes,
+    relational.run_load_relational,
+    refresh.run_refresh_history,
+    publish.run_refresh_publish_load,
+}]
+
+
+@pytest.mark.parametrize("job,sql", MEDIUM, ids=[c[0].__name__.removeprefix("run_") for c in MEDIUM])
+def test_medium_tables(spark, data_root, job, sql):
+    from tests.compare import duck_connection
+
+    tables = f"{data_root}/sf0.01"
+    assert_same_rows(job(spark, tables), duck_connection(tables), sql)
