@@ -17,7 +17,7 @@ from quoteflow.sources.topic import topic_stream
 from quoteflow.streaming import relational as rel_stream
 from quoteflow.streaming import topic as topic_streaming
 from quoteflow.streaming import wide
-from quoteflow.streaming.targets import StreamTarget, read_batches
+from quoteflow.streaming.targets import StreamTarget, drain, read_batches
 
 
 def recorded_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,12 +33,6 @@ def recorded_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_stream(spark, folder=tables_dir, file_glob="topic_messages.parquet")
 
 
-def _drain(query) -> None:
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def run_clean_quotes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the wide cleaning as a checkpointed stream until the topic is drained."""
     run = new_run_dir(spark, "clean-quotes-stream")
@@ -46,7 +40,7 @@ def run_clean_quotes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = wide.clean_quotes_stream(
         recorded_topic_stream(spark, tables_dir), parse_partitions=spark.sparkContext.defaultParallelism
     )
-    _drain(wide.start(rows, target, f"{run}/checkpoint", True))
+    drain(wide.start(rows, target, f"{run}/checkpoint", True))
     return spark.read.parquet(target.path)
 
 
@@ -60,7 +54,7 @@ def run_stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFram
     run = new_run_dir(spark, "dedup-watermark")
     target = StreamTarget.folder(f"{run}/wide")
     rows = wide.dedup_within_watermark(recorded_topic_stream(spark, tables_dir))
-    _drain(wide.start(rows, target, f"{run}/checkpoint", True))
+    drain(wide.start(rows, target, f"{run}/checkpoint", True))
     return spark.read.parquet(target.path)
 
 
@@ -68,7 +62,7 @@ def run_topic_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic message landed once by a stream."""
     run = new_run_dir(spark, "topic-landing")
     messages = recorded_topic_stream(spark, tables_dir)
-    _drain(topic_streaming.start_topic_landing(messages, f"{run}/landed", f"{run}/checkpoint", True))
+    drain(topic_streaming.start_topic_landing(messages, f"{run}/landed", f"{run}/checkpoint", True))
     return read_batches(spark, f"{run}/landed").select("partition", "offset", "key", "value", "topic", "timestamp")
 
 
@@ -78,7 +72,7 @@ def run_load_relational_stream(spark: SparkSession, tables_dir: str) -> DataFram
     table = RelationalTable(path=f"{run}/relational")
     quarantine = RelationalTable(path=f"{run}/quarantine")
     messages = recorded_topic_stream(spark, tables_dir)
-    _drain(rel_stream.start_load_relational_stream(messages, table, quarantine, f"{run}/checkpoint", True))
+    drain(rel_stream.start_load_relational_stream(messages, table, quarantine, f"{run}/checkpoint", True))
     return table.read(spark)
 
 
@@ -89,6 +83,6 @@ def run_stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = RelationalTable(path=f"{run}/relational")
     quarantine = RelationalTable(path=f"{run}/quarantine")
     messages = recorded_topic_stream(spark, tables_dir)
-    _drain(rel_stream.start_fanout_stream(messages, store, table, quarantine, f"{run}/checkpoint", True))
+    drain(rel_stream.start_fanout_stream(messages, store, table, quarantine, f"{run}/checkpoint", True))
     return rel_stream.fanout_summary(store.read(spark), table.read(spark))
 

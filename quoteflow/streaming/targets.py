@@ -59,3 +59,10 @@ def read_batches(spark: SparkSession, root: str, format: str = "parquet") -> Dat
     if not chosen:
         raise FileNotFoundError(f"no completed batch under {root}")
     return spark.read.format(format).load(chosen).drop("batch", "attempt")
+
+
+def drain(query) -> None:
+    """Wait for a bounded (``availableNow``) query to finish; raise its failure if it failed."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
