@@ -1,4 +1,4 @@
-"""How current each stage of the daily chain is, per listed symbol.
+"""Monitoring the daily chain: how current each stage is, and what was not published.
 
 For every ticker: the latest trading date in its stored history, among the
 topic's clean messages, and in the wide store, and how many days the store
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quoteflow import duckdb_rules as r
 from quoteflow.functions import flexible_date
-from quoteflow.operators.messages import key_filter, typed_wide
+from quoteflow.operators.messages import key_filter, typed_wide, with_payload
 from quoteflow.sources.tables import read_table
 
 
@@ -48,6 +48,42 @@ def run_symbol_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unpublished_history(history: DataFrame, topic: DataFrame) -> DataFrame:
+    """History lines whose (symbol, date text) no decodable topic message carries.
+
+    A publish resends every line, so such lines point at a publish run that
+    failed or has not run since the history was refreshed. Keys compare as
+    exact text; lines without a date are left out.
+    """
+    published = (
+        with_payload(topic, ["partition", "offset"])
+        .where(~F.col("malformed") & F.col("code").isNotNull() & F.col("Ngay").isNotNull())
+        .select("code", "Ngay")
+        .distinct()
+    )
+    lines = history.where(F.col("Ngay").isNotNull()).select("code", "line_no", "Ngay")
+    return lines.join(published, ["code", "Ngay"], "left_anti").select("code", "line_no", "Ngay")
+
+
+def run_unpublished_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History lines whose symbol and date text no topic message carries."""
+    return unpublished_history(
+        read_table(spark, tables_dir, "history_rows"), read_table(spark, tables_dir, "topic_messages")
+    )
+
+
+# DuckDB SQL stating what unpublished_history returns.
+UNPUBLISHED_HISTORY_SQL = f"""
+WITH {r.DECODED_MESSAGES},
+published AS (
+  SELECT DISTINCT code, Ngay FROM decoded WHERE NOT malformed AND code IS NOT NULL AND Ngay IS NOT NULL
+)
+SELECT h.code, h.line_no, h.Ngay FROM history_rows h
+WHERE h.Ngay IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM published p WHERE p.code = h.code AND p.Ngay = h.Ngay)
+"""
+
+
 # DuckDB SQL stating what symbol_freshness returns.
 SYMBOL_FRESHNESS_SQL = f"""
 WITH {r.DECODED_MESSAGES},

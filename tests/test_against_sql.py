@@ -56,6 +56,7 @@ CASES = [
     (publish.run_refresh_publish_load, publish.REFRESH_PUBLISH_LOAD_SQL),
     (run_topic_stream_source, topic.TOPIC_MESSAGES_SQL),
     (monitoring.run_symbol_freshness, monitoring.SYMBOL_FRESHNESS_SQL),
+    (monitoring.run_unpublished_history, monitoring.UNPUBLISHED_HISTORY_SQL),
     (run_load_relational_stream, relational.LOAD_RELATIONAL_SQL),
 ]
 
@@ -80,6 +81,7 @@ ODD = [c for c in CASES if c[0] in {
     refresh.run_history_revisions,
     publish.run_refresh_publish_load,
     monitoring.run_symbol_freshness,
+    monitoring.run_unpublished_history,
 }]
 
 

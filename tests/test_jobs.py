@@ -56,3 +56,19 @@ def test_daily_run_writes_history_topic_and_store(spark, small_tables, scratch_d
     assert topic.read(spark).count() == len(expected_history)
     refreshed = RefreshRun.from_tables(spark, small_tables).refreshed()
     assert rows_of(store.read(spark)) == rows_of(published_wide_rows(refreshed))
+
+
+def test_unpublished_history_finds_lines_missing_from_the_topic(spark, small_tables):
+    from quoteflow.plans.monitoring import unpublished_history
+    from quoteflow.plans.publish import publish_messages
+
+    history = read_table(spark, small_tables, "history_rows")
+    messages = publish_messages(history.where(F.col("line_no") != 1)).select(
+        F.lit(0).alias("partition"), F.monotonically_increasing_id().alias("offset"), "key", "value",
+        F.lit("quotes").alias("topic"), F.current_timestamp().alias("timestamp"),
+    )
+    missing = {(r["code"], r["line_no"]) for r in unpublished_history(history, messages).collect()}
+    first_lines = history.where((F.col("line_no") == 1) & F.col("Ngay").isNotNull()).select("code", "line_no", "Ngay")
+    repeated = history.where(F.col("line_no") != 1).select("code", "Ngay")
+    expected = {(r["code"], r["line_no"]) for r in first_lines.join(repeated, ["code", "Ngay"], "left_anti").collect()}
+    assert missing == expected and expected
