@@ -6,6 +6,11 @@
 ``run`` executes ``run_<job>(spark, tables)`` over a folder of the stored
 tables and writes the result to ``--out`` (Parquet unless ``--format`` says
 otherwise). The output path must not exist yet: nothing is overwritten.
+
+``daily`` runs the daily chain: merge an attempt log into the history
+folder, publish all history, and clean it into the wide store. Targets are
+Kafka and Cassandra when ``--kafka-servers`` and ``--keyspace`` are given,
+else a recorded-topic folder and a Parquet wide store.
 """
 
 from __future__ import annotations
@@ -49,8 +54,20 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet for each stored table")
     run.add_argument("--out", required=True, help="where to write the result (must not exist)")
     run.add_argument("--format", default="parquet")
+    daily = sub.add_parser("daily", help="refresh history, publish it, clean it into the wide store")
+    daily.add_argument("--tickers", required=True, help="Parquet table of symbols and page limits")
+    daily.add_argument("--attempts", required=True, help="Parquet attempt log of this run's page requests")
+    daily.add_argument("--history", required=True, help="history folder (code=<symbol>/ CSV files)")
+    daily.add_argument("--kafka-servers")
+    daily.add_argument("--topic", default="quotes")
+    daily.add_argument("--topic-folder", help="recorded topic folder when no Kafka servers are given")
+    daily.add_argument("--keyspace")
+    daily.add_argument("--table", default="daily_quotes")
+    daily.add_argument("--store-folder", help="Parquet wide store when no keyspace is given")
     args = parser.parse_args(argv)
 
+    if args.command == "daily":
+        return _daily(args, spark or SparkSession.builder.appName("quoteflow-daily").getOrCreate())
     jobs = available_jobs()
     if args.command == "list":
         for name in sorted(jobs):
@@ -64,5 +81,31 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     return 0
 
 
+def _daily(args, spark: SparkSession) -> int:
+    from quoteflow.plans.publish import daily_run
+    from quoteflow.plans.refresh import RefreshRun
+    from quoteflow.sinks.topic import KafkaTopic, RecordedTopic
+    from quoteflow.sinks.wide import CassandraWideStore, ParquetWideStore
+    from quoteflow.sources.history_files import read_history
+
+    if args.kafka_servers:
+        topic = KafkaTopic(args.kafka_servers, args.topic)
+    elif args.topic_folder:
+        topic = RecordedTopic(args.topic_folder, args.topic)
+    else:
+        raise SystemExit("give --kafka-servers or --topic-folder")
+    if args.keyspace:
+        store = CassandraWideStore(args.keyspace, args.table)
+    elif args.store_folder:
+        store = ParquetWideStore(args.store_folder)
+    else:
+        raise SystemExit("give --keyspace or --store-folder")
+    run = RefreshRun(spark.read.parquet(args.tickers), spark.read.parquet(args.attempts), read_history(spark, args.history))
+    failures = daily_run(spark, run, args.history, topic, store)
+    for row in failures.collect():
+        print(f"cut short: {row['code']} page {row['page']} after {row['kept_pages']} pages: {row['last_error']}")
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

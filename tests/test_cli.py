@@ -16,3 +16,24 @@ def test_run_writes_the_result(spark, small_tables, scratch_dir):
     out = f"{scratch_dir}/clean"
     assert main(["run", "clean_quotes", "--tables", small_tables, "--out", out], spark=spark) == 0
     assert spark.read.parquet(out).count() == run_clean_quotes(spark, small_tables).count()
+
+
+def test_daily_chain(spark, small_tables, scratch_dir):
+    from quoteflow.sinks.history_files import write_history
+    from quoteflow.sinks.wide import ParquetWideStore
+    from quoteflow.sources.history_files import read_history
+    from quoteflow.sources.tables import read_table
+
+    history = f"{scratch_dir}/history"
+    write_history(read_table(spark, small_tables, "history_rows"), history)
+    args = [
+        "daily",
+        "--tickers", f"{small_tables}/tickers.parquet",
+        "--attempts", f"{small_tables}/fetch_attempts.parquet",
+        "--history", history,
+        "--topic-folder", f"{scratch_dir}/topic",
+        "--store-folder", f"{scratch_dir}/wide",
+    ]
+    assert main(args, spark=spark) == 0
+    assert ParquetWideStore(f"{scratch_dir}/wide").read(spark).count() > 0
+    assert spark.read.parquet(f"{scratch_dir}/topic").count() == read_history(spark, history).count()
