@@ -100,7 +100,9 @@ def _daily(args, spark: SparkSession) -> int:
         store = ParquetWideStore(args.store_folder)
     else:
         raise SystemExit("give --keyspace or --store-folder")
-    run = RefreshRun(spark.read.parquet(args.tickers), spark.read.parquet(args.attempts), read_history(spark, args.history))
+    run = RefreshRun(
+        spark.read.parquet(args.tickers), spark.read.parquet(args.attempts), read_history(spark, args.history)
+    )
     failures = daily_run(spark, run, args.history, topic, store)
     for row in failures.collect():
         print(f"cut short: {row['code']} page {row['page']} after {row['kept_pages']} pages: {row['last_error']}")

@@ -8,7 +8,15 @@ compare the two results. The helpers below spell out the value rules of
 
 from __future__ import annotations
 
-from quoteflow.schema import MESSAGE_FIELDS, RAW_FIELDS, RELATIONAL_NUMBER_SOURCES, WIDE_DOUBLE_SOURCES, WIDE_LONG_SOURCES
+from quoteflow.schema import (
+    MESSAGE_FIELDS,
+    RAW_FIELDS,
+    RELATIONAL_COLUMNS,
+    RELATIONAL_NUMBER_SOURCES,
+    WIDE_DOUBLE_SOURCES,
+    WIDE_LONG_SOURCES,
+    WIDE_VALUE_COLUMNS,
+)
 
 
 def num(x: str) -> str:
@@ -87,8 +95,6 @@ def wide_select(prefix: str = "") -> str:
     typed = {c: num(prefix + s) for c, s in WIDE_DOUBLE_SOURCES.items()}
     typed.update({c: long(prefix + s) for c, s in WIDE_LONG_SOURCES.items()})
     typed["thaydoi"] = magnitude(prefix + "ThayDoi")
-    from quoteflow.schema import WIDE_VALUE_COLUMNS
-
     cols += [f"{typed[c]} AS {c}" for c in WIDE_VALUE_COLUMNS]
     return ",\n         ".join(cols)
 
@@ -102,7 +108,8 @@ def strict_reason(prefix: str = "", malformed: str | None = "malformed") -> str:
         f"(CASE {head}WHEN {missing} THEN 'missing_field' "
         f"WHEN {flexible_date(prefix + 'Ngay')} IS NULL THEN 'bad_date' "
         f"WHEN {bad_number} THEN 'bad_number' "
-        f"WHEN {change_matches(ch)} AND ({change_part(ch, 1)} IS NULL OR {change_part(ch, 2)} IS NULL) THEN 'bad_change' END)"
+        f"WHEN {change_matches(ch)} AND ({change_part(ch, 1)} IS NULL OR {change_part(ch, 2)} IS NULL) "
+        "THEN 'bad_change' END)"
     )
 
 
@@ -114,8 +121,6 @@ def relational_select(prefix: str = "") -> str:
         "thay_doi_phan_tram": change_part(prefix + "ThayDoi", 2),
     }
     cols.update({c: num(prefix + s) for c, s in RELATIONAL_NUMBER_SOURCES.items()})
-    from quoteflow.schema import RELATIONAL_COLUMNS
-
     return ",\n         ".join(f"{cols[c]} AS {c}" for c in RELATIONAL_COLUMNS)
 
 

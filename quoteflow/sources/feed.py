@@ -109,7 +109,9 @@ def fetch_attempts(
     The output has the columns of a recorded attempt log, with
     ``attempt_id`` a hash of (code, page, attempt).
     """
-    limit = F.coalesce(F.col("pages_wanted"), F.lit(DEFAULT_PAGE_LIMIT)) if "pages_wanted" in symbols.columns else F.lit(DEFAULT_PAGE_LIMIT)
+    limit = F.lit(DEFAULT_PAGE_LIMIT)
+    if "pages_wanted" in symbols.columns:
+        limit = F.coalesce(F.col("pages_wanted"), limit)
     work = symbols.select("code", limit.cast("int").alias("page_limit")).repartition(concurrency)
 
     def fetch(batches):
