@@ -111,7 +111,11 @@ def typed_wide(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     Output: ``partition, offset`` (plus ``keep``) and the wide columns, one
     row per message position as read (copies are not removed here).
     """
-    decoded = with_payload(topic, [*MESSAGE_ID, *keep])
+    return wide_from_decoded(with_payload(topic, [*MESSAGE_ID, *keep]), keep)
+
+
+def wide_from_decoded(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``typed_wide`` on messages already decoded by ``with_payload``."""
     return decoded.select(*MESSAGE_ID, *keep, *wide_columns())
 
 
@@ -144,7 +148,11 @@ def validated(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     values (a NULL number means the text was not a numeric literal), not by
     reading the texts a second time.
     """
-    decoded = with_payload(topic, [*MESSAGE_ID, *keep])
+    return validated_from_decoded(with_payload(topic, [*MESSAGE_ID, *keep]), keep)
+
+
+def validated_from_decoded(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``validated`` on messages already decoded by ``with_payload``."""
     missing = None
     for name in MESSAGE_FIELDS:
         cond = F.col(name).isNull()

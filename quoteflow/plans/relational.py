@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quoteflow import duckdb_rules as r
 from quoteflow.functions import payload_text
-from quoteflow.operators.messages import distinct_messages, typed_relational, validated
+from quoteflow.operators.messages import distinct_messages, typed_relational, validated, validated_from_decoded
 from quoteflow.schema import MESSAGE_ID, RELATIONAL_VALUE_COLUMNS
 from quoteflow.session import materialize, new_run_dir
 from quoteflow.sinks.relational import RelationalTable
@@ -50,17 +50,22 @@ def _quarantine(checked: DataFrame) -> DataFrame:
     )
 
 
-def load_relational(topic: DataFrame, on_error: str = "fail"):
+def load_relational(topic: DataFrame, on_error: str = "fail", decoded: DataFrame | None = None):
     """Relational rows of every accepted message, one per message.
 
     ``on_error="fail"`` (the default) fails the job on the first rejected
     message, naming it and the reason. ``on_error="reject"`` returns a pair
     ``(accepted, rejected)``; the rejected rows carry the message's key and
-    payload text and the reason, ready for a quarantine table.
+    payload text and the reason, ready for a quarantine table. ``decoded``
+    may pass the messages already decoded by ``with_payload`` (keeping
+    ``key`` and ``value``), so a caller feeding several outputs parses once.
     """
     if on_error not in ON_ERROR_MODES:
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}")
-    checked = validated(topic, keep=("key", "value"))
+    if decoded is None:
+        checked = validated(topic, keep=("key", "value"))
+    else:
+        checked = validated_from_decoded(decoded, keep=("key", "value"))
     if on_error == "fail":
         failure = F.raise_error(
             F.concat(

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quoteflow.operators.messages import distinct_messages, key_filter, typed_wide
+from quoteflow.operators.messages import distinct_messages, key_filter, wide_from_decoded, with_payload
 from quoteflow.operators.ordering import keep_first
 from quoteflow.plans.clean import PUBLISH_ORDER
 from quoteflow.plans.relational import load_relational
-from quoteflow.schema import WIDE_COLUMNS, WIDE_KEY
+from quoteflow.schema import MESSAGE_ID, WIDE_COLUMNS, WIDE_KEY
 from quoteflow.sinks.relational import RelationalTable
 
 
@@ -53,22 +53,24 @@ def start_load_relational_stream(
 def fanout_batch_writer(wide_store, table: RelationalTable, quarantine: RelationalTable):
     """Write one micro-batch to both stores from a single read of the topic.
 
-    Wide rows: the earliest message per key within the batch, then only keys
-    the wide store does not hold yet; checking the store makes a replayed
-    batch add nothing twice. Relational rows: every accepted message.
+    The batch is decoded once and cached. Wide rows: the earliest message per
+    key within the batch, then only keys the wide store does not hold yet;
+    checking the store makes a replayed batch add nothing twice. Relational
+    rows: every accepted message.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = distinct_messages(batch).persist()
+        # Decode the batch once; both stores read the cached decoded rows.
+        decoded = with_payload(distinct_messages(batch), [*MESSAGE_ID, "timestamp", "key", "value"]).persist()
         try:
-            rows = key_filter(typed_wide(messages, keep=("timestamp",)))
+            rows = key_filter(wide_from_decoded(decoded, keep=("timestamp",)))
             first = keep_first(rows, WIDE_KEY, PUBLISH_ORDER).select(*WIDE_COLUMNS)
             wide_store.append_new_keys(first)
-            accepted, rejected = load_relational(messages, on_error="reject")
+            accepted, rejected = load_relational(None, on_error="reject", decoded=decoded)
             table.append(accepted)
             quarantine.append(rejected)
         finally:
-            messages.unpersist()
+            decoded.unpersist()
 
     return write
 
