@@ -1,7 +1,7 @@
 """Strictly validated messages streamed into the relational table, and the fan-out.
 
-Each micro-batch is validated once (the batch is cached while both outputs
-are written): accepted rows are appended to the relational table, rejected
+Each micro-batch is decoded once (the decoded rows are cached while both
+outputs are written): accepted rows are appended to the relational table, rejected
 messages to the quarantine. Appends are at least once: if a batch is replayed
 after a failure, its rows may be appended again with the same partition and
 offset. Copies of one record inside a batch count once.
@@ -25,13 +25,13 @@ from quoteflow.sinks.relational import RelationalTable
 
 def relational_batch_writer(table: RelationalTable, quarantine: RelationalTable) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = distinct_messages(batch).persist()
+        decoded = with_payload(distinct_messages(batch), [*MESSAGE_ID, "key", "value"]).persist()
         try:
-            accepted, rejected = load_relational(messages, on_error="reject")
+            accepted, rejected = load_relational(None, on_error="reject", decoded=decoded)
             table.append(accepted)
             quarantine.append(rejected)
         finally:
-            messages.unpersist()
+            decoded.unpersist()
 
     return write
 
