@@ -8,7 +8,7 @@ its history, points at a stage that did not run or dropped data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteflow import duckdb_rules as r
@@ -72,6 +72,62 @@ def run_unpublished_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def symbol_history_gaps(history: DataFrame, min_weekdays: int = 5) -> DataFrame:
+    """Runs of at least ``min_weekdays`` consecutive weekdays missing from a symbol's history.
+
+    Between a symbol's first and last stored trading date (dates read with
+    padding optional), every weekday without a stored line is missing; single
+    holidays give short runs, a lost or rebuilt file gives a long one. The
+    calendar per symbol has one row per day of its range, so it is bounded by
+    the calendar, not by the number of lines; runs are found by numbering the
+    missing days (gaps and islands) within each symbol.
+    """
+    dated = history.select("code", flexible_date("Ngay").alias("day")).where(F.col("day").isNotNull()).distinct()
+    span = dated.groupBy("code").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = span.select("code", F.explode(F.sequence("first", "last")).alias("day")).where(
+        F.dayofweek("day").between(2, 6)
+    )
+    missing = calendar.join(dated, ["code", "day"], "left_anti")
+    weekday_no = F.floor(F.datediff("day", F.lit("1970-01-05")) / 7) * 5 + (F.dayofweek("day") - 2)
+    numbered = missing.withColumn("__n", weekday_no).withColumn(
+        "__run", F.col("__n") - F.row_number().over(Window.partitionBy("code").orderBy("day"))
+    )
+    runs = numbered.groupBy("code", "__run").agg(
+        F.min("day").alias("gap_start"), F.max("day").alias("gap_end"), F.count(F.lit(1)).cast("int").alias("weekdays")
+    )
+    return runs.where(F.col("weekdays") >= min_weekdays).select("code", "gap_start", "gap_end", "weekdays")
+
+
+def run_symbol_history_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of five or more missing weekdays inside each symbol's stored history."""
+    return symbol_history_gaps(read_table(spark, tables_dir, "history_rows"))
+
+
+# DuckDB SQL stating what symbol_history_gaps returns.
+SYMBOL_HISTORY_GAPS_SQL = f"""
+WITH dated AS (
+  SELECT DISTINCT code, {r.flexible_date('Ngay')} AS day FROM history_rows
+),
+known AS (SELECT * FROM dated WHERE day IS NOT NULL),
+span AS (SELECT code, min(day) AS first_day, max(day) AS last_day FROM known GROUP BY code),
+calendar AS (
+  SELECT code, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM span
+),
+missing AS (
+  SELECT c.code, c.day FROM calendar c
+  WHERE isodow(c.day) <= 5 AND NOT EXISTS (SELECT 1 FROM known k WHERE k.code = c.code AND k.day = c.day)
+),
+numbered AS (
+  SELECT code, day,
+         CAST(floor(date_diff('day', DATE '1970-01-05', day) / 7) AS BIGINT) * 5 + (isodow(day) - 1)
+           - row_number() OVER (PARTITION BY code ORDER BY day) AS run
+  FROM missing
+)
+SELECT code, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS weekdays
+FROM numbered GROUP BY code, run HAVING count(*) >= 5
+"""
+
+
 # DuckDB SQL stating what unpublished_history returns.
 UNPUBLISHED_HISTORY_SQL = f"""
 WITH {r.DECODED_MESSAGES},

@@ -57,6 +57,7 @@ CASES = [
     (run_topic_stream_source, topic.TOPIC_MESSAGES_SQL),
     (monitoring.run_symbol_freshness, monitoring.SYMBOL_FRESHNESS_SQL),
     (monitoring.run_unpublished_history, monitoring.UNPUBLISHED_HISTORY_SQL),
+    (monitoring.run_symbol_history_gaps, monitoring.SYMBOL_HISTORY_GAPS_SQL),
     (run_load_relational_stream, relational.LOAD_RELATIONAL_SQL),
 ]
 
@@ -82,6 +83,7 @@ ODD = [c for c in CASES if c[0] in {
     publish.run_refresh_publish_load,
     monitoring.run_symbol_freshness,
     monitoring.run_unpublished_history,
+    monitoring.run_symbol_history_gaps,
 }]
 
 

@@ -72,3 +72,18 @@ def test_unpublished_history_finds_lines_missing_from_the_topic(spark, small_tab
     repeated = history.where(F.col("line_no") != 1).select("code", "Ngay")
     expected = {(r["code"], r["line_no"]) for r in first_lines.join(repeated, ["code", "Ngay"], "left_anti").collect()}
     assert missing == expected and expected
+
+
+def test_history_gaps_on_a_made_up_calendar(spark):
+    import datetime as dt
+
+    from quoteflow.plans.monitoring import symbol_history_gaps
+
+    start = dt.date(2024, 1, 1)  # a Monday
+    days = [start + dt.timedelta(days=i) for i in range(28) if (start + dt.timedelta(days=i)).weekday() < 5]
+    kept = [d for d in days if not (dt.date(2024, 1, 8) <= d <= dt.date(2024, 1, 12)) and d != dt.date(2024, 1, 17)]
+    rows = [("AAA", i + 1, d.strftime("%d/%m/%Y")) for i, d in enumerate(kept)] + [("AAA", 99, "2024-01-08")]
+    history = spark.createDataFrame(rows, "code string, line_no long, Ngay string")
+    gaps = [(r["gap_start"], r["gap_end"], r["weekdays"]) for r in symbol_history_gaps(history).collect()]
+    # the missing week is reported; the single missing day (17 January) is not; the ISO text is not a date
+    assert gaps == [(dt.date(2024, 1, 8), dt.date(2024, 1, 12), 5)]
