@@ -87,3 +87,17 @@ def test_history_gaps_on_a_made_up_calendar(spark):
     gaps = [(r["gap_start"], r["gap_end"], r["weekdays"]) for r in symbol_history_gaps(history).collect()]
     # the missing week is reported; the single missing day (17 January) is not; the ISO text is not a date
     assert gaps == [(dt.date(2024, 1, 8), dt.date(2024, 1, 12), 5)]
+
+
+def test_refresh_history_files_rewrites_touched_symbols_only(spark, small_tables, scratch_dir):
+    from quoteflow.plans.refresh import refresh_history_files
+
+    root = f"{scratch_dir}/history"
+    write_history(read_table(spark, small_tables, "history_rows"), root)
+    replaced, failures = refresh_history_files(
+        spark, read_table(spark, small_tables, "tickers"), read_table(spark, small_tables, "fetch_attempts"), root
+    )
+    run = RefreshRun.from_tables(spark, small_tables)
+    assert sorted(replaced) == sorted(f"code={r['code']}" for r in run.touched.collect())
+    assert rows_of(read_history(spark, root)) == rows_of(run.refreshed())
+    assert rows_of(failures) == rows_of(run.failures())
