@@ -52,15 +52,21 @@ def read_header_csv(
     root: str,
     fields: Sequence[str] = tuple(RAW_FIELDS),
     extra_columns: int = 8,
+    symbol_from: str = "folder",
 ) -> DataFrame:
-    """Rows of every ``code=<symbol>`` CSV file under ``root``, cells bound by header name.
-
-    Output: ``code``, ``line_no`` (1-based within the symbol, in file-name then
-    line order) and one string column per name in ``fields``. A file whose
-    header lacks one of ``fields`` fails the read. Headers may list up to
-    ``extra_columns`` further columns, which are ignored. An absent ``root``
-    gives an empty result; any other read error fails.
+    """Rows of every symbol's CSV files under ``root``, cells bound by header name.
+
+    The symbol comes from the ``code=<symbol>`` folder of each file
+    (``symbol_from="folder"``, as this library writes history) or from a flat
+    file name ``<symbol>.csv`` (``symbol_from="file_name"``, one file per
+    symbol). Output: ``code``, ``line_no`` (1-based within the symbol, in
+    file-name then line order) and one string column per name in ``fields``.
+    A file whose header lacks one of ``fields`` fails the read. Headers may
+    list up to ``extra_columns`` further columns, which are ignored. An absent
+    ``root`` gives an empty result; any other read error fails.
     """
+    if symbol_from not in ("folder", "file_name"):
+        raise ValueError("symbol_from is 'folder' or 'file_name'")
     fields = list(fields)
     out_schema = T.StructType(
         [T.StructField("code", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -69,7 +75,18 @@ def read_header_csv(
     if not Storage(spark, root).exists(root):
         return spark.createDataFrame([], out_schema)
 
-    raw = spark.read.schema(positional_schema(len(fields) + extra_columns)).options(**CSV_READ_OPTIONS).csv(root)
+    width = len(fields) + extra_columns
+    if symbol_from == "folder":
+        raw = spark.read.schema(positional_schema(width)).options(**CSV_READ_OPTIONS).csv(root)
+    else:
+        cells = T.StructType(positional_schema(width).fields[:-1])
+        raw = (
+            spark.read.schema(cells)
+            .options(**CSV_READ_OPTIONS)
+            .option("pathGlobFilter", "*.csv")
+            .csv(root)
+            .withColumn("code", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1))
+        )
     return bind_by_header(raw, fields)
 
 
@@ -117,6 +134,6 @@ def bind_by_header(raw: DataFrame, fields: Sequence[str] = tuple(RAW_FIELDS)) ->
     )
 
 
-def read_history(spark: SparkSession, root: str) -> DataFrame:
+def read_history(spark: SparkSession, root: str, symbol_from: str = "folder") -> DataFrame:
     """All symbols' stored history as one all-text table: (code, line_no, raw fields)."""
-    return read_header_csv(spark, root, RAW_FIELDS)
+    return read_header_csv(spark, root, RAW_FIELDS, symbol_from=symbol_from)

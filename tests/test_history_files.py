@@ -100,3 +100,17 @@ def test_failed_write_keeps_history(spark, scratch_dir):
         write_history(broken, root)
     assert folder_digest(root) == before
     assert read_history(spark, root).count() == len(AWKWARD)
+
+
+def test_flat_symbol_files(spark, scratch_dir):
+    import csv
+
+    os.makedirs(f"{scratch_dir}/flat")
+    for code, days in {"AAA": ["05/01/2024", "06/01/2024"], "BB.X": ["07/01/2024"]}.items():
+        with open(f"{scratch_dir}/flat/{code}.csv", "w", newline="") as f:
+            w = csv.writer(f)
+            w.writerow(["code", *RAW_FIELDS])  # files that also carry the symbol as a column
+            for day in days:
+                w.writerow([code, day, "1.5", *["x"] * (len(RAW_FIELDS) - 2)])
+    rows = sorted((r["code"], r["line_no"], r["Ngay"]) for r in read_history(spark, f"{scratch_dir}/flat", "file_name").collect())
+    assert rows == [("AAA", 1, "05/01/2024"), ("AAA", 2, "06/01/2024"), ("BB.X", 1, "07/01/2024")]
