@@ -48,22 +48,23 @@ def run_topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.read(spark).select("key", "value")
 
 
-def published_wide_rows(refreshed: DataFrame) -> DataFrame:
-    """Wide rows of published history: lowest line number wins per (code, ngay).
+def published_wide_rows(refreshed: DataFrame, order: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Wide rows of published history: the first line wins per (code, ngay).
 
-    A published NULL cell arrives as the empty string, so fields are read as
-    such. Different date texts of one day are one key here.
+    ``order`` names the columns giving a symbol's line order (``line_no``, or
+    the merge order ``src, ord``). A published NULL cell arrives as the empty
+    string, so fields are read as such. Different date texts of one day are
+    one key here.
     """
-    as_published = refreshed.select(
-        "line_no", *[F.coalesce(F.col(n), F.lit("")).alias(n) for n in MESSAGE_FIELDS]
-    )
-    typed = key_filter(as_published.select("line_no", *wide_columns()))
-    return keep_first(typed, WIDE_KEY, ["line_no"]).select(*WIDE_COLUMNS)
+    as_published = refreshed.select(*order, *[F.coalesce(F.col(n), F.lit("")).alias(n) for n in MESSAGE_FIELDS])
+    typed = key_filter(as_published.select(*order, *wide_columns()))
+    return keep_first(typed, WIDE_KEY, list(order)).select(*WIDE_COLUMNS)
 
 
 def run_refresh_publish_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh history from the recorded pages, then clean what publishing it sends."""
-    return published_wide_rows(RefreshRun.from_tables(spark, tables_dir).refreshed())
+    run = RefreshRun.from_tables(spark, tables_dir)
+    return published_wide_rows(run.refreshed_in_merge_order(), order=("src", "ord"))
 
 
 def publish_history_job(spark: SparkSession, history_root: str, topic) -> None:

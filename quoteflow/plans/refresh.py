@@ -121,6 +121,18 @@ class RefreshRun:
         survivors = materialize(dedup_keep_first(union_history(touched_stored, self.fetched)))
         return number_within(survivors, "code", ["src", "ord"], "line_no").select(*HISTORY_COLUMNS)
 
+    def refreshed_in_merge_order(self) -> DataFrame:
+        """The new history without line numbers: (code, src, ord, raw fields).
+
+        Ordering a symbol's rows by (src, ord) gives exactly the order of the
+        renumbered lines, so jobs that only need "the first line per key" can
+        skip storing and numbering the history.
+        """
+        touched_stored = stored_rows(self.history.join(self.touched, "code", "left_semi"))
+        survivors = dedup_keep_first(union_history(touched_stored, self.fetched))
+        untouched = stored_rows(self.history.join(self.touched, "code", "left_anti"))
+        return survivors.unionByName(untouched)
+
     def refreshed(self) -> DataFrame:
         """The new history: (code, line_no, raw fields) for every symbol stored or fetched."""
         untouched = self.history.join(self.touched, "code", "left_anti").select(*HISTORY_COLUMNS)
