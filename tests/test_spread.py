@@ -1,0 +1,25 @@
+"""Small batch inputs are spread over the cores; large ones and streams are left alone."""
+
+from __future__ import annotations
+
+from quoteflow.operators.spread import spread_small_input
+
+
+def test_small_input_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    spread = spread_small_input(small, ["id"])
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r["id"] for r in spread.collect()) == list(range(100))
+
+
+def test_input_with_enough_tasks_is_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000).repartition(cores)
+    assert spread_small_input(wide, ["id"]) is wide
+
+
+def test_streams_are_left_alone(spark, scratch_dir):
+    spark.range(3).write.parquet(f"{scratch_dir}/in")
+    stream = spark.readStream.schema("id long").parquet(f"{scratch_dir}/in")
+    assert spread_small_input(stream, ["id"]) is stream
