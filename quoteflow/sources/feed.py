@@ -14,6 +14,9 @@ that is not usable (``Success`` not true, or an empty row list).
 
 Store the result (for example under ``spark.checkpoint.dir``) before merging:
 a retried Spark task requests its symbols again.
+
+The same fetch is also a Spark data source: register ``QuotePagesDataSource``
+with ``spark.dataSource.register`` and read ``format("quote_pages")``.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from quoteflow.schema import DEFAULT_PAGE_LIMIT, MAX_ATTEMPTS
 
@@ -133,3 +137,59 @@ def fetch_attempts(
         "error",
         "body",
     )
+
+
+# --- the same fetch as a Spark data source ------------------------------------------
+
+
+def _load_transport(spec: str) -> Transport:
+    """``module:function`` naming a transport factory taking no arguments, or an http(s) endpoint."""
+    if spec.startswith(("http://", "https://")):
+        return http_transport(spec)
+    module, _, name = spec.partition(":")
+    import importlib
+
+    return getattr(importlib.import_module(module), name)()
+
+
+class QuotePagesDataSource(DataSource):
+    """``spark.read.format("quote_pages")``: one row per HTTP attempt, as ``fetch_attempts``.
+
+    Options: ``symbols`` (comma-separated), ``transport`` (an http(s)
+    endpoint, or ``module:function`` returning a transport), ``pages_wanted``
+    (page limit, default 60), ``page_size`` (20), ``max_attempts`` (5),
+    ``delay`` (seconds, 1) and ``partitions`` (groups of symbols fetched in
+    parallel, default 8). Symbols are dealt round-robin into the partitions;
+    within a partition they are fetched one after another.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "quote_pages"
+
+    def schema(self) -> str:
+        return ATTEMPT_COLUMNS
+
+    def reader(self, schema) -> "DataSourceReader":
+        return _QuotePagesReader(self.options)
+
+
+class _QuotePagesReader(DataSourceReader):
+    def __init__(self, options):
+        self.symbols = [c.strip() for c in options.get("symbols", "").split(",") if c.strip()]
+        self.transport = options["transport"]
+        self.page_limit = int(options.get("pages_wanted", DEFAULT_PAGE_LIMIT))
+        self.page_size = int(options.get("page_size", 20))
+        self.max_attempts = int(options.get("max_attempts", MAX_ATTEMPTS))
+        self.delay = float(options.get("delay", 1.0))
+        self.groups = max(1, min(int(options.get("partitions", 8)), len(self.symbols) or 1))
+
+    def partitions(self):
+        return [InputPartition(self.symbols[i :: self.groups]) for i in range(self.groups)]
+
+    def read(self, partition):
+        transport = _load_transport(self.transport)
+        for symbol in partition.value:
+            yield from fetch_symbol(
+                symbol, self.page_limit, transport, self.page_size, self.max_attempts, self.delay
+            )

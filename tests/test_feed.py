@@ -71,3 +71,26 @@ def test_fetched_log_feeds_the_refresh(spark):
     assert sorted((r["code"], r["page"]) for r in run.kept.collect()) == [("AAA", 1), ("AAA", 2), ("BBB", 1)]
     assert [(r["code"], r["page"], r["last_error"]) for r in run.failures().collect()] == [("BBB", 2, "HTTP 503")]
     assert run.refreshed().count() == 3
+
+
+def scripted_transport():
+    """Transport factory for the data source test (made-up feed responses)."""
+    return ScriptedFeed(SCRIPT)
+
+
+def test_data_source_reads_attempts(spark):
+    from quoteflow.sources.feed import QuotePagesDataSource
+
+    spark.dataSource.register(QuotePagesDataSource)
+    log = (
+        spark.read.format("quote_pages")
+        .option("symbols", "AAA,BBB,CCC")
+        .option("transport", "tests.test_feed:scripted_transport")
+        .option("delay", "0")
+        .option("partitions", "2")
+        .load()
+    )
+    rows = {(r["code"], r["page"], r["attempt"]): r["error"] for r in log.collect()}
+    assert rows[("AAA", 2, 5)] is None and rows[("AAA", 2, 4)] == "TimeoutError: timed out"
+    assert [rows[("BBB", 2, a)] for a in range(1, 6)] == ["HTTP 503"] * 5
+    assert ("AAA", 4, 1) not in rows
