@@ -40,7 +40,11 @@ def small_tables(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_tables(data_root) -> str:
-    return f"{data_root}/odd"
+    """The small tables with nulls, repeated rows and repeated keys, when present."""
+    path = f"{data_root}/odd"
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables beside the scale folders")
+    return path
 
 
 @pytest.fixture(scope="session")
