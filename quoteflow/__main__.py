@@ -11,6 +11,11 @@ otherwise). The output path must not exist yet: nothing is overwritten.
 folder, publish all history, and clean it into the wide store. Targets are
 Kafka and Cassandra when ``--kafka-servers`` and ``--keyspace`` are given,
 else a recorded-topic folder and a Parquet wide store.
+
+``stream-wide`` and ``stream-relational`` start the two continuous loaders:
+topic to wide store (each symbol-date once for the life of the checkpoint)
+and topic to relational table with a quarantine. They run until stopped, or
+until the topic is drained with ``--available-now``.
 """
 
 from __future__ import annotations
@@ -64,8 +69,25 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     daily.add_argument("--keyspace")
     daily.add_argument("--table", default="daily_quotes")
     daily.add_argument("--store-folder", help="Parquet wide store when no keyspace is given")
+    wide = sub.add_parser("stream-wide", help="stream the topic into the wide store")
+    relational = sub.add_parser("stream-relational", help="stream the topic into the relational table")
+    for p in (wide, relational):
+        p.add_argument("--kafka-servers")
+        p.add_argument("--topic", default="quotes")
+        p.add_argument("--topic-folder", help="recorded topic folder when no Kafka servers are given")
+        p.add_argument("--checkpoint", required=True, help="checkpoint folder shared by the cluster")
+        p.add_argument("--available-now", action="store_true", help="stop once the topic is drained")
+    wide.add_argument("--keyspace")
+    wide.add_argument("--table", default="daily_quotes")
+    wide.add_argument("--out-folder", help="Parquet folder when no keyspace is given")
+    relational.add_argument("--jdbc-url")
+    relational.add_argument("--table", default="stock_prices")
+    relational.add_argument("--out-folder", help="Parquet folder when no JDBC url is given")
+    relational.add_argument("--quarantine-folder", required=True)
     args = parser.parse_args(argv)
 
+    if args.command in ("stream-wide", "stream-relational"):
+        return _stream(args, spark or SparkSession.builder.appName(f"quoteflow-{args.command}").getOrCreate())
     if args.command == "daily":
         return _daily(args, spark or SparkSession.builder.appName("quoteflow-daily").getOrCreate())
     jobs = available_jobs()
@@ -109,5 +131,41 @@ def _daily(args, spark: SparkSession) -> int:
     return 0
 
 
+def _stream(args, spark: SparkSession) -> int:
+    from quoteflow.sinks.relational import RelationalTable
+    from quoteflow.sources.topic import topic_stream
+    from quoteflow.streaming import relational, wide
+    from quoteflow.streaming.targets import StreamTarget
+
+    if args.kafka_servers:
+        kafka = {"kafka.bootstrap.servers": args.kafka_servers}
+        messages = topic_stream(spark, kafka_options=kafka, topic=args.topic)
+    elif args.topic_folder:
+        messages = topic_stream(spark, folder=args.topic_folder)
+    else:
+        raise SystemExit("give --kafka-servers or --topic-folder")
+    if args.command == "stream-wide":
+        if args.keyspace:
+            target = StreamTarget.cassandra(args.keyspace, args.table)
+        elif args.out_folder:
+            target = StreamTarget.folder(args.out_folder)
+        else:
+            raise SystemExit("give --keyspace or --out-folder")
+        query = wide.start(wide.clean_quotes_stream(messages), target, args.checkpoint, args.available_now)
+    else:
+        if args.jdbc_url:
+            table = RelationalTable(url=args.jdbc_url, table=args.table)
+        elif args.out_folder:
+            table = RelationalTable(path=args.out_folder)
+        else:
+            raise SystemExit("give --jdbc-url or --out-folder")
+        quarantine = RelationalTable(path=args.quarantine_folder)
+        query = relational.start_load_relational_stream(
+            messages, table, quarantine, args.checkpoint, args.available_now
+        )
+    query.awaitTermination()
+    return 0 if query.exception() is None else 1
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -37,3 +37,24 @@ def test_daily_chain(spark, small_tables, scratch_dir):
     assert main(args, spark=spark) == 0
     assert ParquetWideStore(f"{scratch_dir}/wide").read(spark).count() > 0
     assert spark.read.parquet(f"{scratch_dir}/topic").count() == read_history(spark, history).count()
+
+
+def test_stream_loaders(spark, small_tables, scratch_dir):
+    from quoteflow.plans.clean import clean_quotes
+    from quoteflow.plans.relational import load_relational
+    from quoteflow.sources.tables import read_table
+
+    topic = read_table(spark, small_tables, "topic_messages")
+    topic.write.parquet(f"{scratch_dir}/topic")
+    common = ["--topic-folder", f"{scratch_dir}/topic", "--available-now"]
+    wide = ["stream-wide", *common, "--checkpoint", f"{scratch_dir}/ck-wide", "--out-folder", f"{scratch_dir}/wide"]
+    assert main(wide, spark=spark) == 0
+    assert spark.read.parquet(f"{scratch_dir}/wide").count() == clean_quotes(topic).count()
+    rel = [
+        "stream-relational", *common, "--checkpoint", f"{scratch_dir}/ck-rel",
+        "--out-folder", f"{scratch_dir}/rel", "--quarantine-folder", f"{scratch_dir}/q",
+    ]
+    assert main(rel, spark=spark) == 0
+    accepted, rejected = load_relational(topic, on_error="reject")
+    assert spark.read.parquet(f"{scratch_dir}/rel").count() == accepted.count()
+    assert spark.read.parquet(f"{scratch_dir}/q").count() == rejected.count()
