@@ -69,6 +69,11 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     daily.add_argument("--keyspace")
     daily.add_argument("--table", default="daily_quotes")
     daily.add_argument("--store-folder", help="Parquet wide store when no keyspace is given")
+    publish = sub.add_parser("publish", help="publish every stored history line to the topic")
+    publish.add_argument("--history", required=True, help="history folder (code=<symbol>/ CSV files)")
+    publish.add_argument("--kafka-servers")
+    publish.add_argument("--topic", default="quotes")
+    publish.add_argument("--topic-folder", help="recorded topic folder when no Kafka servers are given")
     wide = sub.add_parser("stream-wide", help="stream the topic into the wide store")
     relational = sub.add_parser("stream-relational", help="stream the topic into the relational table")
     for p in (wide, relational):
@@ -86,6 +91,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     relational.add_argument("--quarantine-folder", required=True)
     args = parser.parse_args(argv)
 
+    if args.command == "publish":
+        return _publish(args, spark or SparkSession.builder.appName("quoteflow-publish").getOrCreate())
     if args.command in ("stream-wide", "stream-relational"):
         return _stream(args, spark or SparkSession.builder.appName(f"quoteflow-{args.command}").getOrCreate())
     if args.command == "daily":
@@ -103,19 +110,30 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     return 0
 
 
+def _topic(args):
+    from quoteflow.sinks.topic import KafkaTopic, RecordedTopic
+
+    if args.kafka_servers:
+        return KafkaTopic(args.kafka_servers, args.topic)
+    if args.topic_folder:
+        return RecordedTopic(args.topic_folder, args.topic)
+    raise SystemExit("give --kafka-servers or --topic-folder")
+
+
+def _publish(args, spark: SparkSession) -> int:
+    from quoteflow.plans.publish import publish_history_job
+
+    publish_history_job(spark, args.history, _topic(args))
+    return 0
+
+
 def _daily(args, spark: SparkSession) -> int:
     from quoteflow.plans.publish import daily_run
     from quoteflow.plans.refresh import RefreshRun
-    from quoteflow.sinks.topic import KafkaTopic, RecordedTopic
     from quoteflow.sinks.wide import CassandraWideStore, ParquetWideStore
     from quoteflow.sources.history_files import read_history
 
-    if args.kafka_servers:
-        topic = KafkaTopic(args.kafka_servers, args.topic)
-    elif args.topic_folder:
-        topic = RecordedTopic(args.topic_folder, args.topic)
-    else:
-        raise SystemExit("give --kafka-servers or --topic-folder")
+    topic = _topic(args)
     if args.keyspace:
         store = CassandraWideStore(args.keyspace, args.table)
     elif args.store_folder:

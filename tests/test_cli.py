@@ -58,3 +58,13 @@ def test_stream_loaders(spark, small_tables, scratch_dir):
     accepted, rejected = load_relational(topic, on_error="reject")
     assert spark.read.parquet(f"{scratch_dir}/rel").count() == accepted.count()
     assert spark.read.parquet(f"{scratch_dir}/q").count() == rejected.count()
+
+
+def test_publish(spark, small_tables, scratch_dir):
+    from quoteflow.sinks.history_files import write_history
+    from quoteflow.sources.tables import read_table
+
+    history = f"{scratch_dir}/history"
+    write_history(read_table(spark, small_tables, "history_rows"), history)
+    assert main(["publish", "--history", history, "--topic-folder", f"{scratch_dir}/topic"], spark=spark) == 0
+    assert spark.read.parquet(f"{scratch_dir}/topic").count() == read_table(spark, small_tables, "history_rows").count()
