@@ -12,6 +12,7 @@ folder, publish all history, and clean it into the wide store. Targets are
 Kafka and Cassandra when ``--kafka-servers`` and ``--keyspace`` are given,
 else a recorded-topic folder and a Parquet wide store.
 
+``publish`` resends every stored history line to the topic.
 ``stream-wide`` and ``stream-relational`` start the two continuous loaders:
 topic to wide store (each symbol-date once for the life of the checkpoint)
 and topic to relational table with a quarantine. They run until stopped, or
