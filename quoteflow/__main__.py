@@ -12,7 +12,8 @@ folder, publish all history, and clean it into the wide store. Targets are
 Kafka and Cassandra when ``--kafka-servers`` and ``--keyspace`` are given,
 else a recorded-topic folder and a Parquet wide store.
 
-``publish`` resends every stored history line to the topic.
+``fetch`` requests the feed's pages for every active symbol into an
+attempt log. ``publish`` resends every stored history line to the topic.
 ``stream-wide`` and ``stream-relational`` start the two continuous loaders:
 topic to wide store (each symbol-date once for the life of the checkpoint)
 and topic to relational table with a quarantine. They run until stopped, or
@@ -70,6 +71,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     daily.add_argument("--keyspace")
     daily.add_argument("--table", default="daily_quotes")
     daily.add_argument("--store-folder", help="Parquet wide store when no keyspace is given")
+    fetch = sub.add_parser("fetch", help="request the feed's pages for every active symbol into an attempt log")
+    fetch.add_argument("--tickers", required=True, help="Parquet table of symbols and page limits")
+    fetch.add_argument("--transport", required=True, help="feed endpoint URL, or module:function giving a transport")
+    fetch.add_argument("--out", required=True, help="where to write the attempt log (must not exist)")
+    fetch.add_argument("--concurrency", type=int, default=8, help="symbols fetched in parallel")
+    fetch.add_argument("--delay", type=float, default=1.0, help="seconds to wait after each usable page")
     publish = sub.add_parser("publish", help="publish every stored history line to the topic")
     publish.add_argument("--history", required=True, help="history folder (code=<symbol>/ CSV files)")
     publish.add_argument("--kafka-servers")
@@ -92,6 +99,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     relational.add_argument("--quarantine-folder", required=True)
     args = parser.parse_args(argv)
 
+    if args.command == "fetch":
+        return _fetch(args, spark or SparkSession.builder.appName("quoteflow-fetch").getOrCreate())
     if args.command == "publish":
         return _publish(args, spark or SparkSession.builder.appName("quoteflow-publish").getOrCreate())
     if args.command in ("stream-wide", "stream-relational"):
@@ -121,6 +130,19 @@ def _topic(args):
     raise SystemExit("give --kafka-servers or --topic-folder")
 
 
+def _fetch(args, spark: SparkSession) -> int:
+    from pyspark.sql import functions as F
+
+    from quoteflow.sources.feed import fetch_attempts, load_transport
+
+    tickers = spark.read.parquet(args.tickers)
+    if "active" in tickers.columns:
+        tickers = tickers.where(F.coalesce(F.col("active"), F.lit(True)))
+    attempts = fetch_attempts(tickers, load_transport(args.transport), delay=args.delay, concurrency=args.concurrency)
+    attempts.write.mode("errorifexists").parquet(args.out)
+    return 0
+
+
 def _publish(args, spark: SparkSession) -> int:
     from quoteflow.plans.publish import publish_history_job
 

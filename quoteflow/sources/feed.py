@@ -142,7 +142,7 @@ def fetch_attempts(
 # --- the same fetch as a Spark data source ------------------------------------------
 
 
-def _load_transport(spec: str) -> Transport:
+def load_transport(spec: str) -> Transport:
     """``module:function`` naming a transport factory taking no arguments, or an http(s) endpoint."""
     if spec.startswith(("http://", "https://")):
         return http_transport(spec)
@@ -188,7 +188,7 @@ class _QuotePagesReader(DataSourceReader):
         return [InputPartition(self.symbols[i :: self.groups]) for i in range(self.groups)]
 
     def read(self, partition):
-        transport = _load_transport(self.transport)
+        transport = load_transport(self.transport)
         for symbol in partition.value:
             yield from fetch_symbol(
                 symbol, self.page_limit, transport, self.page_size, self.max_attempts, self.delay

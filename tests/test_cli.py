@@ -68,3 +68,18 @@ def test_publish(spark, small_tables, scratch_dir):
     write_history(read_table(spark, small_tables, "history_rows"), history)
     assert main(["publish", "--history", history, "--topic-folder", f"{scratch_dir}/topic"], spark=spark) == 0
     assert spark.read.parquet(f"{scratch_dir}/topic").count() == read_table(spark, small_tables, "history_rows").count()
+
+
+def test_fetch(spark, scratch_dir):
+    tickers = spark.createDataFrame(
+        [("AAA", None, True), ("BBB", None, True), ("ZZZ", None, False)], "code string, pages_wanted int, active boolean"
+    )
+    tickers.write.parquet(f"{scratch_dir}/tickers")
+    args = [
+        "fetch", "--tickers", f"{scratch_dir}/tickers", "--transport", "tests.test_feed:scripted_transport",
+        "--out", f"{scratch_dir}/attempts", "--delay", "0", "--concurrency", "2",
+    ]
+    assert main(args, spark=spark) == 0
+    log = spark.read.parquet(f"{scratch_dir}/attempts")
+    assert {r["code"] for r in log.select("code").distinct().collect()} == {"AAA", "BBB"}
+    assert log.where("code = 'AAA' and page = 2").count() == 5
