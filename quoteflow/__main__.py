@@ -53,6 +53,7 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Parse the command line and run it; returns the process exit code."""
     parser = argparse.ArgumentParser(prog="quoteflow", description="Run quote jobs on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the jobs")

@@ -36,6 +36,7 @@ def long(x: str) -> str:
 
 
 def padded_date(x: str) -> str:
+    """Zero-padded day-first date text to a date, else NULL."""
     return (
         f"(CASE WHEN regexp_full_match({x}, '\\d{{2}}/\\d{{2}}/\\d{{4}}') "
         f"THEN CAST(try_strptime({x}, '%d/%m/%Y') AS DATE) END)"
@@ -43,6 +44,7 @@ def padded_date(x: str) -> str:
 
 
 def flexible_date(x: str) -> str:
+    """Day-first date text with optional padding to a date, else NULL."""
     return (
         f"(CASE WHEN regexp_full_match({x}, '\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}') "
         f"THEN CAST(try_strptime({x}, '%d/%m/%Y') AS DATE) END)"
@@ -50,6 +52,7 @@ def flexible_date(x: str) -> str:
 
 
 def magnitude(x: str) -> str:
+    """First run of digits and dots as a double, else NULL."""
     return f"TRY_CAST(NULLIF(regexp_extract({x}, '[0-9.]+'), '') AS DOUBLE)"
 
 
@@ -57,10 +60,12 @@ CHANGE = "'^([-0-9.]+)\\(([-0-9.]+)\\s*%'"
 
 
 def change_matches(x: str) -> str:
+    """Whether the text has the amount(percent %) form."""
     return f"regexp_matches({x}, {CHANGE})"
 
 
 def change_part(x: str, group: int) -> str:
+    """Signed amount (group 1) or percent (group 2) of the change, else NULL."""
     return f"(CASE WHEN {change_matches(x)} THEN {num(f'regexp_extract({x}, {CHANGE}, {group})')} END)"
 
 
@@ -91,6 +96,7 @@ decoded AS (
 
 
 def wide_select(prefix: str = "") -> str:
+    """Select list of the twelve lenient wide columns."""
     cols = [f"{prefix}code AS code", f"{padded_date(prefix + 'Ngay')} AS ngay"]
     typed = {c: num(prefix + s) for c, s in WIDE_DOUBLE_SOURCES.items()}
     typed.update({c: long(prefix + s) for c, s in WIDE_LONG_SOURCES.items()})
@@ -100,6 +106,7 @@ def wide_select(prefix: str = "") -> str:
 
 
 def strict_reason(prefix: str = "", malformed: str | None = "malformed") -> str:
+    """First reason the strict path refuses a row, NULL when accepted."""
     missing = " OR ".join(f"{prefix}{n} IS NULL" for n in MESSAGE_FIELDS)
     bad_number = " OR ".join(f"{num(prefix + s)} IS NULL" for s in RELATIONAL_NUMBER_SOURCES.values())
     ch = prefix + "ThayDoi"
@@ -114,6 +121,7 @@ def strict_reason(prefix: str = "", malformed: str | None = "malformed") -> str:
 
 
 def relational_select(prefix: str = "") -> str:
+    """Select list of the thirteen strict relational columns."""
     cols = {
         "ngay": flexible_date(prefix + "Ngay"),
         "code": prefix + "code",

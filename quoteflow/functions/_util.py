@@ -5,4 +5,5 @@ from pyspark.sql import functions as F
 
 
 def as_column(c: Column | str) -> Column:
+    """A column from a column or a column name."""
     return F.col(c) if isinstance(c, str) else c

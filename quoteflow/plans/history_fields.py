@@ -40,23 +40,28 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def date_padded(history: DataFrame) -> DataFrame:
+    """Each line's zero-padded day-first date."""
     return history.select(*ROW_KEY, padded_date("Ngay").alias("ngay"))
 
 
 def date_flexible(history: DataFrame) -> DataFrame:
+    """Each line's day-first date with optional padding, and whether strict loading refuses it."""
     ngay = flexible_date("Ngay")
     return history.select(*ROW_KEY, ngay.alias("ngay"), ngay.isNull().alias("reject"))
 
 
 def double_lenient(history: DataFrame) -> DataFrame:
+    """Each line's seven prices and values as doubles."""
     return history.select(*ROW_KEY, *[numeric_double(src).alias(c) for c, src in WIDE_DOUBLE_SOURCES.items()])
 
 
 def long_lenient(history: DataFrame) -> DataFrame:
+    """Each line's two volumes as 64-bit integers, fraction dropped."""
     return history.select(*ROW_KEY, *[lenient_long(src).alias(c) for c, src in WIDE_LONG_SOURCES.items()])
 
 
 def double_strict(history: DataFrame) -> DataFrame:
+    """Each line's nine numbers as doubles, and whether strict loading refuses the line."""
     values = {c: numeric_double(src) for c, src in RELATIONAL_NUMBER_SOURCES.items()}
     reject = None
     for v in values.values():
@@ -65,10 +70,12 @@ def double_strict(history: DataFrame) -> DataFrame:
 
 
 def change_magnitude_rows(history: DataFrame) -> DataFrame:
+    """Each line's unsigned change magnitude."""
     return history.select(*ROW_KEY, change_magnitude("ThayDoi").alias("thaydoi"))
 
 
 def change_parts_rows(history: DataFrame) -> DataFrame:
+    """Each line's signed change amount and percent, and whether strict loading refuses it."""
     amount, percent = change_amount("ThayDoi"), change_percent("ThayDoi")
     reject = F.col("ThayDoi").isNull() | (change_matches("ThayDoi") & (amount.isNull() | percent.isNull()))
     return history.select(
@@ -87,10 +94,12 @@ def message_key() -> F.Column:
 
 
 def encode_json(history: DataFrame) -> DataFrame:
+    """Each line's published JSON value."""
     return history.select(*ROW_KEY, message_value().alias("value"))
 
 
 def keyed_message(history: DataFrame) -> DataFrame:
+    """Each line's message key."""
     return history.select(*ROW_KEY, message_key().alias("key"))
 
 

@@ -56,6 +56,7 @@ class RefreshRun:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "RefreshRun":
+        """A run over the stored tables of a folder."""
         return cls(
             read_table(spark, tables_dir, "tickers"),
             read_table(spark, tables_dir, "fetch_attempts"),
@@ -84,6 +85,7 @@ class RefreshRun:
 
     @cached_property
     def runs(self) -> DataFrame:
+        """Each recorded page within its limit, with its place in the symbol's run."""
         return page_runs(self.checked, self.tickers)
 
     @cached_property
@@ -93,6 +95,7 @@ class RefreshRun:
 
     @cached_property
     def kept_elements(self) -> DataFrame:
+        """Every element of every kept page, with the rows listed before its page."""
         return page_elements(self.kept, keep=("rows_before",))
 
     @cached_property
@@ -102,6 +105,7 @@ class RefreshRun:
 
     @cached_property
     def fetched(self) -> DataFrame:
+        """Kept page rows in merge form (src 1, ord by page then position)."""
         return fetched_rows(self.kept_rows)
 
     @cached_property

@@ -61,9 +61,11 @@ class Storage:
         self.fs = self.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path) -> bool:
+        """Whether the path exists."""
         return self.fs.exists(self.Path(path) if isinstance(path, str) else path)
 
     def is_folder(self, path: str) -> bool:
+        """Whether the path exists and is a folder."""
         p = self.Path(path)
         return self.fs.exists(p) and self.fs.getFileStatus(p).isDirectory()
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 @dataclass
 class RelationalTable:
+    """The relational quote table: a JDBC table (url and table) or a Parquet folder (path)."""
+
     url: str | None = None
     table: str | None = None
     properties: Mapping[str, str] = field(default_factory=dict)
@@ -42,6 +44,7 @@ class RelationalTable:
             rows.write.mode("append").parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The table's current rows."""
         if self.url is not None:
             return spark.read.jdbc(self.url, self.table, properties=dict(self.properties))
         return spark.read.parquet(self.path)

@@ -36,11 +36,14 @@ PRODUCER_OPTIONS = {
 
 @dataclass
 class KafkaTopic:
+    """A Kafka topic written with durable producer settings."""
+
     bootstrap_servers: str
     topic: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def writer_options(self) -> dict[str, str]:
+        """Options for Spark's Kafka sink, caller options last."""
         return {
             **PRODUCER_OPTIONS,
             "kafka.bootstrap.servers": self.bootstrap_servers,
@@ -53,11 +56,14 @@ class KafkaTopic:
         messages.select("key", "value").write.format("kafka").options(**self.writer_options()).save()
 
     def stream_options(self) -> dict[str, str]:
+        """The same options, for a streaming Kafka sink."""
         return self.writer_options()
 
 
 @dataclass
 class RecordedTopic:
+    """A folder holding a topic's records with Kafka's columns, appended to in order."""
+
     folder: str
     topic: str = "quotes"
     partitions: int = 3
@@ -96,4 +102,5 @@ class RecordedTopic:
         out.select(*TOPIC_COLUMNS).write.mode("append").parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """Every record of the recorded topic."""
         return spark.read.parquet(self.folder).select(*TOPIC_COLUMNS)

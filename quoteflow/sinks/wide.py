@@ -35,10 +35,13 @@ def upsert(store: DataFrame, rows: DataFrame) -> DataFrame:
 
 @dataclass
 class CassandraWideStore:
+    """A Cassandra table keyed by (code, ngay); every write is an upsert."""
+
     keyspace: str
     table: str
 
     def write(self, rows: DataFrame) -> None:
+        """Upsert the rows."""
         (
             rows.select(*WIDE_COLUMNS)
             .write.format("org.apache.spark.sql.cassandra")
@@ -48,6 +51,7 @@ class CassandraWideStore:
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The store's current rows."""
         return (
             spark.read.format("org.apache.spark.sql.cassandra")
             .options(keyspace=self.keyspace, table=self.table)
@@ -56,6 +60,7 @@ class CassandraWideStore:
         )
 
     def stream_options(self) -> dict[str, str]:
+        """Options for a streaming Cassandra sink."""
         return {"keyspace": self.keyspace, "table": self.table}
 
 
@@ -82,6 +87,7 @@ class ParquetWideStore:
         return sorted(out)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The store's current rows."""
         versions = self._completed_versions(spark)
         if not versions:
             from quoteflow.schema import WIDE_SCHEMA
@@ -91,6 +97,7 @@ class ParquetWideStore:
         return keep_first(stacked, WIDE_KEY, [F.col("version").desc()]).select(*WIDE_COLUMNS)
 
     def write(self, rows: DataFrame) -> None:
+        """Upsert the rows."""
         versions = self._completed_versions(rows.sparkSession)
         number = versions[-1][0] + 1 if versions else 1
         rows.select(*WIDE_COLUMNS).write.parquet(f"{self.root}/version={number:09d}")

@@ -8,6 +8,7 @@ QUOTE_TABLES = ("tickers", "fetch_attempts", "history_rows", "topic_messages", "
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` is stored under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

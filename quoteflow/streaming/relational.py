@@ -24,6 +24,7 @@ from quoteflow.sinks.relational import RelationalTable
 
 
 def relational_batch_writer(table: RelationalTable, quarantine: RelationalTable) -> Callable[[DataFrame, int], None]:
+    """The per-batch writer of the relational stream: accepted rows to ``table``, refusals to ``quarantine``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         decoded = with_payload(distinct_messages(batch), [*MESSAGE_ID, "key", "value"]).persist()
         try:
@@ -43,6 +44,7 @@ def start_load_relational_stream(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
+    """Start the relational stream with offsets in ``checkpoint``."""
     writer = messages.writeStream.foreachBatch(relational_batch_writer(table, quarantine))
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
@@ -83,6 +85,7 @@ def start_fanout_stream(
     checkpoint: str,
     available_now: bool = False,
 ) -> StreamingQuery:
+    """Start one stream that feeds the wide store and the relational table."""
     writer = messages.writeStream.foreachBatch(fanout_batch_writer(wide_store, table, quarantine))
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:

@@ -23,10 +23,12 @@ class StreamTarget:
 
     @classmethod
     def folder(cls, path: str, format: str = "parquet") -> "StreamTarget":
+        """A file sink writing ``format`` files under ``path``."""
         return cls(format=format, path=path)
 
     @classmethod
     def cassandra(cls, keyspace: str, table: str) -> "StreamTarget":
+        """A Cassandra table sink."""
         return cls(format="org.apache.spark.sql.cassandra", options={"keyspace": keyspace, "table": table})
 
 
