@@ -102,3 +102,45 @@ def test_connector_settings():
     assert dict(target.options) == {"keyspace": "markets", "table": "daily_quotes"}
     table = RelationalTable(url="jdbc:postgresql://db/quotes", table="stock_prices", max_connections=4)
     assert table.jdbc_properties() == {"batchsize": "10000", "numPartitions": "4"}
+
+
+def test_reconcile_statuses_on_made_up_rows(spark):
+    import datetime as dt
+
+    from quoteflow.plans.clean import wide_store_reconcile
+    from quoteflow.schema import TOPIC_SCHEMA
+
+    def message(offset, code, day, close):
+        value = json.dumps({
+            "Ngay": day, "GiaDieuChinh": "1", "GiaDongCua": close, "ThayDoi": "N/A", "KhoiLuongKhopLenh": "1",
+            "GiaTriKhopLenh": "1", "KLThoaThuan": "1", "GtThoaThuan": "1", "GiaMoCua": "1", "GiaCaoNhat": "1",
+            "GiaThapNhat": "1", "code": code,
+        }).encode()
+        return (0, offset, b"k", value, "quotes", dt.datetime(2024, 1, 1, 0, 0, offset))
+
+    topic = spark.createDataFrame(
+        [
+            message(0, "A", "01/01/2024", "1"),
+            message(1, "A", "02/01/2024", "NaN"),
+            message(2, "B", "01/01/2024", "7"),
+            message(3, "D", "01/01/2024", "1"),
+        ],
+        TOPIC_SCHEMA,
+    )
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+    stored = [
+        ("A", d1, 1.0, 1.0, None, 1, 1.0, 1, 1.0, 1.0, 1.0, 1.0),  # same: NULL equals NULL
+        ("A", d2, 1.0, float("nan"), None, 1, 1.0, 1, 1.0, 1.0, 1.0, 1.0),  # same: NaN equals NaN
+        ("B", d1, 2.0, 8.0, None, 1, 1.0, 1, 1.0, 1.0, 1.0, 1.0),  # differs in two columns
+        ("C", d3, 1.0, 1.0, None, 1, 1.0, 1, 1.0, 1.0, 1.0, 1.0),  # only in the store
+    ]
+    out = {(r["code"], r["ngay"]): (r["status"], r["n_diff"]) for r in wide_store_reconcile(
+        spark.createDataFrame(stored, WIDE_SCHEMA), topic
+    ).collect()}
+    assert out == {
+        ("A", d1): ("same", 0),
+        ("A", d2): ("same", 0),
+        ("B", d1): ("differs", 2),
+        ("C", d3): ("store_only", 0),
+        ("D", d1): ("topic_only", 0),
+    }
