@@ -126,6 +126,26 @@ def _closing_document(placed: DataFrame) -> DataFrame:
     )
 
 
+def mixed(documents: DataFrame) -> DataFrame:
+    """``documents`` with each row as often as the mix takes it; all columns stay as they are.
+
+    Rows that share an id and a text are interchangeable, so their copies are
+    added up and dealt to one of them.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    named = documents.select(
+        F.struct("*").alias("document"), F.xxhash64("doc_id", text, "source").alias("name"), "text", "source"
+    )
+    copies = mix(named, ["name"]).where("copies > 0").select("name", "copies")
+    copies = copies.groupBy("name").agg(F.sum("copies").cast("int").alias("copies"))
+    return (
+        named.dropDuplicates(["name"])
+        .join(copies, "name")
+        .select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document"))
+        .select("document.*")
+    )
+
+
 def mix_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents mixed by source weights 1, 2, 3 with at most three epochs of any source."""
     return mix(read_table(spark, tables, "documents"), ["doc_id"]).drop("source")
