@@ -13,10 +13,11 @@ import base64
 import heapq
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ from quoteflow.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: a worker that knows more distinct words than this forgets them before its next batch
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
+#: characters of text that are encoded together
+STRETCH_CHARS = 6_000_000
 
 
 class ByteBpe:
@@ -40,15 +43,20 @@ class ByteBpe:
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.pieces = regex.compile(pattern).findall
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        self._forget()
+
+    @cached_property
+    def _merges(self) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs of tokens that merge, sorted, and what each makes."""
+        ranks = self.ranks
         merges = {
             (ranks[token[:cut]] << 32) + ranks[token[cut:]]: rank
             for token, rank in ranks.items()
             for cut in range(1, len(token))
             if token[:cut] in ranks and token[cut:] in ranks
         }
-        self._pairs = np.array(sorted(merges), np.int64)
-        self._merged = np.array([merges[pair] for pair in self._pairs.tolist()], np.int64)
-        self._forget()
+        pairs = np.array(sorted(merges), np.int64)
+        return pairs, np.array([merges[pair] for pair in pairs.tolist()], np.int64)
 
     def _forget(self) -> None:
         self._words = WordNumbers()
@@ -58,8 +66,9 @@ class ByteBpe:
     def _merge(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token made of each pair of tokens, or -1. Word ends (negative) merge with nothing."""
         pairs = (left << 32) + right
-        at = np.minimum(np.searchsorted(self._pairs, pairs), len(self._pairs) - 1)
-        return np.where((self._pairs[at] == pairs) & (left >= 0) & (right >= 0), self._merged[at], -1)
+        known, merged = self._merges
+        at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+        return np.where((known[at] == pairs) & (left >= 0) & (right >= 0), merged[at], -1)
 
     def encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words, one after another, and how many each word has.
@@ -161,6 +170,15 @@ def default_ranks() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
 
+def _stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about ``STRETCH_CHARS`` of text (its last column), a long text by itself."""
+    lengths = pc.fill_null(pc.utf8_length(batch.columns[-1]), 0).to_numpy(zero_copy_only=False)
+    part = (np.cumsum(lengths) - 1) // STRETCH_CHARS
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    for start, end in zip(cuts, cuts[1:]):
+        yield batch.slice(start, end - start)
+
+
 def encode(
     documents: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",), ranks_path: str | None = None
 ) -> DataFrame:
@@ -175,10 +193,12 @@ def encode(
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(path)
         for batch in batches:
-            *others, texts = batch.columns
-            ids, counts = bpe.encode(text.as_py() or "" for text in texts)
-            ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-            yield pa.RecordBatch.from_arrays([*others, pa.ListArray.from_arrays(ends, pa.array(ids))], names=[*keep, "ids"])
+            for part in _stretches(batch):
+                *others, texts = part.columns
+                ids, counts = bpe.encode(text.as_py() or "" for text in texts)
+                ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*others, lists], names=[*keep, "ids"])
 
     schema = StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType()))])
     return documents.select(*keep, F.col(text_col).alias("_text")).mapInArrow(encode_batches, schema)
