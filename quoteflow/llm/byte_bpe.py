@@ -30,9 +30,9 @@ from quoteflow.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: a worker that knows more distinct words than this forgets them before its next batch
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 #: characters of text that are encoded together
-STRETCH_CHARS = 6_000_000
+STRETCH_CHARS = 2_000_000
 
 
 class ByteBpe:
