@@ -8,7 +8,14 @@ the same on batch and streaming DataFrames.
 from quoteflow.functions.change import change_amount, change_magnitude, change_matches, change_percent
 from quoteflow.functions.dates import flexible_date, padded_date
 from quoteflow.functions.numbers import lenient_long, numeric_double
-from quoteflow.functions.payload import decode_payload, encode_payload, is_json_object, payload_text
+from quoteflow.functions.payload import (
+    decode_payload,
+    encode_payload,
+    is_json_object,
+    is_one_value,
+    literal_member,
+    payload_text,
+)
 
 __all__ = [
     "change_amount",
@@ -19,7 +26,9 @@ __all__ = [
     "encode_payload",
     "flexible_date",
     "is_json_object",
+    "is_one_value",
     "lenient_long",
+    "literal_member",
     "numeric_double",
     "padded_date",
     "payload_text",

@@ -21,6 +21,26 @@ def is_json_object(text: Column | str) -> Column:
     return F.json_object_keys(as_column(text)).isNotNull()
 
 
+def is_one_value(text: Column | str) -> Column:
+    """True when the text is one JSON value with nothing but white space around it.
+
+    JSON readers stop at the end of the first value; wrapped in brackets, text
+    that follows it makes the array longer or malformed.
+    """
+    length = F.json_array_length(F.concat(F.lit("["), as_column(text), F.lit("]")))
+    return F.coalesce(length == 1, F.lit(False))
+
+
+def literal_member(text: Column | str, name: str, value: Column) -> Column:
+    """``value``, or the digits as written where the text gives member ``name`` as a bare number.
+
+    Parsing turns 23.50 into 23.5 and 1e3 into 1000.0. Quotes inside strings
+    are escaped, so the pattern only finds members.
+    """
+    written = F.regexp_extract(as_column(text), f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(value.isNotNull() & (written != ""), written).otherwise(value)
+
+
 def decode_payload(text: Column | str, schema=MESSAGE_SCHEMA) -> Column:
     """Struct of the named members of a JSON object, each as text.
 

@@ -16,12 +16,13 @@ from quoteflow.functions import (
     change_matches,
     change_percent,
     flexible_date,
+    is_one_value,
     lenient_long,
+    literal_member,
     numeric_double,
     padded_date,
     payload_text,
 )
-from quoteflow.operators.spread import spread_small_input
 from quoteflow.schema import (
     MESSAGE_FIELDS,
     MESSAGE_ID,
@@ -38,6 +39,8 @@ _PAYLOAD_SCHEMA = T.StructType(
     + [T.StructField(_CORRUPT, T.StringType(), True)]
 )
 _PAYLOAD = "__payload"
+# A member given as a bare number, whose digits are then read from the text.
+BARE_NUMBER = r'"\s*:\s*-?[0-9]'
 
 # Reasons the strict path refuses a message, in the order they are checked.
 REJECT_REASONS = ("malformed", "missing_field", "bad_date", "bad_number", "bad_change")
@@ -79,14 +82,23 @@ def with_payload(topic: DataFrame, keep: list[str]) -> DataFrame:
     """
     text = payload_text("value")
     parsed_struct = F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    source = spread_small_input(topic.select(*dict.fromkeys([*keep, "value"])), MESSAGE_ID)
-    parsed = source.select(*keep, F.explode(F.array(parsed_struct)).alias(_PAYLOAD))
-    p = F.col(_PAYLOAD)
-    malformed = p.isNull() | p[_CORRUPT].isNotNull()
+    once = F.struct(
+        parsed_struct.alias("fields"),
+        is_one_value(text).alias("whole"),
+        F.when(text.rlike(BARE_NUMBER), text).alias("numbers_in"),
+    )
+    parsed = topic.select(*keep, F.explode(F.array(once)).alias(_PAYLOAD))
+    p = F.col(_PAYLOAD)["fields"]
+    numbers_in = F.col(_PAYLOAD)["numbers_in"]
+    malformed = p.isNull() | p[_CORRUPT].isNotNull() | ~F.col(_PAYLOAD)["whole"]
+
+    def member(name: str) -> Column:
+        return F.when(numbers_in.isNull(), p[name]).otherwise(literal_member(numbers_in, name, p[name]))
+
     return parsed.select(
         *keep,
         malformed.alias("malformed"),
-        *[F.when(~malformed, p[n]).alias(n) for n in MESSAGE_FIELDS],
+        *[F.when(~malformed, member(n)).alias(n) for n in MESSAGE_FIELDS],
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteflow.operators.spread import spread_small_input
+from quoteflow.functions import is_one_value
 from quoteflow.schema import DEFAULT_PAGE_LIMIT, MAX_ATTEMPTS, MESSAGE_FIELDS, RAW_FIELDS
 
 PAGE_KEY = ["code", "page"]
@@ -42,8 +42,6 @@ def fetch_pages(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
     not retried. Pages that failed every try are reported with ``ok`` false.
     """
     tries = attempts.where(F.col("attempt") <= max_attempts).select(*PAGE_KEY, "attempt", "error", "body")
-    # Hashing on the page key also gives the window below its partitioning.
-    tries = spread_small_input(tries, PAGE_KEY)
     page = Window.partitionBy(*PAGE_KEY)
     succeeded = F.col("error").isNull()
     tries = tries.withColumn("first_ok", F.min(F.when(succeeded, F.col("attempt"))).over(page))
@@ -60,16 +58,16 @@ def checked_pages(pages: DataFrame) -> DataFrame:
     """Each requested page with its envelope read once: ``usable``, ``n_rows`` and ``rows``.
 
     Usable means the page was fetched (``ok``) and its body is a JSON object
-    whose ``Success`` is JSON true and whose ``Data.Data`` is a non-empty
+    and nothing else, whose ``Success`` is JSON true and whose ``Data.Data`` is a non-empty
     list; a missing ``Success`` counts as false. ``n_rows`` is the list's
     length when it is a list, else 0. ``rows`` keeps the list's elements as
     JSON text for later flattening, so no body is parsed twice.
     """
     env = F.from_json("body", ENVELOPE_SCHEMA)
-    parsed = pages.select(*PAGE_KEY, "attempts", "ok", "last_error", env.alias("__env"))
+    parsed = pages.select(*PAGE_KEY, "attempts", "ok", "last_error", env.alias("__env"), is_one_value("body").alias("__whole"))
     rows = F.col("__env")["Data"]["Data"]
     n_rows = F.when(F.col("ok") & rows.isNotNull(), F.size(rows)).otherwise(F.lit(0))
-    usable = F.col("ok") & F.coalesce(F.col("__env")["Success"], F.lit(False)) & (n_rows > 0)
+    usable = F.col("ok") & F.col("__whole") & F.coalesce(F.col("__env")["Success"], F.lit(False)) & (n_rows > 0)
     return parsed.select(
         *PAGE_KEY,
         "attempts",

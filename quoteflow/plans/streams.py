@@ -37,9 +37,7 @@ def run_clean_quotes_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the wide cleaning as a checkpointed stream until the topic is drained."""
     run = new_run_dir(spark, "clean-quotes-stream")
     target = StreamTarget.folder(f"{run}/wide")
-    rows = wide.clean_quotes_stream(
-        recorded_topic_stream(spark, tables_dir), parse_partitions=spark.sparkContext.defaultParallelism
-    )
+    rows = wide.clean_quotes_stream(recorded_topic_stream(spark, tables_dir))
     drain(wide.start(rows, target, f"{run}/checkpoint", True))
     return spark.read.parquet(target.path)
 

@@ -11,7 +11,9 @@ folder into place, moving the replaced folder to ``<root>/_replaced-<run>/``
 (kept, not deleted, for the caller to inspect or purge). If the write fails,
 the live history is unchanged and the staging folder of this run is removed.
 Folders starting with ``_`` are invisible to Spark's file readers. The swap
-is atomic per symbol, not across symbols.
+is atomic per symbol, not across symbols. If a folder cannot be moved into
+place, the replaced one is moved back; if the process dies between the two
+moves, the next write moves it back before it starts.
 """
 
 from __future__ import annotations
@@ -55,6 +57,7 @@ def write_history(
     )
     ordered = ordered.sortWithinPartitions("code", "line_no").drop("line_no")
     storage = Storage(spark, staging)
+    _finish_swaps(storage, root.rstrip("/"))
     try:
         (
             ordered.write.partitionBy("code")
@@ -69,6 +72,19 @@ def write_history(
     return _swap_in(storage, root.rstrip("/"), staging, run)
 
 
+def _move_back(storage: Storage, replaced, live) -> None:
+    if storage.fs.exists(replaced) and not storage.fs.exists(live):
+        storage.fs.rename(replaced, live)
+
+
+def _finish_swaps(storage: Storage, root: str) -> None:
+    """Move back symbols that an interrupted write had moved aside and not replaced, the latest first."""
+    moved_aside = [s for s in storage.children(root) if s.getPath().getName().startswith("_replaced-")]
+    for folder in sorted(moved_aside, key=lambda s: s.getModificationTime(), reverse=True):
+        for status in storage.children(folder.getPath().toString()):
+            _move_back(storage, status.getPath(), storage.Path(f"{root}/{status.getPath().getName()}"))
+
+
 def _swap_in(storage: Storage, root: str, staging: str, run: str) -> list[str]:
     fs, Path = storage.fs, storage.Path
     replaced_root = Path(f"{root}/_replaced-{run}")
@@ -82,7 +98,13 @@ def _swap_in(storage: Storage, root: str, staging: str, run: str) -> list[str]:
             fs.mkdirs(replaced_root)
             if not fs.rename(live, Path(replaced_root, name)):
                 raise OSError(f"could not move aside {live}")
-        if not fs.rename(status.getPath(), live):
+        try:
+            moved = fs.rename(status.getPath(), live)
+        except Exception:
+            _move_back(storage, Path(replaced_root, name), live)
+            raise
+        if not moved:
+            _move_back(storage, Path(replaced_root, name), live)
             raise OSError(f"could not move {status.getPath()} into place")
         swapped.append(name)
     fs.delete(Path(staging), True)

@@ -59,6 +59,11 @@ class CassandraWideStore:
             .select(*WIDE_COLUMNS)
         )
 
+    def append_new_keys(self, rows: DataFrame) -> None:
+        """Write only rows whose key the table does not hold yet."""
+        held = self.read(rows.sparkSession).select(*WIDE_KEY)
+        self.write(rows.join(held, WIDE_KEY, "left_anti"))
+
     def stream_options(self) -> dict[str, str]:
         """Options for a streaming Cassandra sink."""
         return {"keyspace": self.keyspace, "table": self.table}
@@ -98,8 +103,9 @@ class ParquetWideStore:
 
     def write(self, rows: DataFrame) -> None:
         """Upsert the rows."""
-        versions = self._completed_versions(rows.sparkSession)
-        number = versions[-1][0] + 1 if versions else 1
+        # Unfinished versions of failed writes stay ignored, but their numbers are taken.
+        names = [status.getPath().getName() for status in Storage(rows.sparkSession, self.root).children(self.root)]
+        number = 1 + max((int(name.split("=", 1)[1]) for name in names if name.startswith("version=")), default=0)
         rows.select(*WIDE_COLUMNS).write.parquet(f"{self.root}/version={number:09d}")
 
     def append_new_keys(self, rows: DataFrame) -> None:

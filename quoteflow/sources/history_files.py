@@ -11,9 +11,8 @@ make a CSV file unsplittable, so each file is read whole by one task and its
 rows get consecutive ``monotonically_increasing_id`` values. One small
 aggregation gives each file its first id, its line count and its header
 row; a running sum over the few files of a symbol gives each file's first
-line number. That per-file table has one row per listed file - the driver
-already holds the file listing - so it is broadcast and the lines themselves
-are never shuffled.
+line number. That per-file table has one row per file; where it is small,
+Spark broadcasts it and the lines themselves are not shuffled.
 
 Cell conventions: an empty quoted cell (``""``) is the empty string, an
 empty unquoted cell or a missing trailing cell is NULL; doubled quotes,
@@ -51,7 +50,6 @@ def read_header_csv(
     spark: SparkSession,
     root: str,
     fields: Sequence[str] = tuple(RAW_FIELDS),
-    extra_columns: int = 8,
     symbol_from: str = "folder",
 ) -> DataFrame:
     """Rows of every symbol's CSV files under ``root``, cells bound by header name.
@@ -62,7 +60,7 @@ def read_header_csv(
     symbol). Output: ``code``, ``line_no`` (1-based within the symbol, in
     file-name then line order) and one string column per name in ``fields``.
     A file whose header lacks one of ``fields`` fails the read. Headers may
-    list up to ``extra_columns`` further columns, which are ignored. An absent
+    list any further columns, which are ignored. An absent
     ``root`` gives an empty result; any other read error fails.
     """
     if symbol_from not in ("folder", "file_name"):
@@ -75,7 +73,7 @@ def read_header_csv(
     if not Storage(spark, root).exists(root):
         return spark.createDataFrame([], out_schema)
 
-    width = len(fields) + extra_columns
+    width = _widest_header(spark, root, fields)
     if symbol_from == "folder":
         raw = spark.read.schema(positional_schema(width)).options(**CSV_READ_OPTIONS).csv(root)
     else:
@@ -90,6 +88,15 @@ def read_header_csv(
     return bind_by_header(raw, fields)
 
 
+def _widest_header(spark: SparkSession, root: str, fields: Sequence[str]) -> int:
+    """At most this many cells stand in any header line under ``root`` (a line that names every field)."""
+    lines = spark.read.text(root).select("value")
+    for name in fields:
+        lines = lines.where(F.col("value").contains(name))
+    cells = F.length("value") - F.length(F.replace("value", F.lit(","))) + 1
+    return max(len(fields), lines.agg(F.max(cells)).first()[0] or 0)
+
+
 def positional_schema(width: int) -> T.StructType:
     """``c0 .. c<width-1>`` text cells plus the ``code`` folder column."""
     return T.StructType(
@@ -126,7 +133,7 @@ def bind_by_header(raw: DataFrame, fields: Sequence[str] = tuple(RAW_FIELDS)) ->
         positions.append(F.when(pos == 0, failure).otherwise(pos).cast("int").alias(f"__pos_{name}"))
     files = files.select("__file", "__first", "__lines_before", *positions)
 
-    data = lines.join(F.broadcast(files), "__file").where(F.col("__id") > F.col("__first"))
+    data = lines.join(files, "__file").where(F.col("__id") > F.col("__first"))
     return data.select(
         "code",
         (F.col("__lines_before") + F.col("__id") - F.col("__first")).cast("long").alias("line_no"),

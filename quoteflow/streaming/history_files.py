@@ -19,8 +19,13 @@ from quoteflow.sources.history_files import CSV_READ_OPTIONS, bind_by_header, po
 from quoteflow.streaming.targets import write_batch_once
 
 
-def history_file_stream(spark: SparkSession, folder: str, extra_columns: int = 8) -> DataFrame:
-    """Positional rows of CSV files arriving under ``folder`` (one ``code=`` folder per symbol)."""
+def history_file_stream(spark: SparkSession, folder: str, extra_columns: int = 200) -> DataFrame:
+    """Positional rows of CSV files arriving under ``folder`` (one ``code=`` folder per symbol).
+
+    A stream fixes its columns before the first file arrives: headers may list
+    up to ``extra_columns`` columns besides the known ones. A known column
+    beyond that fails the batch.
+    """
     schema = positional_schema(len(RAW_FIELDS) + extra_columns)
     return spark.readStream.schema(schema).options(**CSV_READ_OPTIONS).csv(folder)
 
