@@ -91,10 +91,11 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     order = np.argsort(owner, kind="stable")
     bucket = bucket[order]
     ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(vocabulary)))])
-    features = [
-        np.unique(np.concatenate([np.empty(0, np.uint32), *(bucket[ends[w] : ends[w + 1]] for w in own)]), return_counts=True)
-        for own in words
-    ]
+    features = []
+    for own in words:
+        ngrams = np.concatenate([np.empty(0, np.uint32), *(bucket[ends[w] : ends[w + 1]] for w in own)])
+        found, times = np.unique(ngrams, return_counts=True)
+        features.append((found, times.astype(np.float32)))
     counts = np.zeros((2, buckets))
     for (found, _), label in zip(features, toxic.astype(int)):
         counts[label, found] += 1
@@ -145,15 +146,18 @@ class Scorer:
         return 1 / (1 + np.exp(-np.clip(raw, -500, 500)))
 
 
-def train(labelled: DataFrame, texts_per_label: int = TRAINING_TEXTS) -> ToxicityModel:
-    """Train on ``labelled`` (``text``, ``toxic``): at most ``texts_per_label`` texts of each label, picked by hash.
+def train(documents: DataFrame, labels: DataFrame, texts_per_label: int = TRAINING_TEXTS) -> ToxicityModel:
+    """Train on at most ``texts_per_label`` documents of each label, picked by a hash of their ids.
 
-    Rows without a label of 0 or 1 are left out. The sample is bounded, so it
-    is trained on in the driver.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other rows are left out).
+    The picked ids are few whatever the size of the tables, so they are sent to
+    the documents, and only the picked texts reach the driver.
     """
-    order = F.xxhash64("text")
-    samples = [labelled.where(F.col("toxic") == label).orderBy(order).limit(texts_per_label) for label in (0, 1)]
-    rows = samples[0].union(samples[1]).select("text", F.col("toxic").cast("int")).toPandas()
+    order = F.xxhash64("doc_id")
+    of_label = (labels.where(F.col("toxic") == label).select("doc_id", "toxic") for label in (0, 1))
+    picked = [rows.orderBy(order, "doc_id").limit(texts_per_label) for rows in of_label]
+    texts = documents.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
+    rows = texts.select("text", F.col("toxic").cast("int")).limit(2 * texts_per_label).toPandas()
     return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
 
 
@@ -169,14 +173,9 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return score(text)
 
 
-def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``toxic`` of the documents that have a label."""
-    return documents.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id")
-
-
 def without_toxic(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``documents`` scored below ``threshold`` by a model trained on ``labels``; all columns stay as they are."""
-    model = train(labelled_texts(documents, labels))
+    model = train(documents, labels)
     return documents.where(toxicity_score(F.col("text"), model) < threshold)
 
 
@@ -185,6 +184,6 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
     documents = read_table(spark, tables, "documents")
     labels = read_table(spark, tables, "labels")
-    model = train(labelled_texts(documents, labels.where(~held_out)))
+    model = train(documents, labels.where(~held_out))
     scored = documents.select("doc_id", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
