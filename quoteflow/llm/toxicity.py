@@ -88,24 +88,24 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     vocabulary = WordNumbers()
     words = [vocabulary.numbers(distinct_words(text)) for text in texts]
     bucket, owner = word_ngrams(list(vocabulary))
-    order = np.argsort(owner, kind="stable")
-    bucket = bucket[order]
+    bucket = bucket[np.argsort(owner, kind="stable")]
     ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(vocabulary)))])
-    features = []
-    for own in words:
-        ngrams = np.concatenate([np.empty(0, np.uint32), *(bucket[ends[w] : ends[w + 1]] for w in own)])
-        found, times = np.unique(ngrams, return_counts=True)
-        features.append((found, times.astype(np.float32)))
+    del owner
+
+    def ngrams(own: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.empty(0, np.uint32), *(bucket[ends[w] : ends[w + 1]] for w in own)])
+
     counts = np.zeros((2, buckets))
-    for (found, _), label in zip(features, toxic.astype(int)):
-        counts[label, found] += 1
+    for own, label in zip(words, toxic.astype(int)):
+        counts[label, np.unique(ngrams(own))] += 1
     rates = (counts + SMOOTHING) / (of_label[:, None] + 2 * SMOOTHING)
     ratio = np.log(rates[1] / rates[0])
     telling = (np.abs(ratio) >= LEAST_RATIO) & (counts.sum(axis=0) >= LEAST_TEXTS)
 
-    row = np.repeat(np.arange(len(texts)), [telling[found].sum() for found, _ in features])
-    found = np.concatenate([found[telling[found]] for found, _ in features])
-    value = ratio[found] * np.concatenate([times[telling[found]] for found, times in features])
+    features = [np.unique(found[telling[found]], return_counts=True) for found in map(ngrams, words)]
+    row = np.repeat(np.arange(len(texts)), [len(found) for found, _ in features])
+    found = np.concatenate([found for found, _ in features])
+    value = ratio[found] * np.concatenate([times for _, times in features])
     column = (np.cumsum(telling) - 1)[found]
     size = int(telling.sum())
     importance = 0.5 / of_label[toxic.astype(int)]
@@ -157,8 +157,8 @@ def train(documents: DataFrame, labels: DataFrame, texts_per_label: int = TRAINI
     of_label = (labels.where(F.col("toxic") == label).select("doc_id", "toxic") for label in (0, 1))
     picked = [rows.orderBy(order, "doc_id").limit(texts_per_label) for rows in of_label]
     texts = documents.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    rows = texts.select("text", F.col("toxic").cast("int")).limit(2 * texts_per_label).toPandas()
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+    rows = texts.select("text", F.col("toxic").cast("int")).limit(2 * texts_per_label).toArrow()
+    return fit(rows["text"].to_pylist(), rows["toxic"].to_numpy())
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
