@@ -182,7 +182,7 @@ def near_duplicates(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataF
 
 def _linked_classes(classes: DataFrame, count: int, dims: int, min_cosine: float) -> DataFrame:
     """``id``, ``n_links`` and ``component_id`` of each class of equal vectors."""
-    sample = classes.orderBy(F.xxhash64("id")).limit(FIT_VECTORS).select("vector").toPandas()
+    sample = classes.orderBy(F.xxhash64("id")).limit(FIT_VECTORS).select("vector").toArrow().to_pandas()
     quantiser = fit(_unit(sample["vector"], dims), count)
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
