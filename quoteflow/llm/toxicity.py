@@ -73,7 +73,7 @@ def word_ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(buckets), np.concatenate(owners)
 
 
-def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
+def fit(texts: Iterable[str | None], toxic: np.ndarray) -> ToxicityModel:
     """Train on texts with labels 0 and 1. With texts of one label only, every score is about that label.
 
     A feature's value is its log-count ratio times the number of distinct words
@@ -103,16 +103,16 @@ def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     telling = (np.abs(ratio) >= LEAST_RATIO) & (counts.sum(axis=0) >= LEAST_TEXTS)
 
     features = [np.unique(found[telling[found]], return_counts=True) for found in map(ngrams, words)]
-    row = np.repeat(np.arange(len(texts)), [len(found) for found, _ in features])
+    row = np.repeat(np.arange(len(words)), [len(found) for found, _ in features])
     found = np.concatenate([found for found, _ in features])
     value = ratio[found] * np.concatenate([times for _, times in features])
     column = (np.cumsum(telling) - 1)[found]
     size = int(telling.sum())
     importance = 0.5 / of_label[toxic.astype(int)]
-    step = 4.0 / max(1.0, float(np.quantile(np.bincount(row, value**2, len(texts)), 0.9)))
+    step = 4.0 / max(1.0, float(np.quantile(np.bincount(row, value**2, len(words)), 0.9)))
     weights, slope, bias, slope_bias = np.zeros(size), np.zeros(size), 0.0, 0.0
     for _ in range(STEPS):
-        raw = np.bincount(row, value * weights[column], len(texts)) + bias
+        raw = np.bincount(row, value * weights[column], len(words)) + bias
         error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - toxic) * importance
         slope = MOMENTUM * slope + np.bincount(column, value * error[row], size) + PENALTY * weights
         slope_bias = MOMENTUM * slope_bias + error.sum()
@@ -151,14 +151,20 @@ def train(documents: DataFrame, labels: DataFrame, texts_per_label: int = TRAINI
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other rows are left out).
     The picked ids are few whatever the size of the tables, so they are sent to
-    the documents, and only the picked texts reach the driver.
+    the documents, and only the distinct words of the picked texts reach the driver.
     """
+
+    @F.pandas_udf("string")
+    def each_word_once(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: " ".join(distinct_words(text)))
+
     order = F.xxhash64("doc_id")
     of_label = (labels.where(F.col("toxic") == label).select("doc_id", "toxic") for label in (0, 1))
     picked = [rows.orderBy(order, "doc_id").limit(texts_per_label) for rows in of_label]
     texts = documents.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id")
-    rows = texts.select("text", F.col("toxic").cast("int")).limit(2 * texts_per_label).toArrow()
-    return fit(rows["text"].to_pylist(), rows["toxic"].to_numpy())
+    texts = texts.select(each_word_once("text").alias("words"), F.col("toxic").cast("int"))
+    rows = texts.limit(2 * texts_per_label).toArrow()
+    return fit((words.as_py() for words in rows["words"]), rows["toxic"].to_numpy())
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
