@@ -10,6 +10,7 @@ every document.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -31,8 +32,10 @@ LEAST_RATIO = 1.0
 PENALTY = 1e-3
 MOMENTUM = 0.9
 STEPS = 300
-#: a worker that knows more distinct words than this forgets them before its next batch
-KNOWN_WORDS = 1_000_000
+#: a worker that knows more distinct words than this forgets them before its next texts
+KNOWN_WORDS = 300_000
+#: texts a worker takes at once, which bounds the n-grams it holds
+TEXTS_AT_ONCE = 500
 
 
 class ToxicityModel(NamedTuple):
@@ -135,6 +138,9 @@ class Scorer:
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """Probability that each text is toxic."""
+        return np.concatenate([np.empty(0), *(self._scores(some) for some in batched(texts, TEXTS_AT_ONCE))])
+
+    def _scores(self, texts: tuple[str | None, ...]) -> np.ndarray:
         if len(self.words) > KNOWN_WORDS:
             self._forget()
         numbers = [self.words.numbers(distinct_words(text)) for text in texts]
