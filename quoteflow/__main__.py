@@ -38,6 +38,9 @@ PLAN_MODULES = (
     "publish",
     "streams",
     "monitoring",
+    "market",
+    "prices",
+    "recovery",
 )
 
 

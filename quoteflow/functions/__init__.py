@@ -7,7 +7,7 @@ the same on batch and streaming DataFrames.
 
 from quoteflow.functions.change import change_amount, change_magnitude, change_matches, change_percent
 from quoteflow.functions.dates import flexible_date, padded_date
-from quoteflow.functions.numbers import lenient_long, numeric_double
+from quoteflow.functions.numbers import finite, lenient_long, numeric_double
 from quoteflow.functions.payload import (
     decode_payload,
     encode_payload,
@@ -24,6 +24,7 @@ __all__ = [
     "change_percent",
     "decode_payload",
     "encode_payload",
+    "finite",
     "flexible_date",
     "is_json_object",
     "is_one_value",

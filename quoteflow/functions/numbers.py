@@ -42,3 +42,9 @@ def lenient_long(c: Column | str) -> Column:
     """
     c = as_column(c)
     return F.regexp_extract(c, INTEGER_WITH_FRACTION, 1).try_cast("long")
+
+
+def finite(c: Column | str) -> Column:
+    """The number itself, or NULL when it is NaN or infinite."""
+    c = as_column(c)
+    return F.when(F.abs(c) < F.lit(float("inf")), c)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quoteflow.plans import clean, history_fields, monitoring, publish, refresh, relational, topic
+from quoteflow.plans import clean, history_fields, market, monitoring, prices, publish, recovery, refresh, relational, topic
 from quoteflow.plans.streams import run_load_relational_stream, run_topic_stream_source
 from tests.compare import assert_same_rows
 
@@ -58,6 +58,10 @@ CASES = [
     (monitoring.run_symbol_freshness, monitoring.SYMBOL_FRESHNESS_SQL),
     (monitoring.run_unpublished_history, monitoring.UNPUBLISHED_HISTORY_SQL),
     (monitoring.run_symbol_history_gaps, monitoring.SYMBOL_HISTORY_GAPS_SQL),
+    (market.run_market_summary, market.MARKET_SUMMARY_SQL),
+    (market.run_price_bars, market.PRICE_BARS_SQL),
+    (prices.run_restate_adjusted_prices, prices.RESTATE_ADJUSTED_PRICES_SQL),
+    (recovery.run_recover_history, recovery.RECOVER_HISTORY_SQL),
     (run_load_relational_stream, relational.LOAD_RELATIONAL_SQL),
 ]
 
@@ -84,6 +88,10 @@ ODD = [c for c in CASES if c[0] in {
     monitoring.run_symbol_freshness,
     monitoring.run_unpublished_history,
     monitoring.run_symbol_history_gaps,
+    market.run_market_summary,
+    market.run_price_bars,
+    prices.run_restate_adjusted_prices,
+    recovery.run_recover_history,
 }]
 
 
