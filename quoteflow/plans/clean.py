@@ -17,7 +17,7 @@ from quoteflow.operators.messages import key_filter, typed_wide
 from quoteflow.operators.ordering import keep_first
 from quoteflow.schema import WIDE_COLUMNS, WIDE_KEY, WIDE_VALUE_COLUMNS
 from quoteflow.session import new_run_dir
-from quoteflow.sinks.wide import ParquetWideStore, upsert
+from quoteflow.sinks.wide import ParquetWideStore
 from quoteflow.sources.tables import read_table
 
 # Order that decides which message of a key wins.
@@ -36,8 +36,15 @@ def run_clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_wide_store(store: DataFrame, topic: DataFrame) -> DataFrame:
-    """The wide store's new state after upserting the topic's clean rows."""
-    return upsert(store, clean_quotes(topic))
+    """The wide store's new state after upserting the topic's clean rows.
+
+    Messages and stored rows meet in one shuffle, in which any message of a key
+    comes before the stored row.
+    """
+    messages = key_filter(typed_wide(topic, keep=("timestamp",))).withColumn("stored", F.lit(False))
+    stored = store.select(*WIDE_COLUMNS, F.lit(True).alias("stored"))
+    stacked = messages.unionByName(stored, allowMissingColumns=True)
+    return keep_first(stacked, WIDE_KEY, ["stored", *PUBLISH_ORDER]).select(*WIDE_COLUMNS)
 
 
 def run_upsert_wide_store(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,10 +108,12 @@ def replay_counts(topic: DataFrame) -> DataFrame:
     group. Many messages over few payloads means the topic is mostly resends.
     """
     decoded = with_payload(topic, [*MESSAGE_ID, "value"]).where(~F.col("malformed"))
-    per_message = distinct_messages(decoded.select(*MESSAGE_ID, "value", "code", padded_date("Ngay").alias("ngay")))
+    # A digest stands for the payload, so that no payload is shuffled.
+    payload = F.sha2("value", 256).alias("payload")
+    per_message = distinct_messages(decoded.select(*MESSAGE_ID, payload, "code", padded_date("Ngay").alias("ngay")))
     return per_message.groupBy("code").agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.countDistinct("value").alias("n_payloads"),
+        F.countDistinct("payload").alias("n_payloads"),
         F.countDistinct("ngay").alias("n_keys"),
     )
 
@@ -173,7 +175,7 @@ def dedup_state_size_estimate(topic: DataFrame, relative_error: float = 0.01) ->
     ``n_keys_est`` is a HyperLogLog++ estimate (mergeable sketches, so a hot
     symbol is combined map-side); ``n_messages`` counts its messages exactly.
     """
-    rows = keyed_wide_rows(topic)
+    rows = distinct_messages(key_filter(typed_wide(topic)).select(*MESSAGE_ID, "code", "ngay"))
     return rows.groupBy("code").agg(
         F.approx_count_distinct("ngay", rsd=relative_error).cast("double").alias("n_keys_est"),
         F.count(F.lit(1)).alias("n_messages"),
