@@ -4,8 +4,8 @@ Every source gets a budget of words in proportion to its weight, at most a
 fixed number of epochs of its own words. Whole epochs are taken first. The rest
 of the budget is filled by weighted sampling without replacement
 (Efraimidis-Spirakis): each document draws an exponential key divided by its
-quality weight, and documents are taken in key order while they fit the budget;
-one more document, the best fit, closes the gap.
+quality weight, and documents are taken in key order, leaving out those that no
+longer fit the budget; one more document, the best fit, closes the gap.
 """
 
 from __future__ import annotations
@@ -89,6 +89,7 @@ def mix(documents: DataFrame, id_cols: Sequence[str], text_col: str = "text", so
     epochs = F.floor(F.col("target") / F.greatest(F.col("source_size"), F.lit(1)))
     placed = placed.withColumn("epochs", epochs).withColumn("rest", F.col("target") - epochs * F.col("source_size"))
     placed = materialize(placed.withColumn("whole", F.col("before") + F.col("size") <= F.col("rest")))
+    placed = _with_later_fits(placed)
     last = _closing_document(placed)
     closes = F.coalesce(F.col("before") == F.col("closing"), F.lit(False))
     copies = F.col("epochs") + F.when(F.col("whole") | closes, 1).otherwise(0)
@@ -107,13 +108,44 @@ def mix(documents: DataFrame, id_cols: Sequence[str], text_col: str = "text", so
     )
 
 
+def _with_later_fits(placed: DataFrame) -> DataFrame:
+    """``placed`` with ``whole`` also true for documents that still fit after one before them did not.
+
+    Each round adds up, in key order, the documents no larger than their
+    source's gap and takes them up to the next that does not fit. The gap is
+    then smaller than that document, so a few rounds leave none that fits.
+    """
+    reached = F.coalesce(F.sum(F.when(F.col("whole"), F.col("size"))), F.lit(0))
+    gaps = placed.groupBy(F.col("source").alias("gap_source")).agg((F.first("rest") - reached).alias("gap"))
+    order = F.col("before") / F.greatest(F.col("source_size"), F.lit(1))
+    left_over = placed.where(~F.col("whole") & (F.col("size") > 0)).select("source", order.alias("order"), "before", "size")
+    found = None
+    while True:
+        fitting = left_over.join(gaps, F.col("source").eqNullSafe(F.col("gap_source"))).where("size <= gap").drop("gap_source")
+        fitting = materialize(fitting)
+        if fitting.isEmpty():
+            break
+        summed = running_totals(fitting, "source", "order", "size", "earlier")
+        summed = materialize(summed.withColumn("fits", F.col("earlier") + F.col("size") <= F.col("gap")))
+        taken = summed.where("fits").select(F.col("source").alias("fit_source"), F.col("before").alias("fit"))
+        found = taken if found is None else found.union(taken)
+        filled = F.sum(F.when(F.col("fits"), F.col("size")))
+        gaps = summed.groupBy(F.col("source").alias("gap_source")).agg((F.first("gap") - filled).alias("gap"))
+        left_over = summed.where("not fits").select("source", "order", "before", "size")
+    if found is None:
+        return placed
+    same = F.col("source").eqNullSafe(F.col("fit_source")) & (F.col("before") == F.col("fit")) & (F.col("size") > 0)
+    joined = placed.join(found, same, "left").withColumn("whole", F.col("whole") | F.col("fit").isNotNull())
+    return materialize(joined.drop("fit_source", "fit"))
+
+
 def _closing_document(placed: DataFrame) -> DataFrame:
     """Per source, the one further document that best closes the gap left by the whole ones, if any does.
 
     The document is named by its running total, which no other document of
     positive size in the source shares.
     """
-    reached = F.coalesce(F.max(F.when(F.col("whole"), F.col("before") + F.col("size"))), F.lit(0))
+    reached = F.coalesce(F.sum(F.when(F.col("whole"), F.col("size"))), F.lit(0))
     gaps = placed.groupBy(F.col("source").alias("last_source")).agg((F.first("rest") - reached).alias("gap"))
     left_over = placed.where(~F.col("whole") & (F.col("size") > 0)).select("source", "size", "before")
     miss = F.abs(F.col("size") - F.col("gap"))

@@ -55,6 +55,18 @@ def test_mix(documents, empty):
     assert mixing.mix(empty, ["doc_id"]).count() == 0
 
 
+def test_mix_leaves_out_no_document_that_fits(spark):
+    sizes = [3000, 900, *range(20, 60)]
+    rows = [(i, "word " * n, None, f"s{s}", 0, None) for s in range(12) for i, n in enumerate(sizes)]
+    sources = {}
+    for row in mixing.mix(spark.createDataFrame(rows, DOCUMENT), ["doc_id"]).collect():
+        sources.setdefault(row["source"], []).append(row)
+    for taken in sources.values():
+        gap = taken[0]["target"] - sum(r["taken"] for r in taken)
+        epochs = taken[0]["target"] // taken[0]["source_size"]
+        assert all(r["size"] > gap for r in taken if r["copies"] == epochs)
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1), ("c", 10), (None, 5)], "source string, source_size long")
     targets = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
