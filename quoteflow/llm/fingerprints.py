@@ -2,11 +2,12 @@
 
 Every word of a text is a term. A term's hash votes on each bit of the
 fingerprint, for it where the hash has a one and against it where it has a
-zero. A term weighs as much as it has characters beyond three: long words say
-more about a text than the short ones that all texts share.
+zero. A term weighs as much as it has characters beyond three, and at least 1:
+long words say more about a text than the short ones that all texts share, but
+a text can consist of short words only.
 
 All of it is plain DataFrame expressions. The votes of two bits are counted in
-one 64-bit sum (32 bits each, enough for any text, as its weights add up to less
+one 64-bit sum (32 bits each, enough for any text, as its weights add up to no more
 than its length), so a text costs 64 sums for its 128 bits.
 """
 
@@ -35,7 +36,7 @@ def fingerprints(texts: DataFrame, keys: Sequence[str], text_col: str = "text",
     neither long nor repeated texts burden a single task.
     """
     terms = texts.select(*keys, F.explode(F.split(F.coalesce(F.col(text_col), F.lit("")), WORD_GAP)).alias("term"))
-    weight = F.greatest(F.length("term") - COMMON_LENGTH, F.lit(0)).cast("long")
+    weight = F.when(F.col("term") == "", 0).otherwise(F.greatest(F.length("term") - COMMON_LENGTH, F.lit(1))).cast("long")
     hashed = terms.select(
         *keys, weight.alias("weight"), *(F.xxhash64("term", F.lit(n)).alias(f"hash{n}") for n in range(words))
     )

@@ -84,6 +84,13 @@ def test_fingerprints_find_all_within_the_radius(spark, documents):
     assert found[0] == found[66] and found[60] == found[61] == [0, 0]
 
 
+def test_short_words_count_in_fingerprints(spark):
+    texts = ["Re.", "A.", "to be or not", "to be or so", "on the map 12", "on the map 97", "", " \t"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: tuple(r["bits"]) for r in fingerprints.fingerprints(rows, ["doc_id"]).collect()}
+    assert len({found[i] for i in range(6)} | {(0, 0)}) == 7 and found[6] == found[7] == (0, 0)
+
+
 def test_one_bit_apart_shares_a_codeword():
     words = np.random.default_rng(1).integers(0, 1 << golay.LENGTH, 5000)
     for bit in range(golay.LENGTH):
