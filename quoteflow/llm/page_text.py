@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from quoteflow.llm.labelled_pages import training_pages
 from quoteflow.sources.tables import read_table
 
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 UNREAD = frozenset("script style head title noscript template svg iframe textarea select button object".split())
+#: what can stand in a head; anything else ends it, as its end tag may be left out
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
@@ -69,6 +71,8 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self._open[-1][0] == "head" and tag not in IN_HEAD:
+            self._end({"head"}, frozenset())
         if tag in UNREAD:
             self._unread += 1
             self._open.append((tag, self._open[-1][1]))
@@ -115,6 +119,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and not data.isspace():
+            self._end({"head"}, frozenset())
         if self._unread:
             return
         block = self._open[-1][1]

@@ -178,3 +178,11 @@ def test_main_text_of_a_page():
     page = "<body><nav><a href=/>Home</a></nav><div class=content><p>A &amp; B<b>c</b>\n d<p>Second</div><footer>Legal</footer>"
     assert page_text.main_text(page, page_text.default_weights()) == "A & Bc d Second"
     assert page_text.main_text(None, page_text.default_weights()) == ""
+
+
+@pytest.mark.parametrize("start", ["<body>", "", "<head><body>"])
+def test_a_head_may_lack_its_end_tag(start):
+    head = "<html><head><meta charset=utf-8><title>Name</title><noscript><img src=a></noscript><style>p {}</style>"
+    page = f"{head}{start}<div class=content><p>The river runs past the old market.</div>"
+    assert page_text.main_text(page, page_text.default_weights()) == "The river runs past the old market."
+    assert "".join(text for _, text in page_text.PageTree(f"{head}Plain words").texts).split() == ["Plain", "words"]
