@@ -92,8 +92,9 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int = MAX_DISTANC
 
 
 def duplicate_groups(fingerprinted: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Per fingerprint (``bits``) its group: ``component_id``, the smallest ``doc_id`` reachable over links.
+    """Per fingerprint (``bits``) its group: ``component``, the smallest fingerprint reachable over links, and ``component_id``, the smallest ``doc_id``.
 
+    Only ``component`` tells groups apart: ids can be missing or repeated.
     ``fingerprinted`` has ``doc_id`` and ``bits`` and is read more than once.
     Documents with one fingerprint are joined up before any link is followed,
     so copies cost nothing however many there are.
@@ -104,7 +105,7 @@ def duplicate_groups(fingerprinted: DataFrame, max_distance: int = MAX_DISTANCE)
         "bits", "lowest", F.coalesce("component", "bits").alias("component")
     )
     lowest = grouped.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    return grouped.join(lowest, "component").select("bits", "component_id")
+    return grouped.join(lowest, "component").select("bits", "component", "component_id")
 
 
 def drop_near_duplicates(
@@ -124,7 +125,7 @@ def drop_near_duplicates(
     groups = duplicate_groups(packed.select("doc_id", "bits"), max_distance)
     kept = packed.join(groups.withColumnRenamed("bits", "group_bits"), F.col("bits") == F.col("group_bits"))
     kept = kept.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return kept.dropDuplicates(["component_id"]).select("document.*")
+    return kept.dropDuplicates(["component"]).select("document.*")
 
 
 def group_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

@@ -116,6 +116,13 @@ def test_near_duplicates_leave_one_of_each_group(documents, empty):
     assert simhash_dedup.drop_near_duplicates(empty).count() == 0
 
 
+def test_unlike_texts_stay_whatever_their_ids(spark):
+    texts = [" ".join(WORDS), " ".join(WORDS[::-1]), "one more text"]
+    rows = [(i, t, None, None, 0, None) for i in (None, 7) for t in (f"{i} {t}" for t in texts)]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows + rows, DOCUMENT)).collect()
+    assert sorted(r["text"] for r in kept) == sorted(r[1] for r in rows)
+
+
 def test_components(spark):
     edges = [(i, i + 1) for i in range(20)] + [(50, 40), (40, 50), (7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
