@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from quoteflow.llm.word_numbers import WordNumbers
 from quoteflow.sources.tables import read_table
@@ -31,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: a worker that knows more distinct words than this forgets them before its next batch
 KNOWN_WORDS = 250_000
+#: and so does one that keeps more token ids, which a few very long words can have
+KNOWN_TOKENS = 2_000_000
 #: characters of text that are encoded together
 STRETCH_CHARS = 2_000_000
 
@@ -58,6 +60,13 @@ class ByteBpe:
         pairs = np.array(sorted(merges), np.int64)
         return pairs, np.array([merges[pair] for pair in pairs.tolist()], np.int64)
 
+    @cached_property
+    def _parts_of_lower(self) -> set[int]:
+        """Tokens that are part of a merge with a lower rank than their own."""
+        pairs, merged = self._merges
+        parts = np.concatenate([pairs >> 32, pairs & 0xFFFFFFFF])
+        return set(parts[np.tile(merged, 2) < parts].tolist())
+
     def _forget(self) -> None:
         self._words = WordNumbers()
         self._ids = np.empty(0, np.int32)
@@ -73,9 +82,10 @@ class ByteBpe:
     def encode_words(self, words: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words, one after another, and how many each word has.
 
-        The lowest merge of all comes first. In a word that has it more than
-        once only the first place is merged, and the others wait in the index:
-        the new token may allow a lower merge there, which then precedes them.
+        The lowest merge of all comes first, in all its places at once; of places
+        that overlap, as in a run of one character, every other one from the left.
+        Only if the new token may allow a lower merge, which then precedes the
+        next place of a word, the places of a word are merged one by one.
         """
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         word_of = np.repeat(np.arange(len(words)), lengths)
@@ -110,14 +120,21 @@ class ByteBpe:
             at = np.unique(np.concatenate(places.pop(rank)))
             at = at[symbols[at] >= 0]
             at = at[self._merge(symbols[at], symbols[after[at]]) == rank]
-            repeated = np.diff(word_of[at], prepend=-1) == 0
-            if repeated.any():
-                put(rank, at[repeated])
-                at = at[~repeated]
+            if rank in self._parts_of_lower:
+                repeated = np.diff(word_of[at], prepend=-1) == 0
+                if repeated.any():
+                    put(rank, at[repeated])
+                    at = at[~repeated]
+            elif len(at):
+                places_before = np.arange(len(at))
+                starts_run = np.concatenate([[True], after[at[:-1]] != at[1:]])
+                run_start = np.maximum.accumulate(np.where(starts_run, places_before, 0))
+                at = at[(places_before - run_start) % 2 == 0]
             second = after[at]
             symbols[at], symbols[second] = rank, -2
-            following, previous = after[second], before[at]
+            following = after[second]
             after[at], before[following] = following, at
+            previous = before[at]
             previous_or_end = np.where(previous >= 0, previous, len(symbols) - 1)
             left = np.concatenate([previous_or_end, at])
             new = self._merge(symbols[left], symbols[np.concatenate([at, following])])
@@ -133,7 +150,7 @@ class ByteBpe:
 
     def encode(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, one after another, and how many each text has."""
-        if len(self._words) > KNOWN_WORDS:
+        if len(self._words) > KNOWN_WORDS or len(self._ids) > KNOWN_TOKENS:
             self._forget()
         known = len(self._words)
         numbers = [self._words.numbers(self.pieces(text)) for text in texts]
@@ -180,12 +197,19 @@ def _stretches(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 def encode(
-    documents: DataFrame, text_col: str = "text", keep: Sequence[str] = ("doc_id",), ranks_path: str | None = None
+    documents: DataFrame,
+    text_col: str = "text",
+    keep: Sequence[str] = ("doc_id",),
+    ranks_path: str | None = None,
+    verify: bool = False,
 ) -> DataFrame:
     """The columns in ``keep`` and ``ids``, the token ids of the whole text, for each row of ``documents``.
 
     Null and empty texts have no ids. Strings that look like special tokens are
-    ordinary text. The rank file must be readable on every executor.
+    ordinary text. With ``verify``, the ids are decoded again where they are made,
+    and ``decodes`` says whether that gives the text. The rank file must be
+    readable on every executor. ``keep`` must not name ``ids`` or ``decodes``;
+    other columns of ``documents`` do not matter.
     """
     path = ranks_path or default_ranks()
     kept = documents.select(*keep)
@@ -198,9 +222,16 @@ def encode(
                 ids, counts = bpe.encode(text.as_py() or "" for text in texts)
                 ends = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
                 lists = pa.ListArray.from_arrays(ends, pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*others, lists], names=[*keep, "ids"])
-
-    schema = StructType([*kept.schema.fields, StructField("ids", ArrayType(IntegerType()))])
+                made = [lists]
+                if verify:
+                    decoded = (bpe.decode(row.values.to_numpy().tolist()) for row in lists)
+                    same = [text == (given.as_py() or "").encode() for text, given in zip(decoded, texts)]
+                    made.append(pa.array(same, pa.bool_()))
+                yield pa.RecordBatch.from_arrays([*others, *made], names=names)
+
+    added = [StructField("ids", ArrayType(IntegerType())), StructField("decodes", BooleanType())][: 1 + verify]
+    names = [*keep, *(field.name for field in added)]
+    schema = StructType([*kept.schema.fields, *added])
     return documents.select(*keep, F.col(text_col).alias("_text")).mapInArrow(encode_batches, schema)
 
 

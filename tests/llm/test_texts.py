@@ -137,6 +137,22 @@ def test_bpe_equals_tiktoken_and_decodes(documents):
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
 
 
+def test_long_runs_and_overlapping_places_encode_as_in_tiktoken():
+    rng = random.Random(8)
+    bpe = byte_bpe.load(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANKS_FILE))
+    known = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=bpe.ranks, special_tokens={})
+    texts = ["a" * n for n in (1, 2, 3, 17, 1_000_000)] + ["漢" * 50_000, "ha" * 999 + "h", ""]
+    texts += ["".join(rng.choices("ae n", k=rng.randint(1, 60))) for _ in range(3000)]
+    ids, counts = bpe.encode(texts)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [known.encode_ordinary(t) for t in texts]
+
+
+def test_ids_are_verified_where_they_are_made(documents, empty):
+    rows = byte_bpe.encode(documents, verify=True).collect()
+    assert len(rows) == documents.count() and all(r["decodes"] for r in rows)
+    assert byte_bpe.encode(empty, verify=True).count() == 0
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(2)
     made = [(" ".join([*rng.choices(WORDS, k=40), *(["blorgen"] if i % 4 == 0 else [])]), i % 4 == 0) for i in range(400)]
