@@ -32,9 +32,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    ids = byte_bpe.decode(byte_bpe.encode(docs, keep=["doc_id", "text"]))
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return ids.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("decodes"))
+    encoded = byte_bpe.encode(docs, keep=["doc_id"], verify=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "decodes")
 
 
 STAGES = [
