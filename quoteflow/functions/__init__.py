@@ -12,9 +12,8 @@ from quoteflow.functions.payload import (
     decode_payload,
     encode_payload,
     is_json_object,
-    is_one_value,
-    literal_member,
     payload_text,
+    quoted_numbers,
 )
 
 __all__ = [
@@ -27,10 +26,9 @@ __all__ = [
     "finite",
     "flexible_date",
     "is_json_object",
-    "is_one_value",
     "lenient_long",
-    "literal_member",
     "numeric_double",
     "padded_date",
     "payload_text",
+    "quoted_numbers",
 ]

@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from quoteflow.functions._util import as_column
 from quoteflow.schema import MESSAGE_SCHEMA
 
+# Anything but a number, strings as a whole, then a number up to where its value ends.
+_NUMBER_AFTER_OTHER_TEXT = (
+    r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'''
+    r'''(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=[\s,}\]]|$)'''
+)
+
 
 def payload_text(c: Column | str) -> Column:
     """Message bytes decoded as UTF-8 text; NULL stays NULL."""
@@ -21,24 +27,14 @@ def is_json_object(text: Column | str) -> Column:
     return F.json_object_keys(as_column(text)).isNotNull()
 
 
-def is_one_value(text: Column | str) -> Column:
-    """True when the text is one JSON value with nothing but white space around it.
-
-    JSON readers stop at the end of the first value; wrapped in brackets, text
-    that follows it makes the array longer or malformed.
-    """
-    length = F.json_array_length(F.concat(F.lit("["), as_column(text), F.lit("]")))
-    return F.coalesce(length == 1, F.lit(False))
-
-
-def literal_member(text: Column | str, name: str, value: Column) -> Column:
-    """``value``, or the digits as written where the text gives member ``name`` as a bare number.
+def quoted_numbers(text: Column | str) -> Column:
+    """The same JSON text with every bare number written as a string of its digits.
 
-    Parsing turns 23.50 into 23.5 and 1e3 into 1000.0. Quotes inside strings
-    are escaped, so the pattern only finds members.
+    JSON readers turn 23.50 into 23.5 and 1e3 into 1000.0; as strings, numbers
+    arrive as they were sent. Matches follow one another from the start of the
+    text and pass over whole strings, so digits inside strings are left alone.
     """
-    written = F.regexp_extract(as_column(text), f'"{name}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(value.isNotNull() & (written != ""), written).otherwise(value)
+    return F.regexp_replace(as_column(text), F.lit(_NUMBER_AFTER_OTHER_TEXT), F.lit('$1"$2"'))
 
 
 def decode_payload(text: Column | str, schema=MESSAGE_SCHEMA) -> Column:

@@ -16,12 +16,11 @@ from quoteflow.functions import (
     change_matches,
     change_percent,
     flexible_date,
-    is_one_value,
     lenient_long,
-    literal_member,
     numeric_double,
     padded_date,
     payload_text,
+    quoted_numbers,
 )
 from quoteflow.schema import (
     MESSAGE_FIELDS,
@@ -33,13 +32,15 @@ from quoteflow.schema import (
     WIDE_LONG_SOURCES,
 )
 
-_CORRUPT = "__malformed_text"
-_PAYLOAD_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType(), True) for n in MESSAGE_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType(), True)]
+# Messages are parsed inside a list whose last element is this one, so that text
+# after the message's own value cannot go unseen.
+_LAST = "__last"
+_LISTED_SCHEMA = T.ArrayType(
+    T.StructType([T.StructField(n, T.StringType()) for n in [*MESSAGE_FIELDS, _LAST]])
 )
-_PAYLOAD = "__payload"
-# A member given as a bare number, whose digits are then read from the text.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_LISTED = "__listed"
+# A member given as a bare number, whose digits are then kept as written.
 BARE_NUMBER = r'"\s*:\s*-?[0-9]'
 
 # Reasons the strict path refuses a message, in the order they are checked.
@@ -73,32 +74,24 @@ def with_payload(topic: DataFrame, keep: list[str]) -> DataFrame:
 
     Adds ``malformed``: the value is NULL or its text is not exactly one JSON
     object (truncated, an array, a scalar, empty). The twelve fields are NULL
-    for a malformed message.
+    for a malformed message. Only members of the object itself count, not those
+    of objects inside it.
 
-    The parsed struct is produced by a one-element ``explode``. Later filters
+    The parsed list is produced by a one-element ``explode``. Later filters
     on the fields (such as the key filter) cannot be pushed below a Generate,
     so the optimizer does not copy ``from_json`` into them: every message is
     parsed exactly once, which is the dominant cost of all topic jobs.
     """
     text = payload_text("value")
-    parsed_struct = F.from_json(text, _PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    once = F.struct(
-        parsed_struct.alias("fields"),
-        is_one_value(text).alias("whole"),
-        F.when(text.rlike(BARE_NUMBER), text).alias("numbers_in"),
-    )
-    parsed = topic.select(*keep, F.explode(F.array(once)).alias(_PAYLOAD))
-    p = F.col(_PAYLOAD)["fields"]
-    numbers_in = F.col(_PAYLOAD)["numbers_in"]
-    malformed = p.isNull() | p[_CORRUPT].isNotNull() | ~F.col(_PAYLOAD)["whole"]
-
-    def member(name: str) -> Column:
-        return F.when(numbers_in.isNull(), p[name]).otherwise(literal_member(numbers_in, name, p[name]))
-
+    exact = F.when(text.rlike(BARE_NUMBER), quoted_numbers(text)).otherwise(text)
+    listed = F.from_json(F.concat(F.lit("["), exact, F.lit(f',{{"{_LAST}":""}}]')), _LISTED_SCHEMA, _STRICT)
+    parsed = topic.select(*keep, F.explode(F.array(listed)).alias(_LISTED))
+    fields, last = F.get(_LISTED, F.lit(0)), F.get(_LISTED, F.lit(1))[_LAST]
+    malformed = (F.coalesce(F.size(_LISTED), F.lit(0)) != 2) | fields.isNull() | last.isNull()
     return parsed.select(
         *keep,
         malformed.alias("malformed"),
-        *[F.when(~malformed, member(n)).alias(n) for n in MESSAGE_FIELDS],
+        *[F.when(~malformed, fields[n]).alias(n) for n in MESSAGE_FIELDS],
     )
 
 

@@ -12,26 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quoteflow.functions import is_one_value
+from quoteflow.functions import quoted_numbers
 from quoteflow.schema import DEFAULT_PAGE_LIMIT, MAX_ATTEMPTS, MESSAGE_FIELDS, RAW_FIELDS
 
 PAGE_KEY = ["code", "page"]
 
-# The response envelope: {"Success": bool, "Data": {"Data": [row, ...]}}. Rows stay JSON text.
-ENVELOPE_SCHEMA = T.StructType(
-    [
-        T.StructField("Success", T.BooleanType()),
-        T.StructField("Data", T.StructType([T.StructField("Data", T.ArrayType(T.StringType()))])),
-    ]
-)
-_ELEMENT_CORRUPT = "__malformed_text"
-ELEMENT_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in MESSAGE_FIELDS] + [T.StructField(_ELEMENT_CORRUPT, T.StringType())]
-)
-
-
 def fetch_pages(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """Outcome of each requested (code, page) after up to ``max_attempts`` tries.
 
@@ -57,25 +43,40 @@ def fetch_pages(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFr
 def checked_pages(pages: DataFrame) -> DataFrame:
     """Each requested page with its envelope read once: ``usable``, ``n_rows`` and ``rows``.
 
-    Usable means the page was fetched (``ok``) and its body is a JSON object
-    and nothing else, whose ``Success`` is JSON true and whose ``Data.Data`` is a non-empty
-    list; a missing ``Success`` counts as false. ``n_rows`` is the list's
-    length when it is a list, else 0. ``rows`` keeps the list's elements as
-    JSON text for later flattening, so no body is parsed twice.
+    The envelope is ``{"Success": bool, "Data": {"Data": [row, ...]}}``. Usable
+    means the page was fetched (``ok``) and its body is a JSON object and
+    nothing else, whose ``Success`` is JSON true and whose ``Data.Data`` is a
+    non-empty list; a missing ``Success`` counts as false. ``n_rows`` is the
+    list's length when it is a list, else 0. ``rows`` holds each element's
+    members as a map from name to text, NULL for an element that is not an
+    object. Numbers keep the digits they were sent with, also inside nested
+    values, which are given as JSON text. A body that names a member twice in
+    one object is not readable.
     """
-    env = F.from_json("body", ENVELOPE_SCHEMA)
-    parsed = pages.select(*PAGE_KEY, "attempts", "ok", "last_error", env.alias("__env"), is_one_value("body").alias("__whole"))
-    rows = F.col("__env")["Data"]["Data"]
-    n_rows = F.when(F.col("ok") & rows.isNotNull(), F.size(rows)).otherwise(F.lit(0))
-    usable = F.col("ok") & F.col("__whole") & F.coalesce(F.col("__env")["Success"], F.lit(False)) & (n_rows > 0)
+    # Read inside a list with one more element, so that text after the body cannot go unseen.
+    listed = F.try_parse_json(F.concat(F.lit("["), quoted_numbers("body"), F.lit(',"last"]')))
+    parsed = pages.select(*PAGE_KEY, "attempts", "ok", "last_error", listed.alias("__listed"))
+    whole = (F.try_variant_get("__listed", "$[1]", "string") == "last") & F.try_variant_get(
+        "__listed", "$[2]", "string"
+    ).isNull()
+    success = F.try_variant_get("__listed", "$[0].Success", "variant")
+    parsed = parsed.select(
+        *PAGE_KEY,
+        "attempts",
+        "ok",
+        "last_error",
+        F.when(F.col("ok") & whole, F.try_variant_get("__listed", "$[0].Data.Data", "array<variant>")).alias("__rows"),
+        ((F.schema_of_variant(success) == "BOOLEAN") & F.try_variant_get(success, "$", "boolean")).alias("__success"),
+    )
+    n_rows = F.when(F.col("__rows").isNotNull(), F.size("__rows")).otherwise(F.lit(0))
     return parsed.select(
         *PAGE_KEY,
         "attempts",
         "ok",
         "last_error",
-        F.coalesce(usable, F.lit(False)).alias("usable"),
+        (F.coalesce("__success", F.lit(False)) & (n_rows > 0)).alias("usable"),
         n_rows.cast("int").alias("n_rows"),
-        F.when(F.col("ok"), rows).alias("rows"),
+        F.transform("__rows", lambda row: F.try_variant_get(row, "$", "map<string,string>")).alias("rows"),
     )
 
 
@@ -87,7 +88,7 @@ def page_filter(checked: DataFrame) -> DataFrame:
 def page_elements(pages_with_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of each page's row list, with its 1-based ``pos``.
 
-    ``element`` is the element as JSON text. A page lists at most a page size
+    ``element`` maps the element's member names to their text. A page lists at most a page size
     of rows, so the explode is bounded.
     """
     return pages_with_rows.select(
@@ -101,22 +102,14 @@ def element_fields(elements: DataFrame, keep: list[str]) -> DataFrame:
     """The raw fields of each element, plus the element's own ``feed_code``.
 
     Names match case-sensitively; a string gives its text, a number its
-    literal, an absent member or JSON null gives NULL. An element that is not
-    a JSON object gives NULL everywhere.
+    digits as sent, an absent member or JSON null gives NULL. An element that
+    is not a JSON object gives NULL everywhere.
     """
-    parsed = elements.select(
-        *keep,
-        F.explode(
-            F.array(F.from_json("element", ELEMENT_SCHEMA, {"columnNameOfCorruptRecord": _ELEMENT_CORRUPT}))
-        ).alias("__e"),
-    )
-    e = F.col("__e")
-    is_object = e.isNotNull() & e[_ELEMENT_CORRUPT].isNull()
-    return parsed.select(
-        *keep,
-        *[F.when(is_object, e[n]).alias(n) for n in RAW_FIELDS],
-        F.when(is_object, e["code"]).alias("feed_code"),
-    )
+
+    def member(name: str) -> Column:
+        return F.try_element_at("element", F.lit(name))
+
+    return elements.select(*keep, *[member(n).alias(n) for n in RAW_FIELDS], member("code").alias("feed_code"))
 
 
 def element_extra(element: Column) -> Column:
@@ -124,9 +117,7 @@ def element_extra(element: Column) -> Column:
 
     A JSON null maps to NULL; an element with no other member gives an empty map.
     """
-    members = F.from_json(element, T.MapType(T.StringType(), T.StringType()))
-    expected = F.array(*[F.lit(n) for n in MESSAGE_FIELDS])
-    others = F.map_filter(members, lambda k, v: ~F.array_contains(expected, k))
+    others = F.map_filter(element, lambda name, _: ~name.isin(MESSAGE_FIELDS))
     return F.coalesce(others, F.create_map().cast("map<string,string>"))
 
 

@@ -207,7 +207,7 @@ def run_union_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_new_fields(elements: DataFrame) -> DataFrame:
     """Member names in feed rows that the raw quote schema does not have."""
-    names = F.explode(F.array_distinct(F.json_object_keys("element"))).alias("field")
+    names = F.explode(F.map_keys("element")).alias("field")
     carriers = elements.select("code", "page", "pos", names).where(~F.col("field").isin(MESSAGE_FIELDS))
     return carriers.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("code").alias("n_symbols")
