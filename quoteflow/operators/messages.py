@@ -39,9 +39,9 @@ _LISTED_SCHEMA = T.ArrayType(
     T.StructType([T.StructField(n, T.StringType()) for n in [*MESSAGE_FIELDS, _LAST]])
 )
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_LISTED = "__listed"
-# A member given as a bare number, whose digits are then kept as written.
-BARE_NUMBER = r'"\s*:\s*-?[0-9]'
+_LISTED, _PAYLOAD = "__listed", "__payload"
+# Found in every text that gives a member as a bare number, whose digits are then kept as written.
+BARE_NUMBER = r":\s*+-?[0-9]"
 
 # Reasons the strict path refuses a message, in the order they are checked.
 REJECT_REASONS = ("malformed", "missing_field", "bad_date", "bad_number", "bad_change")
@@ -86,13 +86,10 @@ def with_payload(topic: DataFrame, keep: list[str]) -> DataFrame:
     exact = F.when(text.rlike(BARE_NUMBER), quoted_numbers(text)).otherwise(text)
     listed = F.from_json(F.concat(F.lit("["), exact, F.lit(f',{{"{_LAST}":""}}]')), _LISTED_SCHEMA, _STRICT)
     parsed = topic.select(*keep, F.explode(F.array(listed)).alias(_LISTED))
-    fields, last = F.get(_LISTED, F.lit(0)), F.get(_LISTED, F.lit(1))[_LAST]
-    malformed = (F.coalesce(F.size(_LISTED), F.lit(0)) != 2) | fields.isNull() | last.isNull()
-    return parsed.select(
-        *keep,
-        malformed.alias("malformed"),
-        *[F.when(~malformed, fields[n]).alias(n) for n in MESSAGE_FIELDS],
-    )
+    whole = (F.size(_LISTED) == 2) & F.get(_LISTED, F.lit(1))[_LAST].isNotNull()
+    payload = parsed.select(*keep, F.when(whole, F.get(_LISTED, F.lit(0))).alias(_PAYLOAD))
+    fields = F.col(_PAYLOAD)
+    return payload.select(*keep, fields.isNull().alias("malformed"), *[fields[n].alias(n) for n in MESSAGE_FIELDS])
 
 
 def wide_columns() -> list[Column]:

@@ -335,7 +335,7 @@ element_fields AS (
   FROM elements
 )"""
 
-_KEPT = f"""{_ELEMENTS},
+KEPT_PAGES_SQL = f"""{_ELEMENTS},
 limits AS (
   SELECT code, coalesce(pages_wanted, {DEFAULT_PAGE_LIMIT}) AS page_limit FROM tickers
 ),
@@ -389,10 +389,10 @@ SELECT code, page, pos, feed_code, coalesce(feed_code <> code, false) AS replace
 """
 
 # DuckDB SQL stating what page_prefix returns.
-PAGE_PREFIX_SQL = f"WITH {_KEPT} SELECT code, page, n_rows FROM kept"
+PAGE_PREFIX_SQL = f"WITH {KEPT_PAGES_SQL} SELECT code, page, n_rows FROM kept"
 
 # DuckDB SQL stating what union_pages returns.
-UNION_PAGES_SQL = f"""WITH {_KEPT}
+UNION_PAGES_SQL = f"""WITH {KEPT_PAGES_SQL}
 SELECT code, page, pos, {r.RAW_LIST},
        CASE WHEN json_type(element) = 'OBJECT' THEN
          map_from_entries([{{'k': k, 'v': element->>('$."' || k || '"')}}
@@ -414,15 +414,15 @@ GROUP BY field
 """
 
 # DuckDB SQL stating what union_history returns.
-UNION_HISTORY_SQL = f"WITH {_KEPT} SELECT * FROM merged"
+UNION_HISTORY_SQL = f"WITH {KEPT_PAGES_SQL} SELECT * FROM merged"
 
 # DuckDB SQL stating what dedup_keep_first returns.
-DEDUP_KEEP_FIRST_SQL = f"""WITH {_KEPT}
+DEDUP_KEEP_FIRST_SQL = f"""WITH {KEPT_PAGES_SQL}
 SELECT * FROM merged QUALIFY row_number() OVER (PARTITION BY code, Ngay ORDER BY src, ord) = 1
 """
 
 # DuckDB SQL stating what refresh_history returns.
-REFRESH_HISTORY_SQL = f"""WITH {_KEPT},
+REFRESH_HISTORY_SQL = f"""WITH {KEPT_PAGES_SQL},
 touched AS (SELECT DISTINCT code FROM kept),
 survivors AS (
   SELECT * FROM merged WHERE code IN (SELECT code FROM touched)
@@ -435,13 +435,13 @@ SELECT code, line_no, {r.RAW_LIST} FROM history_rows WHERE code NOT IN (SELECT c
 """
 
 # DuckDB SQL stating what fetch_failures returns.
-FETCH_FAILURES_SQL = f"""WITH {_KEPT}
+FETCH_FAILURES_SQL = f"""WITH {KEPT_PAGES_SQL}
 SELECT code, page, last_error, CAST(page - 1 AS INTEGER) AS kept_pages
 FROM steps WHERE run_before AND no_gap AND NOT ok
 """
 
 # DuckDB SQL stating what history_revisions returns.
-HISTORY_REVISIONS_SQL = f"""WITH {_KEPT},
+HISTORY_REVISIONS_SQL = f"""WITH {KEPT_PAGES_SQL},
 s AS (
   SELECT code, Ngay AS ngay_text, GiaDieuChinh AS stored FROM history_rows WHERE Ngay IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY code, Ngay ORDER BY line_no) = 1
@@ -457,7 +457,7 @@ WHERE CASE WHEN {r.num('stored')} IS NOT NULL AND {r.num('fetched')} IS NOT NULL
 """
 
 # DuckDB SQL stating what date_text_variants returns.
-DATE_TEXT_VARIANTS_SQL = f"""WITH {_KEPT},
+DATE_TEXT_VARIANTS_SQL = f"""WITH {KEPT_PAGES_SQL},
 dated AS (SELECT code, Ngay AS date_text, {r.flexible_date('Ngay')} AS trading_date FROM merged)
 SELECT code, trading_date AS ngay, count(DISTINCT date_text) AS n_texts, count(*) AS n_rows
 FROM dated WHERE trading_date IS NOT NULL GROUP BY code, trading_date HAVING count(DISTINCT date_text) >= 2

@@ -51,6 +51,8 @@ def read_header_csv(
     root: str,
     fields: Sequence[str] = tuple(RAW_FIELDS),
     symbol_from: str = "folder",
+    further: bool = False,
+    unquoted_empty: str | None = None,
 ) -> DataFrame:
     """Rows of every symbol's CSV files under ``root``, cells bound by header name.
 
@@ -60,8 +62,11 @@ def read_header_csv(
     symbol). Output: ``code``, ``line_no`` (1-based within the symbol, in
     file-name then line order) and one string column per name in ``fields``.
     A file whose header lacks one of ``fields`` fails the read. Headers may
-    list any further columns, which are ignored. An absent
-    ``root`` gives an empty result; any other read error fails.
+    list any further columns; with ``further`` they are given as ``extra``, a
+    map from each such name to the line's cell, otherwise they are ignored.
+    Files of tools that leave empty texts unquoted are read with
+    ``unquoted_empty=""``: empty and missing cells then give that text instead
+    of NULL. An absent ``root`` gives an empty result; any other read error fails.
     """
     if symbol_from not in ("folder", "file_name"):
         raise ValueError("symbol_from is 'folder' or 'file_name'")
@@ -69,6 +74,7 @@ def read_header_csv(
     out_schema = T.StructType(
         [T.StructField("code", T.StringType()), T.StructField("line_no", T.LongType())]
         + [T.StructField(f, T.StringType()) for f in fields]
+        + [T.StructField("extra", T.MapType(T.StringType(), T.StringType()))] * further
     )
     if not Storage(spark, root).exists(root):
         return spark.createDataFrame([], out_schema)
@@ -85,7 +91,8 @@ def read_header_csv(
             .csv(root)
             .withColumn("code", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1))
         )
-    return bind_by_header(raw, fields)
+    rows = bind_by_header(raw, fields, further)
+    return rows if unquoted_empty is None else rows.fillna(unquoted_empty, fields)
 
 
 def _widest_header(spark: SparkSession, root: str, fields: Sequence[str]) -> int:
@@ -104,11 +111,12 @@ def positional_schema(width: int) -> T.StructType:
     )
 
 
-def bind_by_header(raw: DataFrame, fields: Sequence[str] = tuple(RAW_FIELDS)) -> DataFrame:
+def bind_by_header(raw: DataFrame, fields: Sequence[str] = tuple(RAW_FIELDS), further: bool = False) -> DataFrame:
     """Bind positional CSV rows (header rows included) to ``fields`` by each file's header.
 
     ``raw`` is a bounded read with ``positional_schema`` and ``CSV_READ_OPTIONS``
-    (for a stream, one micro-batch). Output: code, line_no, ``fields``.
+    (for a stream, one micro-batch). Output: code, line_no, ``fields`` and, with
+    ``further``, the cells of all other header names but ``code`` as the map ``extra``.
     """
     fields = list(fields)
     cells = [c for c in raw.columns if c.startswith("c") and c[1:].isdigit()]
@@ -131,16 +139,22 @@ def bind_by_header(raw: DataFrame, fields: Sequence[str] = tuple(RAW_FIELDS)) ->
         pos = F.array_position(F.col("__header"), F.lit(name))
         failure = F.raise_error(F.concat(F.lit(f"CSV header lacks field {name}: "), F.col("__file")))
         positions.append(F.when(pos == 0, failure).otherwise(pos).cast("int").alias(f"__pos_{name}"))
-    files = files.select("__file", "__first", "__lines_before", *positions)
+    files = files.select("__file", "__first", "__lines_before", *positions, *["__header"] * further)
 
     data = lines.join(files, "__file").where(F.col("__id") > F.col("__first"))
+    named = F.zip_with("__header", "__cells", lambda name, cell: F.struct(name.alias("name"), cell.alias("cell")))
+    others = F.filter(named, lambda c: c["name"].isNotNull() & ~c["name"].isin([*fields, "code"]))
     return data.select(
         "code",
         (F.col("__lines_before") + F.col("__id") - F.col("__first")).cast("long").alias("line_no"),
         *[F.element_at(F.col("__cells"), F.col(f"__pos_{name}")).alias(name) for name in fields],
+        *[F.map_from_entries(others).alias("extra")] * further,
     )
 
 
-def read_history(spark: SparkSession, root: str, symbol_from: str = "folder") -> DataFrame:
-    """All symbols' stored history as one all-text table: (code, line_no, raw fields)."""
-    return read_header_csv(spark, root, RAW_FIELDS, symbol_from=symbol_from)
+def read_history(spark: SparkSession, root: str, symbol_from: str = "folder", **options) -> DataFrame:
+    """All symbols' stored history as one all-text table: (code, line_no, raw fields).
+
+    ``options`` are those of ``read_header_csv``.
+    """
+    return read_header_csv(spark, root, RAW_FIELDS, symbol_from=symbol_from, **options)
