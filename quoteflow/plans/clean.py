@@ -19,6 +19,7 @@ from quoteflow.schema import WIDE_COLUMNS, WIDE_KEY, WIDE_VALUE_COLUMNS
 from quoteflow.session import new_run_dir
 from quoteflow.sinks.wide import ParquetWideStore
 from quoteflow.sources.tables import read_table
+from quoteflow.sources.topic import from_offsets
 
 # Order that decides which message of a key wins.
 PUBLISH_ORDER = ["timestamp", "partition", "offset"]
@@ -102,12 +103,8 @@ def incremental_clean_quotes(
     (partitions not named start at 0). Winner and typing are those of
     ``clean_quotes`` over the selected messages.
     """
-    start = F.lit(0)
-    for partition, offset in sorted((start_offsets or {}).items()):
-        start = F.when(F.col("partition") == F.lit(partition), F.lit(offset)).otherwise(start)
-    recent = topic.where(F.col("offset") >= start)
     held = store.select(*WIDE_KEY).distinct()
-    return clean_quotes(recent).join(held, WIDE_KEY, "left_anti")
+    return clean_quotes(from_offsets(topic, start_offsets or {})).join(held, WIDE_KEY, "left_anti")
 
 
 def run_incremental_clean_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:

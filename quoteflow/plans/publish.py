@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quoteflow import duckdb_rules as r
 from quoteflow.operators.messages import key_filter, wide_columns
 from quoteflow.operators.ordering import keep_first
+from quoteflow.plans.clean import clean_quotes
 from quoteflow.plans.history_fields import message_key, message_value
 from quoteflow.plans.refresh import REFRESH_HISTORY_SQL, RefreshRun
 from quoteflow.schema import MESSAGE_FIELDS, WIDE_COLUMNS, WIDE_KEY
@@ -61,29 +62,24 @@ def published_wide_rows(refreshed: DataFrame, order: tuple[str, ...] = ("line_no
     return keep_first(typed, WIDE_KEY, list(order)).select(*WIDE_COLUMNS)
 
 
-def run_refresh_publish_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh history from the recorded pages, then clean what publishing it sends."""
-    run = RefreshRun.from_tables(spark, tables_dir)
-    return published_wide_rows(run.refreshed_in_merge_order(), order=("src", "ord"))
-
-
 def publish_history_job(spark: SparkSession, history_root: str, topic) -> None:
     """Publish every stored history line of every symbol to the topic (a full resend)."""
     topic.append(publish_messages(read_history(spark, history_root)), PUBLISH_SEQUENCE)
 
 
 def daily_run(spark: SparkSession, run: RefreshRun, history_root: str, topic, wide_store) -> DataFrame:
-    """The daily chain: rewrite refreshed history files, publish all history, clean it into the store.
+    """The daily chain: rewrite refreshed history files, publish all history, clean the messages into the store.
 
     ``run`` carries the symbol list and the attempt log (live or recorded) and
-    reads the stored history from ``history_root``. Returns the symbols cut
-    short by exhausted retries.
+    reads the stored history from ``history_root``. The topic's position before
+    publishing is handed on to the cleaning, which reads only this run's
+    messages back. Returns the symbols cut short by exhausted retries.
     """
     failures = run.failures()
     run.write(history_root)
-    published = publish_messages(read_history(spark, history_root))
-    topic.append(published, PUBLISH_SEQUENCE)
-    wide_store.write(published_wide_rows(read_history(spark, history_root)))
+    before = topic.position(spark)
+    publish_history_job(spark, history_root, topic)
+    wide_store.write(clean_quotes(topic.read_from(spark, before)))
     return failures
 
 

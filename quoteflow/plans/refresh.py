@@ -40,6 +40,7 @@ from quoteflow.operators.pages import (
 from quoteflow.schema import DEFAULT_PAGE_LIMIT, MAX_ATTEMPTS, MESSAGE_FIELDS, RAW_FIELDS
 from quoteflow.session import materialize
 from quoteflow.sinks.history_files import write_history
+from quoteflow.sources.feed import crawl_recorded
 from quoteflow.sources.history_files import read_history
 from quoteflow.sources.tables import read_table
 
@@ -172,6 +173,12 @@ def run_fetch_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RefreshRun.from_tables(spark, tables_dir).pages
 
 
+def run_paged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page that a crawl of all listed symbols asks for, with its outcome; the attempt log answers."""
+    tickers = read_table(spark, tables_dir, "tickers")
+    return fetch_pages(crawl_recorded(tickers, read_table(spark, tables_dir, "fetch_attempts")))
+
+
 def run_page_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per fetched page: usable or not, and its row count."""
     return RefreshRun.from_tables(spark, tables_dir).filtered
@@ -377,6 +384,12 @@ merged AS (
 # DuckDB SQL stating what fetch_pages returns.
 FETCH_PAGES_SQL = f"WITH {_FETCH_PAGES} SELECT * FROM fetched_pages"
 
+# DuckDB SQL stating what paged_source returns: listed symbols' pages up to the one that ends their run.
+PAGED_SOURCE_SQL = f"""WITH {KEPT_PAGES_SQL}
+SELECT p.* FROM fetched_pages p JOIN steps s USING (code, page)
+WHERE s.run_before AND s.no_gap AND code IN (SELECT code FROM tickers)
+"""
+
 # DuckDB SQL stating what page_filter returns.
 PAGE_FILTER_SQL = f"WITH {_PAGE_FILTER} SELECT code, page, usable, n_rows FROM filtered_pages"
 

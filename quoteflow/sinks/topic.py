@@ -11,6 +11,7 @@ readers in ``quoteflow.sources.topic`` can consume it.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quoteflow.operators.history import number_within
 from quoteflow.session import Storage
-from quoteflow.sources.topic import TOPIC_COLUMNS
+from quoteflow.sources.topic import TOPIC_COLUMNS, from_offsets
 
 # Producer settings for publishing quotes.
 PRODUCER_OPTIONS = {
@@ -59,6 +60,18 @@ class KafkaTopic:
         """The same options, for a streaming Kafka sink."""
         return self.writer_options()
 
+    def position(self, spark: SparkSession) -> int:
+        """Where the topic stands now, for ``read_from``: the time in milliseconds."""
+        return int(time.time() * 1000)
+
+    def read_from(self, spark: SparkSession, position: int) -> DataFrame:
+        """Every record published since ``position`` was taken, going by the records' timestamps."""
+        options = {"kafka.bootstrap.servers": self.bootstrap_servers, "startingTimestamp": str(position)}
+        reader = spark.read.format("kafka").options(**options).option("subscribe", self.topic)
+        # A partition without newer records has none to read.
+        reader = reader.option("startingOffsetsByTimestampStrategy", "latest").option("endingOffsets", "latest")
+        return reader.load().select(*TOPIC_COLUMNS)
+
 
 @dataclass
 class RecordedTopic:
@@ -101,6 +114,14 @@ class RecordedTopic:
         )
         out.select(*TOPIC_COLUMNS).write.mode("append").parquet(self.folder)
 
+    def position(self, spark: SparkSession) -> dict[int, int]:
+        """Where the topic stands now, for ``read_from``: each partition's next offset."""
+        return {row["partition"]: row["next_offset"] for row in self._next_offsets(spark).collect()}
+
+    def read_from(self, spark: SparkSession, position: Mapping[int, int]) -> DataFrame:
+        """Every record published since ``position`` was taken."""
+        return from_offsets(self.read(spark), position)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every record of the recorded topic."""
         return spark.read.parquet(self.folder).select(*TOPIC_COLUMNS)

@@ -12,6 +12,9 @@ seconds. After a usable page the fetcher waits ``delay`` seconds. A symbol
 stops at its page limit, at a page that failed every attempt, or at a page
 that is not usable (``Success`` not true, or an empty row list).
 
+``crawl_recorded`` asks a recorded attempt log instead of the feed, by the same
+rules, to repeat a crawl or to try out other page limits and retry counts.
+
 Store the result (for example under ``spark.checkpoint.dir``) before merging:
 a retried Spark task requests its symbols again.
 
@@ -29,7 +32,8 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -38,6 +42,10 @@ from quoteflow.schema import DEFAULT_PAGE_LIMIT, MAX_ATTEMPTS
 # A transport takes (symbol, page, page_size) and returns (HTTP status, body text).
 Transport = Callable[[str, int, int], tuple[int, str]]
 
+# An exchange makes one request: (symbol, page, page_size, which request for this page it is, from 1)
+# gives (HTTP status, error or None, body text), or None where nobody answers any more.
+Exchange = Callable[[str, int, int, int], tuple[int | None, str | None, str | None] | None]
+
 ATTEMPT_COLUMNS = "code string, page int, attempt int, requested_at timestamp, status int, error string, body string"
 
 
@@ -52,8 +60,32 @@ def http_transport(endpoint: str, timeout: float = 20.0) -> Transport:
     return get
 
 
-def _usable(body: str) -> bool:
-    envelope = json.loads(body)
+def live_exchange(transport: Transport) -> Exchange:
+    """Requests through ``transport``; errors of any kind and bodies that are not JSON count as failures."""
+
+    def request(symbol: str, page: int, page_size: int, number: int) -> tuple[int | None, str | None, str | None]:
+        status, text = None, None
+        try:
+            status, text = transport(symbol, page, page_size)
+            if status != 200:
+                return status, f"HTTP {status}", text
+            json.loads(text)
+        except urllib.error.HTTPError as exc:
+            return exc.code, f"HTTP {exc.code}", None
+        except json.JSONDecodeError:
+            return status, "invalid JSON", text
+        except Exception as exc:
+            return status, f"{type(exc).__name__}: {exc}", text
+        return status, None, text
+
+    return request
+
+
+def _usable(body: str | None) -> bool:
+    try:
+        envelope = json.loads(body or "")
+    except json.JSONDecodeError:
+        return False
     if not isinstance(envelope, dict) or envelope.get("Success") is not True:
         return False
     data = envelope.get("Data")
@@ -71,30 +103,34 @@ def fetch_symbol(
     sleep: Callable[[float], None] = time.sleep,
 ) -> list[tuple]:
     """Attempt rows for one symbol, requesting pages in order until its run stops."""
+    return crawl_symbol(symbol, page_limit, live_exchange(transport), page_size, max_attempts, delay, sleep)
+
+
+def crawl_symbol(
+    symbol: str,
+    page_limit: int,
+    exchange: Exchange,
+    page_size: int = 20,
+    max_attempts: int = MAX_ATTEMPTS,
+    delay: float = 1.0,
+    sleep: Callable[[float], None] = time.sleep,
+) -> list[tuple]:
+    """``fetch_symbol`` over any way of making requests."""
     rows = []
     for page in range(1, page_limit + 1):
         body = None
         for attempt in range(1, max_attempts + 1):
             requested_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            status, error, text = None, None, None
-            try:
-                status, text = transport(symbol, page, page_size)
-                if status != 200:
-                    error = f"HTTP {status}"
-                else:
-                    json.loads(text)
-            except urllib.error.HTTPError as exc:
-                status, error, text = exc.code, f"HTTP {exc.code}", None
-            except json.JSONDecodeError:
-                error = "invalid JSON"
-            except Exception as exc:
-                error = f"{type(exc).__name__}: {exc}"
+            response = exchange(symbol, page, page_size, attempt)
+            if response is None:
+                break
+            status, error, text = response
             rows.append((symbol, page, attempt, requested_at, status, error, text))
             if error is None:
                 body = text
                 break
             sleep(delay + 1)
-        if body is None or not _usable(body):
+        if not _usable(body):
             break
         sleep(delay)
     return rows
@@ -119,8 +155,6 @@ def fetch_attempts(
     work = symbols.select("code", limit.cast("int").alias("page_limit")).repartition(concurrency)
 
     def fetch(batches):
-        import pandas as pd
-
         for batch in batches:
             for code, page_limit in zip(batch["code"], batch["page_limit"]):
                 rows = fetch_symbol(code, int(page_limit), transport, page_size, max_attempts, delay)
@@ -139,6 +173,34 @@ def fetch_attempts(
     )
 
 
+def crawl_recorded(symbols: DataFrame, log: DataFrame, page_size: int = 20, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """The attempts that a crawl of ``symbols`` makes when ``log`` answers in place of the feed.
+
+    The nth request for a page gets its nth recorded attempt, by attempt number.
+    A page without a further recorded attempt is not asked for again, and one
+    without any ends its symbol. Each symbol is crawled by itself, next to its own
+    part of the log, which holds at most ``max_attempts`` answers a page.
+    """
+    limit = F.coalesce(F.col("pages_wanted"), F.lit(DEFAULT_PAGE_LIMIT)).cast("int")
+    wanted = symbols.groupBy("code").agg(F.max(limit).alias("page_limit"))
+    number = F.row_number().over(Window.partitionBy("code", "page").orderBy("attempt"))
+    answers = log.select("code", "page", number.alias("number"), "status", "error", "body")
+    answers = answers.where(F.col("number") <= max_attempts)
+
+    def crawl(key: tuple, symbol: pd.DataFrame, recorded: pd.DataFrame) -> pd.DataFrame:
+        recorded = recorded.astype(object).where(recorded.notna(), None)
+        responses = {(r.page, r.number): (r.status, r.error, r.body) for r in recorded.itertuples()}
+        rows = []
+        for limit in symbol["page_limit"]:
+            rows += crawl_symbol(
+                key[0], int(limit), lambda _, page, size, n: responses.get((page, n)), page_size, max_attempts, 0, lambda _: None
+            )
+        made = pd.DataFrame(rows, columns=["code", "page", "attempt", "requested_at", "status", "error", "body"])
+        return made.astype({"status": "Int32", "requested_at": "datetime64[us]"})
+
+    return wanted.groupBy("code").cogroup(answers.groupBy("code")).applyInPandas(crawl, ATTEMPT_COLUMNS)
+
+
 # --- the same fetch as a Spark data source ------------------------------------------
 
 

@@ -84,12 +84,14 @@ def read_header_csv(
         raw = spark.read.schema(positional_schema(width)).options(**CSV_READ_OPTIONS).csv(root)
     else:
         cells = T.StructType(positional_schema(width).fields[:-1])
+        # The name is percent-encoded, but a plus sign stands for itself.
+        file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
         raw = (
             spark.read.schema(cells)
             .options(**CSV_READ_OPTIONS)
             .option("pathGlobFilter", "*.csv")
             .csv(root)
-            .withColumn("code", F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1))
+            .withColumn("code", F.regexp_extract(file_name, r"^(.*)\.csv$", 1))
         )
     rows = bind_by_header(raw, fields, further)
     return rows if unquoted_empty is None else rows.fillna(unquoted_empty, fields)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteflow.schema import TOPIC_SCHEMA
 
@@ -52,6 +53,14 @@ def read_topic(
     return spark.read.parquet(path).select(*TOPIC_COLUMNS)
 
 
+def from_offsets(topic: DataFrame, start_offsets: Mapping[int, int]) -> DataFrame:
+    """Messages at or after each partition's start offset; partitions not named start at 0."""
+    start = F.lit(0)
+    for partition, offset in sorted(start_offsets.items()):
+        start = F.when(F.col("partition") == F.lit(partition), F.lit(offset)).otherwise(start)
+    return topic.where(F.col("offset") >= start)
+
+
 def topic_stream(
     spark: SparkSession,
     *,

@@ -39,6 +39,7 @@ CASES = [
     (history_fields.run_encode_json, history_fields.ENCODE_JSON_SQL),
     (history_fields.run_keyed_message, history_fields.KEYED_MESSAGE_SQL),
     (refresh.run_fetch_pages, refresh.FETCH_PAGES_SQL),
+    (refresh.run_paged_source, refresh.PAGED_SOURCE_SQL),
     (refresh.run_page_filter, refresh.PAGE_FILTER_SQL),
     (refresh.run_page_rows, refresh.PAGE_ROWS_SQL),
     (refresh.run_tag_symbol, refresh.TAG_SYMBOL_SQL),
@@ -53,7 +54,6 @@ CASES = [
     (refresh.run_date_text_variants, refresh.DATE_TEXT_VARIANTS_SQL),
     (publish.run_publish_history, publish.PUBLISH_HISTORY_SQL),
     (publish.run_topic_sink, publish.PUBLISH_HISTORY_SQL),
-    (publish.run_refresh_publish_load, publish.REFRESH_PUBLISH_LOAD_SQL),
     (run_topic_stream_source, topic.TOPIC_MESSAGES_SQL),
     (monitoring.run_symbol_freshness, monitoring.SYMBOL_FRESHNESS_SQL),
     (monitoring.run_unpublished_history, monitoring.UNPUBLISHED_HISTORY_SQL),
@@ -83,8 +83,8 @@ ODD = [c for c in CASES if c[0] in {
     refresh.run_refresh_history,
     refresh.run_fetch_failures,
     refresh.run_union_pages,
+    refresh.run_paged_source,
     refresh.run_history_revisions,
-    publish.run_refresh_publish_load,
     monitoring.run_symbol_freshness,
     monitoring.run_unpublished_history,
     monitoring.run_symbol_history_gaps,
@@ -105,7 +105,6 @@ MEDIUM = [c for c in CASES if c[0] in {
     clean.run_clean_quotes,
     relational.run_load_relational,
     refresh.run_refresh_history,
-    publish.run_refresh_publish_load,
 }]
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 
 from quoteflow.plans.refresh import RefreshRun
-from quoteflow.sources.feed import fetch_attempts, fetch_symbol
+from quoteflow.operators.pages import fetch_pages
+from quoteflow.sources.feed import crawl_recorded, fetch_attempts, fetch_symbol
 
 
 def page(rows, success=True):
@@ -94,3 +95,20 @@ def test_data_source_reads_attempts(spark):
     assert rows[("AAA", 2, 5)] is None and rows[("AAA", 2, 4)] == "TimeoutError: timed out"
     assert [rows[("BBB", 2, a)] for a in range(1, 6)] == ["HTTP 503"] * 5
     assert ("AAA", 4, 1) not in rows
+
+
+def test_a_recorded_log_answers_a_crawl(spark):
+    full = page([quote("02/01/2026")])
+    log = [
+        ("AAA", 1, 2, None, "reset", None), ("AAA", 1, 4, 200, None, full),  # attempts 1 and 3 were not recorded
+        ("AAA", 2, 1, 200, None, full), ("AAA", 3, 1, 200, None, full),
+        ("BBB", 1, 1, 200, None, page([], success=False)), ("BBB", 2, 1, 200, None, full),
+        ("CCC", 1, 1, None, "timeout", None), ("CCC", 1, 2, None, "reset", None), ("CCC", 2, 1, 200, None, full),
+        ("DDD", 2, 1, 200, None, full), ("EEE", 1, 1, 200, None, full), ("FFF", 1, 1, 200, None, None),
+    ]
+    symbols = spark.createDataFrame([(c, 2 if c == "AAA" else None) for c in ("AAA", "BBB", "CCC", "DDD", "FFF", "GGG")], "code string, pages_wanted int")
+    recorded = spark.createDataFrame(log, "code string, page int, attempt int, status int, error string, body string")
+    asked = fetch_pages(crawl_recorded(symbols, recorded)).collect()
+    assert sorted((r["code"], r["page"], r["attempts"], r["ok"], r["last_error"]) for r in asked) == [
+        ("AAA", 1, 2, True, "reset"), ("AAA", 2, 1, True, None), ("BBB", 1, 1, True, None), ("CCC", 1, 2, False, "reset"), ("FFF", 1, 1, True, None),
+    ]

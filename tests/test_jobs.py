@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quoteflow.plans.clean import clean_quotes, clean_quotes_job, incremental_clean_job
-from quoteflow.plans.publish import daily_run, published_wide_rows
+from quoteflow.plans.publish import PUBLISH_SEQUENCE, daily_run, publish_messages, published_wide_rows
 from quoteflow.plans.refresh import RefreshRun
 from quoteflow.plans.relational import load_relational, load_relational_job
 from quoteflow.sinks.history_files import write_history
@@ -51,9 +51,13 @@ def test_daily_run_writes_history_topic_and_store(spark, small_tables, scratch_d
     )
     expected_history = rows_of(RefreshRun.from_tables(spark, small_tables).refreshed())
     topic, store = RecordedTopic(f"{scratch_dir}/topic"), ParquetWideStore(f"{scratch_dir}/wide")
+    # An earlier run's message, which must not win over what this run publishes.
+    older = RefreshRun.from_tables(spark, small_tables).refreshed().where("line_no = 1").withColumn("GiaDongCua", F.lit("-1"))
+    topic.append(publish_messages(older), PUBLISH_SEQUENCE)
+    sent_before = topic.read(spark).count()
     daily_run(spark, run, history_root, topic, store)
     assert rows_of(read_history(spark, history_root)) == expected_history
-    assert topic.read(spark).count() == len(expected_history)
+    assert topic.read(spark).count() == sent_before + len(expected_history)
     refreshed = RefreshRun.from_tables(spark, small_tables).refreshed()
     assert rows_of(store.read(spark)) == rows_of(published_wide_rows(refreshed))
 
