@@ -81,6 +81,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     fetch.add_argument("--out", required=True, help="where to write the attempt log (must not exist)")
     fetch.add_argument("--concurrency", type=int, default=8, help="symbols fetched in parallel")
     fetch.add_argument("--delay", type=float, default=1.0, help="seconds to wait after each usable page")
+    chain = sub.add_parser("merge-publish", help="merge fetched pages into flat history files, then publish all lines")
+    chain.add_argument("--tickers", required=True, help="Parquet table of symbols and page limits")
+    chain.add_argument("--attempts", required=True, help="Parquet attempt log of this run's page requests")
+    chain.add_argument("--files", required=True, help="folder of <symbol>.csv history files")
+    chain.add_argument("--kafka-servers")
+    chain.add_argument("--topic", default="quotes")
+    chain.add_argument("--topic-folder", help="recorded topic folder when no Kafka servers are given")
     publish = sub.add_parser("publish", help="publish every stored history line to the topic")
     publish.add_argument("--history", required=True, help="history folder (code=<symbol>/ CSV files)")
     publish.add_argument("--kafka-servers")
@@ -105,6 +112,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     if args.command == "fetch":
         return _fetch(args, spark or SparkSession.builder.appName("quoteflow-fetch").getOrCreate())
+    if args.command == "merge-publish":
+        return _merge_publish(args, spark or SparkSession.builder.appName("quoteflow-merge-publish").getOrCreate())
     if args.command == "publish":
         return _publish(args, spark or SparkSession.builder.appName("quoteflow-publish").getOrCreate())
     if args.command in ("stream-wide", "stream-relational"):
@@ -154,6 +163,19 @@ def _publish(args, spark: SparkSession) -> int:
     return 0
 
 
+def _report(failures: DataFrame) -> None:
+    for row in failures.collect():
+        print(f"cut short: {row['code']} page {row['page']} after {row['kept_pages']} pages: {row['last_error']}")
+
+
+def _merge_publish(args, spark: SparkSession) -> int:
+    from quoteflow.plans.symbol_files import fetch_merge_publish
+
+    tickers, attempts = spark.read.parquet(args.tickers), spark.read.parquet(args.attempts)
+    _report(fetch_merge_publish(spark, tickers, attempts, args.files, _topic(args)).failures)
+    return 0
+
+
 def _daily(args, spark: SparkSession) -> int:
     from quoteflow.plans.publish import daily_run
     from quoteflow.plans.refresh import RefreshRun
@@ -170,9 +192,7 @@ def _daily(args, spark: SparkSession) -> int:
     run = RefreshRun(
         spark.read.parquet(args.tickers), spark.read.parquet(args.attempts), read_history(spark, args.history)
     )
-    failures = daily_run(spark, run, args.history, topic, store)
-    for row in failures.collect():
-        print(f"cut short: {row['code']} page {row['page']} after {row['kept_pages']} pages: {row['last_error']}")
+    _report(daily_run(spark, run, args.history, topic, store))
     return 0
 
 
@@ -181,12 +201,15 @@ def _stream(args, spark: SparkSession) -> int:
     from quoteflow.sources.topic import topic_stream
     from quoteflow.streaming import relational, wide
     from quoteflow.streaming.targets import StreamTarget
+    from quoteflow.streaming.topic import once_per_position
 
     if args.kafka_servers:
         kafka = {"kafka.bootstrap.servers": args.kafka_servers}
         messages = topic_stream(spark, kafka_options=kafka, topic=args.topic)
     elif args.topic_folder:
         messages = topic_stream(spark, folder=args.topic_folder)
+        if args.command == "stream-relational":
+            messages = once_per_position(messages)
     else:
         raise SystemExit("give --kafka-servers or --topic-folder")
     if args.command == "stream-wide":

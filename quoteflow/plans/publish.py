@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteflow import duckdb_rules as r
-from quoteflow.operators.messages import key_filter, wide_columns
-from quoteflow.operators.ordering import keep_first
 from quoteflow.plans.clean import clean_quotes
 from quoteflow.plans.history_fields import message_key, message_value
 from quoteflow.plans.refresh import REFRESH_HISTORY_SQL, RefreshRun
-from quoteflow.schema import MESSAGE_FIELDS, WIDE_COLUMNS, WIDE_KEY
+from quoteflow.schema import MESSAGE_FIELDS, WIDE_COLUMNS
 from quoteflow.session import new_run_dir
 from quoteflow.sinks.topic import RecordedTopic
 from quoteflow.sources.history_files import read_history
@@ -49,19 +47,6 @@ def run_topic_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic.read(spark).select("key", "value")
 
 
-def published_wide_rows(refreshed: DataFrame, order: tuple[str, ...] = ("line_no",)) -> DataFrame:
-    """Wide rows of published history: the first line wins per (code, ngay).
-
-    ``order`` names the columns giving a symbol's line order (``line_no``, or
-    the merge order ``src, ord``). A published NULL cell arrives as the empty
-    string, so fields are read as such. Different date texts of one day are
-    one key here.
-    """
-    as_published = refreshed.select(*order, *[F.coalesce(F.col(n), F.lit("")).alias(n) for n in MESSAGE_FIELDS])
-    typed = key_filter(as_published.select(*order, *wide_columns()))
-    return keep_first(typed, WIDE_KEY, list(order)).select(*WIDE_COLUMNS)
-
-
 def publish_history_job(spark: SparkSession, history_root: str, topic) -> None:
     """Publish every stored history line of every symbol to the topic (a full resend)."""
     topic.append(publish_messages(read_history(spark, history_root)), PUBLISH_SEQUENCE)
@@ -90,7 +75,7 @@ PUBLISH_HISTORY_SQL = (
     + ") AS VARCHAR)) AS value FROM history_rows"
 )
 
-# DuckDB SQL stating what refresh_publish_load returns.
+# DuckDB SQL stating what the wide store holds after a first daily run.
 REFRESH_PUBLISH_LOAD_SQL = f"""
 WITH refreshed AS ({REFRESH_HISTORY_SQL}),
 published AS (

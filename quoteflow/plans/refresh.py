@@ -53,7 +53,7 @@ class RefreshRun:
 
     tickers: DataFrame
     attempts: DataFrame
-    history: DataFrame
+    history: DataFrame | None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str) -> "RefreshRun":
@@ -126,18 +126,6 @@ class RefreshRun:
         survivors = materialize(dedup_keep_first(union_history(touched_stored, self.fetched)))
         return number_within(survivors, "code", ["src", "ord"], "line_no").select(*HISTORY_COLUMNS)
 
-    def refreshed_in_merge_order(self) -> DataFrame:
-        """The new history without line numbers: (code, src, ord, raw fields).
-
-        Ordering a symbol's rows by (src, ord) gives exactly the order of the
-        renumbered lines, so jobs that only need "the first line per key" can
-        skip storing and numbering the history.
-        """
-        touched_stored = stored_rows(self.history.join(self.touched, "code", "left_semi"))
-        survivors = dedup_keep_first(union_history(touched_stored, self.fetched))
-        untouched = stored_rows(self.history.join(self.touched, "code", "left_anti"))
-        return survivors.unionByName(untouched)
-
     def refreshed(self) -> DataFrame:
         """The new history: (code, line_no, raw fields) for every symbol stored or fetched."""
         untouched = self.history.join(self.touched, "code", "left_anti").select(*HISTORY_COLUMNS)
@@ -155,12 +143,15 @@ class RefreshRun:
 def refresh_history_files(
     spark: SparkSession, tickers: DataFrame, attempts: DataFrame, history_root: str
 ) -> tuple[list[str], DataFrame]:
-    """The refresh job over stored files: read all history, merge kept pages, rewrite touched symbols.
+    """The refresh job over stored files: merge kept pages into the touched symbols' history and rewrite it.
 
     Returns the replaced symbol folders and the symbols stopped by exhausted
     retries. If writing fails, the stored history stays as it was.
     """
-    run = RefreshRun(tickers, attempts, read_history(spark, history_root))
+    run = RefreshRun(tickers, attempts, None)
+    # One name per symbol; the files of all other symbols are not opened.
+    touched = [row["code"] for row in run.touched.collect()]
+    run.history = read_history(spark, history_root, symbols=touched)
     failures = run.failures()
     return run.write(history_root), failures
 

@@ -59,7 +59,7 @@ def run_stream_dedup_watermark(spark: SparkSession, tables_dir: str) -> DataFram
 def run_topic_stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every topic message landed once by a stream."""
     run = new_run_dir(spark, "topic-landing")
-    messages = recorded_topic_stream(spark, tables_dir)
+    messages = topic_streaming.once_per_position(recorded_topic_stream(spark, tables_dir))
     drain(topic_streaming.start_topic_landing(messages, f"{run}/landed", f"{run}/checkpoint", True))
     return read_batches(spark, f"{run}/landed").select("partition", "offset", "key", "value", "topic", "timestamp")
 
@@ -69,7 +69,7 @@ def run_load_relational_stream(spark: SparkSession, tables_dir: str) -> DataFram
     run = new_run_dir(spark, "relational-stream")
     table = RelationalTable(path=f"{run}/relational")
     quarantine = RelationalTable(path=f"{run}/quarantine")
-    messages = recorded_topic_stream(spark, tables_dir)
+    messages = topic_streaming.once_per_position(recorded_topic_stream(spark, tables_dir))
     drain(rel_stream.start_load_relational_stream(messages, table, quarantine, f"{run}/checkpoint", True))
     return table.read(spark)
 
@@ -80,7 +80,7 @@ def run_stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = ParquetWideStore(f"{run}/wide")
     table = RelationalTable(path=f"{run}/relational")
     quarantine = RelationalTable(path=f"{run}/quarantine")
-    messages = recorded_topic_stream(spark, tables_dir)
+    messages = topic_streaming.once_per_position(recorded_topic_stream(spark, tables_dir))
     drain(rel_stream.start_fanout_stream(messages, store, table, quarantine, f"{run}/checkpoint", True))
     return rel_stream.fanout_summary(store.read(spark), table.read(spark))
 

@@ -66,7 +66,8 @@ class KafkaTopic:
 
     def read_from(self, spark: SparkSession, position: int) -> DataFrame:
         """Every record published since ``position`` was taken, going by the records' timestamps."""
-        options = {"kafka.bootstrap.servers": self.bootstrap_servers, "startingTimestamp": str(position)}
+        connection = {name: value for name, value in self.options.items() if name.startswith("kafka.")}
+        options = {**connection, "kafka.bootstrap.servers": self.bootstrap_servers, "startingTimestamp": str(position)}
         reader = spark.read.format("kafka").options(**options).option("subscribe", self.topic)
         # A partition without newer records has none to read.
         reader = reader.option("startingOffsetsByTimestampStrategy", "latest").option("endingOffsets", "latest")

@@ -53,6 +53,7 @@ def read_header_csv(
     symbol_from: str = "folder",
     further: bool = False,
     unquoted_empty: str | None = None,
+    symbols: Sequence[str] | None = None,
 ) -> DataFrame:
     """Rows of every symbol's CSV files under ``root``, cells bound by header name.
 
@@ -66,7 +67,7 @@ def read_header_csv(
     map from each such name to the line's cell, otherwise they are ignored.
     Files of tools that leave empty texts unquoted are read with
     ``unquoted_empty=""``: empty and missing cells then give that text instead
-    of NULL. An absent ``root`` gives an empty result; any other read error fails.
+    of NULL. With ``symbols``, only their folders are opened. An absent ``root`` gives an empty result; any other read error fails.
     """
     if symbol_from not in ("folder", "file_name"):
         raise ValueError("symbol_from is 'folder' or 'file_name'")
@@ -79,9 +80,12 @@ def read_header_csv(
     if not Storage(spark, root).exists(root):
         return spark.createDataFrame([], out_schema)
 
-    width = _widest_header(spark, root, fields)
+    if symbols is not None and symbol_from != "folder":
+        raise ValueError("symbols can be chosen where each has a folder")
+    width = _widest_header(spark, root, fields, symbols)
     if symbol_from == "folder":
         raw = spark.read.schema(positional_schema(width)).options(**CSV_READ_OPTIONS).csv(root)
+        raw = raw if symbols is None else raw.where(F.col("code").isin(*symbols))
     else:
         cells = T.StructType(positional_schema(width).fields[:-1])
         # The name is percent-encoded, but a plus sign stands for itself.
@@ -97,9 +101,11 @@ def read_header_csv(
     return rows if unquoted_empty is None else rows.fillna(unquoted_empty, fields)
 
 
-def _widest_header(spark: SparkSession, root: str, fields: Sequence[str]) -> int:
+def _widest_header(spark: SparkSession, root: str, fields: Sequence[str], symbols: Sequence[str] | None) -> int:
     """At most this many cells stand in any header line under ``root`` (a line that names every field)."""
-    lines = spark.read.text(root).select("value")
+    lines = spark.read.text(root)
+    if symbols is not None:
+        lines = lines.where(F.col("code").isin(*symbols))
     for name in fields:
         lines = lines.where(F.col("value").contains(name))
     cells = F.length("value") - F.length(F.replace("value", F.lit(","))) + 1

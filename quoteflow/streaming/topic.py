@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quoteflow.operators.messages import distinct_messages
+from quoteflow.schema import MESSAGE_ID
 from quoteflow.streaming.targets import write_batch_once
 
 
+def once_per_position(messages: DataFrame) -> DataFrame:
+    """The stream with every record once, though its files hold copies of some, in one batch or in several.
+
+    A broker gives each record once, so this is for recorded topics. The
+    positions seen are kept in the query's checkpoint for good: one entry per record.
+    """
+    return messages.dropDuplicates(MESSAGE_ID)
+
+
 def start_topic_landing(messages: DataFrame, root: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Land every message unchanged; copies of a record within a batch count once."""
 

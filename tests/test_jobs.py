@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quoteflow.plans.clean import clean_quotes, clean_quotes_job, incremental_clean_job
-from quoteflow.plans.publish import PUBLISH_SEQUENCE, daily_run, publish_messages, published_wide_rows
+from quoteflow.plans.publish import PUBLISH_SEQUENCE, REFRESH_PUBLISH_LOAD_SQL, daily_run, publish_messages
 from quoteflow.plans.refresh import RefreshRun
 from quoteflow.plans.relational import load_relational, load_relational_job
 from quoteflow.sinks.history_files import write_history
@@ -14,6 +14,7 @@ from quoteflow.sinks.topic import RecordedTopic
 from quoteflow.sinks.wide import ParquetWideStore
 from quoteflow.sources.history_files import read_history
 from quoteflow.sources.tables import read_table
+from tests.compare import assert_same_rows
 
 
 def rows_of(df):
@@ -41,7 +42,7 @@ def test_relational_load_with_quarantine(spark, small_tables, scratch_dir):
     assert quarantine.read(spark).count() == rejected.count() > 0
 
 
-def test_daily_run_writes_history_topic_and_store(spark, small_tables, scratch_dir):
+def test_daily_run_writes_history_topic_and_store(spark, small_tables, small_duck, scratch_dir):
     history_root = f"{scratch_dir}/history"
     write_history(read_table(spark, small_tables, "history_rows"), history_root)
     run = RefreshRun(
@@ -58,8 +59,7 @@ def test_daily_run_writes_history_topic_and_store(spark, small_tables, scratch_d
     daily_run(spark, run, history_root, topic, store)
     assert rows_of(read_history(spark, history_root)) == expected_history
     assert topic.read(spark).count() == sent_before + len(expected_history)
-    refreshed = RefreshRun.from_tables(spark, small_tables).refreshed()
-    assert rows_of(store.read(spark)) == rows_of(published_wide_rows(refreshed))
+    assert_same_rows(store.read(spark), small_duck, REFRESH_PUBLISH_LOAD_SQL)
 
 
 def test_unpublished_history_finds_lines_missing_from_the_topic(spark, small_tables):
@@ -104,4 +104,6 @@ def test_refresh_history_files_rewrites_touched_symbols_only(spark, small_tables
     run = RefreshRun.from_tables(spark, small_tables)
     assert sorted(replaced) == sorted(f"code={r['code']}" for r in run.touched.collect())
     assert rows_of(read_history(spark, root)) == rows_of(run.refreshed())
+    plan = read_history(spark, root, symbols=["AAA"])._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(code" in plan
     assert rows_of(failures) == rows_of(run.failures())

@@ -127,3 +127,23 @@ def test_watermark_dedup_forgets_old_keys(spark, scratch_dir):
     run()
     values = sorted(r["giadongcua"] for r in spark.read.parquet(target.path).collect())
     assert values == [1.0, 3.0, 4.0]
+
+
+def test_copies_of_a_record_in_two_batches_count_once(spark, small_tables, scratch_dir):
+    from quoteflow.plans.relational import load_relational
+    from quoteflow.sinks.relational import RelationalTable
+    from quoteflow.sources.tables import read_table
+    from quoteflow.sources.topic import topic_stream
+    from quoteflow.streaming.relational import start_load_relational_stream
+    from quoteflow.streaming.targets import drain
+    from quoteflow.streaming.topic import once_per_position
+
+    messages = read_table(spark, small_tables, "topic_messages").distinct().limit(200).coalesce(1)
+    for _ in range(2):
+        messages.write.mode("append").parquet(f"{scratch_dir}/topic")
+    table, refused = RelationalTable(path=f"{scratch_dir}/table"), RelationalTable(path=f"{scratch_dir}/refused")
+    stream = once_per_position(topic_stream(spark, folder=f"{scratch_dir}/topic", max_files_per_trigger=1))
+    drain(start_load_relational_stream(stream, table, refused, f"{scratch_dir}/checkpoint", True))
+    accepted, _ = load_relational(spark.read.parquet(f"{scratch_dir}/topic"), on_error="reject")
+    positions = [tuple(r) for r in table.read(spark).select("partition", "offset").collect()]
+    assert len(positions) == len(set(positions)) == accepted.count() > 0
