@@ -18,6 +18,10 @@ MAIN = (
     '<div class="wrapper"><div class="article-body" {m}>{text}</div></div>',
     '<section class="post entry" {m}><h2>{title}</h2>{text}</section>',
     '<div id="page"><div class="story text" {m}>{text}</div></div>',
+    "<div {m}>{text}</div>",
+    "<div {m}><p>{long}</p><p>{long}</p></div>",
+    "<div {m}>{long}</div>",
+    "<div><div {m}><h1>{title}</h1>{text}</div></div>",
 )
 AROUND = (
     '<nav {o}><ul><li><a href="/">{link}</a></li><li><a href="/a">{link}</a></li><li><a href="/b">{link}</a></li></ul></nav>',
@@ -36,6 +40,7 @@ AROUND = (
     '<div class="comments" {o}><h3>{link}</h3><div class="comment"><p>{short}</p><p>{long}</p></div></div>',
     '<section id="comments" {o}><ol><li><p>{long}</p></li><li><p>{short}</p></li></ol></section>',
     '<div class="breadcrumb navigation" {o}><a href="/">{link}</a></div>',
+    '<div {o}><a href="/">{link}</a> <a href="/e">{link}</a></div>',
 )
 TEXT = (
     "<p>{long}</p>",

@@ -27,6 +27,8 @@ VOID = frozenset("area base basefont bgsound br col embed hr img input link meta
 UNREAD = frozenset("script style head title noscript template svg iframe textarea select button object".split())
 #: what can stand in a head; anything else ends it, as its end tag may be left out
 IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: elements that a slash at the end of their start tag closes; on others it means nothing
+CLOSE_THEMSELVES = frozenset(["svg", "math"])
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
@@ -55,7 +57,8 @@ class Block:
         """Names of the features that the element has."""
         size = "none" if not self.chars else "short" if self.chars < 60 else "long"
         linked = self.link_chars * 2 > self.chars
-        return ["any", f"tag {self.tag}", f"text {size}", f"linked {linked}", *(f"name {n}" for n in self.names)]
+        named = [f"name {n}" for n in self.names] or [f"unnamed {self.tag} with {size}"]
+        return ["any", f"tag {self.tag}", f"text {size}", f"linked {linked}", *named]
 
 
 class PageTree(HTMLParser):
@@ -99,6 +102,8 @@ class PageTree(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in CLOSE_THEMSELVES:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         self._end({tag}, frozenset())

@@ -209,3 +209,40 @@ def test_a_head_may_lack_its_end_tag(start):
     page = f"{head}{start}<div class=content><p>The river runs past the old market.</div>"
     assert page_text.main_text(page, page_text.default_weights()) == "The river runs past the old market."
     assert "".join(text for _, text in page_text.PageTree(f"{head}Plain words").texts).split() == ["Plain", "words"]
+
+
+SENTENCE = "The ferry left the harbour late because of strong winds, and the crew waited until the evening."
+
+
+@pytest.mark.parametrize(
+    "article",
+    [f"<div><p>{SENTENCE}<p>{SENTENCE}</div>", f"<div>{SENTENCE} {SENTENCE}</div>", f"<div><div><h1>Late</h1><p>{SENTENCE}</p><p>{SENTENCE}</p></div></div>"],
+)
+def test_an_article_may_stand_in_unnamed_elements(article):
+    page = f"<body><ul class=menu><li><a href=/>Home</a></ul>{article}<div><a href=/t>Terms</a></div><footer>Legal</footer>"
+    text = page_text.main_text(page, page_text.default_weights())
+    assert text.count(SENTENCE) == 2 and not {"Home", "Terms", "Legal"} & set(text.split())
+
+
+def test_a_slash_closes_svg_but_not_scripts():
+    page = f"<article><svg/><p>{SENTENCE}</p><svg><path d='M0'/><text>icon</text></svg><script/>hidden</script></article>"
+    assert page_text.main_text(page, page_text.default_weights()) == SENTENCE
+
+
+def test_messages_give_the_marginals_of_enumeration():
+    blocks = page_text.PageTree("<div class=a><p>one</p><ul><li>two<li>three</ul></div><footer>x</footer>").blocks
+    rng = random.Random(6)
+    names = {feature for block in blocks for feature in block.features()}
+    weights = page_text.Weights({name: rng.uniform(-2, 2) for name in sorted(names)}, {0: -0.7, 1: 1.1})
+    own = [sum(weights.features[f] for f in block.features()) for block in blocks]
+    total, main, both = 0.0, [0.0] * len(blocks), [0.0] * len(blocks)
+    for states in range(1 << len(blocks)):
+        on = [states >> i & 1 for i in range(len(blocks))]
+        energy = sum(own[i] + (weights.pairs[on[b.parent]] if b.parent >= 0 else 0) for i, b in enumerate(blocks) if on[i])
+        total += np.exp(energy)
+        for i, block in enumerate(blocks):
+            main[i] += np.exp(energy) * on[i]
+            both[i] += np.exp(energy) * (on[i] and block.parent >= 0 and on[block.parent])
+    found = page_text.marginals(blocks, weights)
+    assert [x for x, _ in found] == pytest.approx([x / total for x in main])
+    assert [x for _, x in found] == pytest.approx([x / total for x in both])
