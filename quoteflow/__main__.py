@@ -41,6 +41,9 @@ PLAN_MODULES = (
     "market",
     "prices",
     "recovery",
+    "audit",
+    "compaction",
+    "related",
 )
 
 

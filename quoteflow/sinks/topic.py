@@ -56,6 +56,11 @@ class KafkaTopic:
         """Send every (key, value) message; order within a partition follows the DataFrame."""
         messages.select("key", "value").write.format("kafka").options(**self.writer_options()).save()
 
+    def copy(self, messages: DataFrame) -> None:
+        """Send messages to the partitions they name, each partition's in order of ``offset``."""
+        ordered = messages.repartition("partition").sortWithinPartitions("partition", "offset")
+        ordered.select("partition", "key", "value").write.format("kafka").options(**self.writer_options()).save()
+
     def stream_options(self) -> dict[str, str]:
         """The same options, for a streaming Kafka sink."""
         return self.writer_options()
@@ -115,6 +120,10 @@ class RecordedTopic:
         )
         out.select(*TOPIC_COLUMNS).write.mode("append").parquet(self.folder)
 
+    def copy(self, messages: DataFrame) -> None:
+        """Fill this topic, which must not exist yet, with messages at the partitions, offsets and times they name."""
+        messages.withColumn("topic", F.lit(self.topic)).select(*TOPIC_COLUMNS).write.parquet(self.folder)
+
     def position(self, spark: SparkSession) -> dict[int, int]:
         """Where the topic stands now, for ``read_from``: each partition's next offset."""
         return {row["partition"]: row["next_offset"] for row in self._next_offsets(spark).collect()}

@@ -4,7 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from quoteflow.plans import clean, history_fields, market, monitoring, prices, publish, recovery, refresh, relational, topic
+from quoteflow.plans import (
+    audit,
+    clean,
+    compaction,
+    history_fields,
+    market,
+    monitoring,
+    prices,
+    publish,
+    recovery,
+    refresh,
+    relational,
+    topic,
+)
 from quoteflow.plans.streams import run_load_relational_stream, run_topic_stream_source
 from tests.compare import assert_same_rows
 
@@ -62,6 +75,8 @@ CASES = [
     (market.run_price_bars, market.PRICE_BARS_SQL),
     (prices.run_restate_adjusted_prices, prices.RESTATE_ADJUSTED_PRICES_SQL),
     (recovery.run_recover_history, recovery.RECOVER_HISTORY_SQL),
+    (audit.run_audit_quotes, audit.AUDIT_QUOTES_SQL),
+    (compaction.run_compact_topic, compaction.COMPACT_TOPIC_SQL),
     (run_load_relational_stream, relational.LOAD_RELATIONAL_SQL),
 ]
 
@@ -92,6 +107,8 @@ ODD = [c for c in CASES if c[0] in {
     market.run_price_bars,
     prices.run_restate_adjusted_prices,
     recovery.run_recover_history,
+    audit.run_audit_quotes,
+    compaction.run_compact_topic,
 }]
 
 
