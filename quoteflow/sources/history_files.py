@@ -11,8 +11,8 @@ make a CSV file unsplittable, so each file is read whole by one task and its
 rows get consecutive ``monotonically_increasing_id`` values. One small
 aggregation gives each file its first id, its line count and its header
 row; a running sum over the few files of a symbol gives each file's first
-line number. That per-file table has one row per file; where it is small,
-Spark broadcasts it and the lines themselves are not shuffled.
+line number. That per-file table has one row per file, like the listing that
+the driver holds anyway. It is broadcast, and the lines stay where they are read.
 
 Cell conventions: an empty quoted cell (``""``) is the empty string, an
 empty unquoted cell or a missing trailing cell is NULL; doubled quotes,
@@ -135,21 +135,24 @@ def bind_by_header(raw: DataFrame, fields: Sequence[str] = tuple(RAW_FIELDS), fu
         F.monotonically_increasing_id().alias("__id"),
     )
 
+    # Only lines that may be a header take their cells along; a header without the first field fails below.
+    header = F.when(F.array_contains("__cells", fields[0]), F.col("__cells")) if fields else F.col("__cells")
     files = lines.groupBy("__file", "code").agg(
         F.min("__id").alias("__first"),
         (F.count(F.lit(1)) - 1).alias("__data_lines"),
-        F.min_by("__cells", "__id").alias("__header"),
+        F.min_by(header, "__id").alias("__header"),
     )
     earlier = Window.partitionBy("code").orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.withColumn("__lines_before", F.coalesce(F.sum("__data_lines").over(earlier), F.lit(0)))
     positions = []
     for name in fields:
-        pos = F.array_position(F.col("__header"), F.lit(name))
+        pos = F.coalesce(F.array_position(F.col("__header"), F.lit(name)), F.lit(0))
         failure = F.raise_error(F.concat(F.lit(f"CSV header lacks field {name}: "), F.col("__file")))
         positions.append(F.when(pos == 0, failure).otherwise(pos).cast("int").alias(f"__pos_{name}"))
     files = files.select("__file", "__first", "__lines_before", *positions, *["__header"] * further)
 
-    data = lines.join(files, "__file").where(F.col("__id") > F.col("__first"))
+    # Left to itself, Spark may take the lines for the smaller side: wide schemas make it underrate them.
+    data = lines.join(F.broadcast(files), "__file").where(F.col("__id") > F.col("__first"))
     named = F.zip_with("__header", "__cells", lambda name, cell: F.struct(name.alias("name"), cell.alias("cell")))
     others = F.filter(named, lambda c: c["name"].isNotNull() & ~c["name"].isin([*fields, "code"]))
     return data.select(

@@ -10,7 +10,7 @@ import pytest
 
 from quoteflow.schema import RAW_FIELDS
 from quoteflow.sinks.history_files import write_history
-from quoteflow.sources.history_files import read_header_csv, read_history
+from quoteflow.sources.history_files import CSV_READ_OPTIONS, bind_by_header, positional_schema, read_header_csv, read_history
 
 SCHEMA = "code string, line_no bigint, " + ", ".join(f"{f} string" for f in RAW_FIELDS)
 
@@ -114,3 +114,12 @@ def test_flat_symbol_files(spark, scratch_dir):
                 w.writerow([code, day, "1.5", *["x"] * (len(RAW_FIELDS) - 2)])
     rows = sorted((r["code"], r["line_no"], r["Ngay"]) for r in read_history(spark, f"{scratch_dir}/flat", "file_name").collect())
     assert rows == [("AAA", 1, "05/01/2024"), ("AAA", 2, "06/01/2024"), ("BB.X", 1, "07/01/2024")]
+
+
+def test_lines_of_wide_schemas_are_never_broadcast(spark, scratch_dir):
+    write_history(spark.createDataFrame(AWKWARD, SCHEMA), scratch_dir)
+    raw = spark.read.schema(positional_schema(211)).options(**CSV_READ_OPTIONS).csv(scratch_dir)
+    rows = bind_by_header(raw)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, read_history(spark, scratch_dir).collect()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "BuildRight" in plan and "BuildLeft" not in plan
