@@ -21,18 +21,40 @@ from quoteflow.sources.history_files import read_history
 from quoteflow.sources.tables import read_table
 
 
+def messages_at(topic: DataFrame, positions: DataFrame) -> DataFrame:
+    """The messages at the given (partition, offset), found without moving or decoding any other.
+
+    Positions are handed to all tasks as bitmaps, at most one bit for each offset of the topic.
+    """
+    partition, offset = F.coalesce("partition", F.lit(0)), F.coalesce("offset", F.lit(0))
+    place = [partition.alias("__partition"), F.bitmap_bucket_number(offset).alias("__bucket")]
+    bitmaps = positions.groupBy(*place).agg(F.bitmap_construct_agg(F.bitmap_bit_position(offset)).alias("__bitmap"))
+    bit = F.bitmap_bit_position(offset)
+    byte = F.substring("__bitmap", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))
+    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (bit % 8).cast("int")) == 1
+    placed = topic.select("*", *place).join(F.broadcast(bitmaps), ["__partition", "__bucket"])
+    return placed.where(is_set).select(*topic.columns)
+
+
 def lost_lines(tickers: DataFrame, history: DataFrame, topic: DataFrame) -> DataFrame:
     """Published lines of known symbols whose date text the symbol's history lacks.
 
     The earliest message of a (symbol, date text) gives the line. ``ord`` numbers
     a symbol's lost lines in publish order; there is at most one per date text.
+    Most messages repeat stored lines, so lost ones are found by symbol, date text
+    and position alone; only their messages are then read in full.
     """
+    key, named = ["code", "Ngay"], "NOT malformed AND Ngay <> ''"
+    published = with_payload(topic, PUBLISH_ORDER).where(named).select(*key, *PUBLISH_ORDER, F.lit(1).alias("source"))
+    stored = history.select(*key, F.lit(0).alias("source"))
+    first = keep_first(published.unionByName(stored, allowMissingColumns=True), key, ["source", *PUBLISH_ORDER])
     known = tickers.select("code").union(history.select("code")).distinct()
-    lines = with_payload(topic, [*MESSAGE_ID, "timestamp"]).where("NOT malformed AND Ngay <> ''")
-    lost = lines.join(known, "code", "left_semi").join(history.select("code", "Ngay"), ["code", "Ngay"], "left_anti")
-    published = Window.partitionBy("code").orderBy(*PUBLISH_ORDER)
-    first = keep_first(lost, ["code", "Ngay"], PUBLISH_ORDER)
-    return first.select("code", F.row_number().over(published).cast("long").alias("ord"), *RAW_FIELDS)
+    lost = materialize(first.where("source = 1").join(known, "code", "left_semi").select(*key, *MESSAGE_ID))
+    lines = with_payload(messages_at(topic, lost), PUBLISH_ORDER).where(named).join(lost.select(*key), key, "left_semi")
+    in_order = Window.partitionBy("code").orderBy(*PUBLISH_ORDER)
+    return keep_first(lines, key, PUBLISH_ORDER).select(
+        "code", F.row_number().over(in_order).cast("long").alias("ord"), *RAW_FIELDS
+    )
 
 
 def recover_history(tickers: DataFrame, history: DataFrame, topic: DataFrame) -> DataFrame:

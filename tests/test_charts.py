@@ -9,7 +9,7 @@ import statistics
 import pytest
 
 from quoteflow.plans.prices import price_indicators, restate_adjusted_prices
-from quoteflow.plans.recovery import recover_history_files
+from quoteflow.plans.recovery import messages_at, recover_history_files
 from quoteflow.plans.publish import publish_messages
 from quoteflow.schema import RAW_FIELDS
 from quoteflow.sinks.history_files import write_history
@@ -76,3 +76,15 @@ def test_lost_lines_return_to_the_files(spark, scratch_dir):
     days = [r["Ngay"] for r in read_history(spark, root).where("code = 'AAA'").orderBy("line_no").collect()]
     assert days == ["01/01/2020", "03/01/2020", "02/01/2020"]
     assert recover_history_files(spark, tickers, topic, root) == []
+
+
+def test_messages_are_found_by_position_where_they_lie(spark):
+    offsets = [None, 0, 1, 7, 8, 9, 32768, 32769, 10**12, 10**12 + 1]
+    topic = spark.createDataFrame([(p, o, f"{p} {o}") for p in (0, 3) for o in offsets] * 2, "partition int, offset long, value string")
+    wanted = [(0, 0), (0, 8), (3, 7), (3, 32768), (0, 32769), (3, 10**12)]
+    found = messages_at(topic, spark.createDataFrame(wanted, "partition int, offset long"))
+    # A message without an offset may come along with offset 0.
+    got = [(r["partition"], r["offset"]) for r in found.where("offset IS NOT NULL").collect()]
+    assert sorted(got) == sorted(wanted * 2)
+    plan = found._jdf.queryExecution().toString()
+    assert "SortMergeJoin" not in plan and "BuildLeft" not in plan
